@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.functions.scaling import scale
-from seriescast.functions.values import all_finite, last_values
+from seriescast.functions.values import all_finite, finite, last_values
 from seriescast.operators.history import downloaded_days
 from seriescast.operators.model_store import current_models, most_lags, station_models
 from seriescast.operators.samples import is_complete, with_lags
@@ -32,6 +32,13 @@ def days_ahead(days: DataFrame, models: DataFrame, horizon: int = 7) -> DataFram
     return steps.select("station_id", "horizon", target_date, "model_id", "predicted")
 
 
+def extended_series(days: DataFrame, models: DataFrame, horizon: int = 7) -> DataFrame:
+    """Each station's series followed by its ``days_ahead``, which carry the ``model_id`` in place of an ``obs_id``."""
+    measured = days.select("station_id", *STATION_ORDER, finite("temp").alias("temp"), F.lit(False).alias("is_forecast"))
+    ahead = days_ahead(days, models, horizon).withColumnsRenamed({"target_date": "obs_date", "predicted": "temp"})
+    return measured.unionByName(ahead.drop("horizon").withColumn("is_forecast", F.lit(True)), allowMissingColumns=True)
+
+
 def download_samples(downloads: DataFrame, models: DataFrame) -> DataFrame:
     """The samples of every download, with as many lags as its station's current model takes and that model's scaler."""
     lagged = with_lags(download_series(downloads), most_lags(models)).rows

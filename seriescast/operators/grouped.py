@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 #: Takes a group's head (None if it has none) and its rows, and yields output columns by name.
 GroupFunction = Callable[[dict | None, Iterator[pa.Table]], Iterable[dict]]
@@ -60,13 +60,15 @@ def map_groups(
     def packed(frame: DataFrame, name: str) -> DataFrame:
         return frame.select(*keys, F.struct(*(c for c in frame.columns if c not in keys)).alias(name))
 
-    if heads is None:
-        together = packed(rows, "_row").withColumn("_head", F.lit(None).cast("boolean"))
-    else:
-        together = packed(heads, "_head").unionByName(packed(rows, "_row"), allowMissingColumns=True)
+    together = packed(rows, "_row")
+    if heads is not None:
+        together = packed(heads, "_head").unionByName(together, allowMissingColumns=True)
     placed = together.repartitionById(n_tasks, F.pmod(task, F.lit(n_tasks)).cast("int"))
     within = [F.col("_row")[name] for name in order if name not in keys]
-    return placed.sortWithinPartitions(*keys, F.col("_head").isNull(), *within).mapInArrow(run, schema.toNullable())
+    arranged = placed.sortWithinPartitions(*keys, F.col("_row").isNotNull(), *within)
+    if heads is not None:
+        arranged = arranged.withColumn("_head", F.coalesce("_head", _blank(together.schema["_head"].dataType)))
+    return arranged.mapInArrow(run, schema.toNullable())
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -80,6 +82,12 @@ def flat_values(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return arrays.flatten().to_numpy(zero_copy_only=False), arrays.value_lengths().fill_null(0).to_numpy()
 
 
+def _blank(head: StructType) -> Column:
+    """A filler with empty arrays. Spark's Arrow writer takes quadratic time over a long run of null arrays."""
+    values = (F.array() if isinstance(field.dataType, ArrayType) else F.lit(None) for field in head)
+    return F.struct(*(value.cast(field.dataType).alias(field.name) for value, field in zip(values, head)))
+
+
 def _stretches(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """Cut each batch where the keys change."""
     for batch in batches:
@@ -91,11 +99,10 @@ def _stretches(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[t
 
 def _head(piece: pa.RecordBatch, keys: list[str]) -> dict | None:
     """The head as Python values. Arrays of doubles become NumPy arrays without a copy."""
-    head = piece["_head"][0]
-    if not head.is_valid:
+    if piece["_row"][0].is_valid:
         return None
     values = {key: piece[key][0].as_py() for key in keys}
-    for name, value in head.items():
+    for name, value in piece["_head"][0].items():
         numeric = value.is_valid and pa.types.is_list(value.type) and pa.types.is_floating(value.type.value_type)
         values[name] = value.values.to_numpy() if numeric else value.as_py()
     return values

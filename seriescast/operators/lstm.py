@@ -8,6 +8,8 @@ forget, candidate, output.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 from seriescast.operators.grouped import ship_to_workers
@@ -15,53 +17,55 @@ from seriescast.operators.grouped import ship_to_workers
 _BIASES = 2
 # Weights and both Adam moments travel as doubles in one row, and Spark's rows end at 2 GiB.
 _MAX_PARAMETERS = 80_000_000
-# Products over this many rows at a time stay in cache, which beats one large product for small batches.
+# Work is cut into pieces that stay in cache: rows of a product, (unit, sample) pairs scored, parameters updated.
 _PANEL_ROWS = 16
-# Windows are scored in tiles of about this many (unit, sample) pairs, for the same reason.
 _TILE_CELLS = 8_192
+_UPDATE_CHUNK = 32_768
+_CACHE_LINE_BYTES = 64
 
 
 class Network:
-    """Views of a flat parameter vector as one matrix per layer and the head's weights and bias."""
-
-    def __init__(self, hidden_size: int, num_layers: int, values: np.ndarray):
-        self.hidden_size, self.values = hidden_size, values
-        ends = np.cumsum([4 * hidden_size * width for width in _widths(hidden_size, num_layers)])
-        *layers, self.head = np.split(values, ends)
-        self.layers = [layer.reshape(4 * hidden_size, -1) for layer in layers]
+    """A flat parameter vector, with views of it as one matrix per layer and the head's weights and bias."""
 
-    @classmethod
-    def random(cls, hidden_size: int, num_layers: int, generator: np.random.Generator) -> Network:
-        """Single-precision weights drawn uniformly from plus or minus one over the root of the hidden size."""
-        count = 4 * hidden_size * sum(_widths(hidden_size, num_layers)) + hidden_size + 1
+    def __init__(self, hidden_size: int, num_layers: int, dtype: np.dtype):
+        widths = [_BIASES + (hidden_size if layer else 1) + hidden_size for layer in range(num_layers)]
+        count = 4 * hidden_size * sum(widths) + hidden_size + 1
         if count > _MAX_PARAMETERS:
             raise MemoryError(f"a table row cannot hold {count} parameters")
-        values = (2 * generator.random(count, np.float32) - 1) * hidden_size**-0.5
-        return cls(hidden_size, num_layers, values)
+        self.hidden_size, self.values = hidden_size, _zeros(dtype, count)
+        *layers, self.head = np.split(self.values, 4 * hidden_size * np.cumsum(widths))
+        self.layers = [layer.reshape(4 * hidden_size, -1) for layer in layers]
+        self._tapes: dict[tuple[int, int], _Tape] = {}
 
-    @classmethod
-    def from_stored(cls, hidden_size: int, num_layers: int, stored: np.ndarray) -> Network:
-        """The network whose ``tensors``, laid end to end, are ``stored``."""
-        network = cls(hidden_size, num_layers, np.empty_like(stored))
+    def randomize(self, generator: np.random.Generator) -> Network:
+        """Draw all weights uniformly from plus or minus one over the root of the hidden size."""
+        self.values[:] = generator.uniform(-1, 1, len(self.values)) / math.sqrt(self.hidden_size)
+        return self
+
+    def load(self, stored: np.ndarray) -> Network:
+        """Take the weights from the ``tensors`` laid end to end."""
         start = 0
-        for tensor in network.tensors():
+        for tensor in self.tensors():
             tensor[...] = stored[start : start + tensor.size].reshape(tensor.shape)
             start += tensor.size
-        return network
+        return self
 
     def stored(self) -> np.ndarray:
         """The ``tensors`` laid end to end."""
         return np.concatenate([tensor.ravel() for tensor in self.tensors()])
 
-    def like(self, values: np.ndarray) -> Network:
-        return Network(self.hidden_size, len(self.layers), values)
-
     def tensors(self) -> list[np.ndarray]:
         """Each layer's ``weight_ih``, ``weight_hh``, ``bias_ih`` and ``bias_hh``, then the head's weight and bias."""
         size = self.hidden_size
         layers = [(w[:, _BIASES:-size], w[:, -size:], w[:, 0], w[:, 1]) for w in self.layers]
         return [*(tensor for layer in layers for tensor in layer), self.head[:-1], self.head[-1:]]
 
+    def loss_and_gradient(self, windows: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+        """A batch's mean squared error and its gradient, in a buffer that the next call may overwrite."""
+        if windows.shape not in self._tapes:
+            self._tapes[windows.shape] = _Tape(self, *windows.shape)
+        return self._tapes[windows.shape].run(windows, labels)
+
     def outputs(self, windows: np.ndarray) -> np.ndarray:
         """The output for each row of a matrix of windows."""
         return self.ragged_outputs(windows.ravel(), np.full(len(windows), windows.shape[1]))
@@ -78,154 +82,157 @@ class Network:
         return result
 
     def _tile_outputs(self, values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        size, dtype = self.hidden_size, self.values.dtype
-        columns = [_blank_columns((layer.shape[1], len(starts)), dtype) for layer in self.layers]
-        cells = np.zeros((len(self.layers), size, len(starts)), dtype)
-        result, step = np.empty(len(starts), dtype), 0
-        for length in np.unique(lengths):
+        result, steps, time = np.empty(len(starts)), [None] * len(self.layers), 0
+        for length in sorted(set(lengths.tolist())):
             # Windows that have ended drop off the right-hand side.
-            running = np.count_nonzero(lengths >= length)
-            columns = [np.ascontiguousarray(column[:, :running]) for column in columns]
-            cells = np.ascontiguousarray(cells[..., :running])
-            gates, squashed = np.empty((4, size, running), dtype), np.empty((size, running), dtype)
-            while step < length:
-                below = values[starts[:running] + step]
-                for layer, column, cell in zip(self.layers, columns, cells):
-                    column[_BIASES:-size] = below
-                    below = column[-size:]
-                    _advance(layer, column, step, cell, gates, cell, squashed, below)
-                step += 1
-            result[:running] = self.head[:-1] @ columns[-1][-size:] + self.head[-1]
+            starts = starts[: np.count_nonzero(lengths >= length)]
+            steps = [_Step.in_place(layer, len(starts), wider) for layer, wider in zip(self.layers, steps)]
+            while time < length:
+                below = values[starts + time]
+                for step in steps:
+                    step.below[...] = below
+                    below = step.forward(first=time == 0)
+                time += 1
+            result[: len(starts)] = self.head[:-1] @ steps[-1].hidden + self.head[-1]
         return result
 
 
-class Backpropagation:
-    """The squared-error loss and its gradient for batches of one shape, in buffers that are allocated once."""
-
-    def __init__(self, network: Network, n_samples: int, n_steps: int):
-        size, depth, dtype = network.hidden_size, len(network.layers), network.values.dtype
-        self._network = network
-        self._gradient = network.like(np.empty_like(network.values))
-        self._columns = [_blank_columns((n_steps + 1, w.shape[1], n_samples), dtype) for w in network.layers]
-        self._gates = np.empty((depth, n_steps, 4, size, n_samples), dtype)
-        self._cells = np.zeros((depth, n_steps + 1, size, n_samples), dtype)
-        self._squashed = np.empty((depth, n_steps, size, n_samples), dtype)
-        self._d_gates = np.empty((n_steps, 4, size, n_samples), dtype)
-        self._d_hidden = np.empty((n_steps, size, n_samples), dtype)
-        self._d_earlier = np.empty((size, n_samples), dtype)
-
-    def __call__(self, windows: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-        """The batch's mean squared error and its gradient, which the next call overwrites."""
-        head = self._network.head
-        top = self._forward(windows)
-        error = head[:-1] @ top + head[-1] - labels
-        d_output = error * (2 / len(labels))
-        self._gradient.head[:-1], self._gradient.head[-1] = top @ d_output, d_output.sum()
-        self._d_hidden[:-1] = 0
-        self._d_hidden[-1] = np.outer(head[:-1], d_output)
-        for depth in reversed(range(len(self._columns))):
-            self._backward(depth)
-        return float(error @ error) / len(labels), self._gradient.values
-
-    def _forward(self, windows: np.ndarray) -> np.ndarray:
-        size = self._network.hidden_size
-        below = windows.T[:, None, :]
-        for layer, columns, gates, cells, squashed in zip(
-            self._network.layers, self._columns, self._gates, self._cells, self._squashed
-        ):
+class _Step:
+    """One time step of one layer, as views that are set up once and then run for many batches."""
+
+    def __init__(self, layer: np.ndarray, column: np.ndarray, cell: np.ndarray, next_cell: np.ndarray, hidden: np.ndarray):
+        size, width = hidden.shape
+        self.layer, self.column, self.cell, self.next_cell, self.hidden = _panels(layer), column, cell, next_cell, hidden
+        self.below = column[_BIASES:-size]
+        buffers = _zeros(layer.dtype, 5, size, width)
+        self.gates, self.gate_panels = buffers[:4], _panels(buffers[:4].reshape(-1, width))
+        self.input, self.forget, self.candidate, self.output, self.squashed = buffers
+        self.sigmoids, self.half = (buffers[:2], self.output), np.array(0.5, layer.dtype)
+
+    @classmethod
+    def in_place(cls, layer: np.ndarray, width: int, wider: _Step | None) -> _Step:
+        """A step that overwrites its own state, which starts at zero or as the left part of a ``wider`` step's."""
+        size = len(layer) // 4
+        column, cell = _columns(layer.dtype, layer.shape[1], width), _zeros(layer.dtype, size, width)
+        if wider:
+            column[...], cell[...] = wider.column[:, :width], wider.cell[:, :width]
+        return cls(layer, column, cell, cell, column[-size:])
+
+    def forward(self, first: bool) -> np.ndarray:
+        # The state is zero at the first step, so its share of the product is skipped.
+        used = -len(self.hidden) if first else None
+        np.matmul(self.layer[..., :used], self.column[:used], self.gate_panels)
+        # sigmoid(z) = (tanh(z / 2) + 1) / 2, which cannot overflow.
+        for gate in self.sigmoids:
+            gate *= self.half
+        np.tanh(self.gates, self.gates)
+        for gate in self.sigmoids:
+            gate *= self.half
+            gate += self.half
+        np.multiply(self.forget, self.cell, self.next_cell)
+        self.next_cell += np.multiply(self.input, self.candidate, self.squashed)
+        return np.multiply(self.output, np.tanh(self.next_cell, self.squashed), self.hidden)
+
+    def backward(self, d_hidden: np.ndarray, d_cell: np.ndarray, d_gates: np.ndarray) -> None:
+        """Turn ``gates`` into the gradient at their pre-activations, and take ``d_cell`` one step back."""
+        d_input, d_forget, d_candidate, d_output = d_gates[0], d_gates[1], d_gates[2], d_gates[3]
+        # The slopes are s(1 - s) and 1 - g * g. Their last factors are applied to all four gates at the end.
+        np.multiply(d_hidden, self.hidden, d_output)
+        d_cell += np.multiply(d_hidden, self.output, d_hidden)
+        d_cell -= np.multiply(d_output, self.squashed, d_hidden)
+        np.multiply(np.multiply(d_cell, self.input, d_candidate), self.candidate, d_input)
+        np.multiply(np.multiply(d_cell, self.forget, d_cell), self.cell, d_forget)
+        self.candidate *= self.candidate
+        np.subtract(d_gates, np.multiply(self.gates, d_gates, self.gates), self.gates)
+
+
+class _Tape:
+    """Backpropagation through time for batches of one shape."""
+
+    def __init__(self, network: Network, width: int, length: int):
+        size, dtype = network.hidden_size, network.values.dtype
+        self.layers, self.head, self.gradient = network.layers, network.head, Network(size, len(network.layers), dtype)
+        self.columns = [_columns(dtype, length + 1, layer.shape[1], width) for layer in self.layers]
+        self.steps = []
+        for layer, columns in zip(self.layers, self.columns):
+            cells, hidden = _zeros(dtype, length + 1, size, width), columns[1:, -size:]
+            self.steps.append([_Step(layer, columns[t], cells[t], cells[t + 1], hidden[t]) for t in range(length)])
+        self.d_hidden, self.d_gates = _zeros(dtype, length, size, width), _zeros(dtype, 4, size, width)
+        self.d_cell, self.d_earlier = _zeros(dtype, 2, size, width)
+        self.d_over_time = _zeros(dtype, 4, size, length, width)
+
+    def run(self, windows: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+        size, below = len(self.d_cell), windows.T[:, None, :]
+        for columns, steps in zip(self.columns, self.steps):
             columns[:-1, _BIASES:-size] = below
+            for time, step in enumerate(steps):
+                step.forward(first=time == 0)
             below = columns[1:, -size:]
-            for t in range(len(gates)):
-                _advance(layer, columns[t], t, cells[t], gates[t], cells[t + 1], squashed[t], below[t])
-        return below[-1]
+        error = self.head[:-1] @ below[-1] + self.head[-1] - labels
+        d_output = error * (2 / len(labels))
+        self.gradient.head[:-1], self.gradient.head[-1] = below[-1] @ d_output, d_output.sum()
+        self.d_hidden[:-1] = 0
+        np.multiply(self.head[:-1, None], d_output, self.d_hidden[-1])
+        for depth in reversed(range(len(self.layers))):
+            self._backward(depth)
+        return float(error @ error) / len(labels), self.gradient.values
 
     def _backward(self, depth: int) -> None:
-        """Turn ``_d_hidden`` of this layer into the layer's gradient and ``_d_hidden`` of the layer below."""
-        size, layer, columns = self._network.hidden_size, self._network.layers[depth], self._columns[depth]
-        d_cell = np.zeros_like(self._d_earlier)
-        for t in reversed(range(len(self._d_gates))):
-            gates, d_gates, d_hidden = self._gates[depth, t], self._d_gates[t], self._d_hidden[t]
-            # A sigmoid's slope is s(1 - s). The products with s come first, and the factors (1 - s) below.
-            np.multiply(d_hidden, columns[t + 1, -size:], out=d_gates[3])
-            d_cell += d_hidden * gates[3]
-            d_cell -= d_gates[3] * self._squashed[depth, t]
-            np.multiply(d_cell, gates[0], out=d_gates[2])
-            np.multiply(d_gates[2], gates[2], out=d_gates[0])
-            d_cell *= gates[1]
-            np.multiply(d_cell, self._cells[depth, t], out=d_gates[1])
-            gates[2] *= gates[2]
-            gates *= d_gates
-            d_gates -= gates
-            d_gates = d_gates.reshape(4 * size, -1)
-            if t:
-                self._d_hidden[t - 1] += _product(layer[:, -size:].T, d_gates, self._d_earlier)
+        """Turn ``d_hidden`` of this layer into the layer's gradient and ``d_hidden`` of the layer below."""
+        size, layer = len(self.d_cell), self.layers[depth]
+        to_earlier, to_below = _panels(layer[:, -size:].T), _panels(layer[:, _BIASES:-size].T)
+        d_hidden, d_earlier = list(self.d_hidden), _panels(self.d_earlier)
+        self.d_cell[...] = 0
+        for time, step in reversed(list(enumerate(self.steps[depth]))):
+            step.backward(d_hidden[time], self.d_cell, self.d_gates)
+            self.d_over_time[:, :, time] = step.gates
+            d_gates = step.gates.reshape(4 * size, -1)
+            if time:
+                np.matmul(to_earlier, d_gates, d_earlier)
+                d_hidden[time - 1] += self.d_earlier
             if depth:
-                _product(layer[:, _BIASES:-size].T, d_gates, d_hidden)
-        over_time = self._d_gates.transpose(1, 2, 0, 3).reshape(4 * size, -1)
-        inputs = columns[:-1].transpose(1, 0, 2).reshape(layer.shape[1], -1)
-        np.matmul(over_time, inputs.T, out=self._gradient.layers[depth])
+                np.matmul(to_below, d_gates, d_hidden[time].reshape(d_earlier.shape))
+        inputs = self.columns[depth][:-1].transpose(1, 0, 2).reshape(layer.shape[1], -1)
+        np.matmul(self.d_over_time.reshape(4 * size, -1), inputs.T, self.gradient.layers[depth])
 
 
 def adam_step(values: np.ndarray, moments: np.ndarray, gradient: np.ndarray, step: float, rate: float) -> None:
     """Update ``values`` and their two ``moments`` in place (Kingma and Ba, 2015), using up ``gradient``."""
     first_decay, second_decay, epsilon = 0.9, 0.999, 1e-8
     # The moments are kept as decayed sums; the factors that make them means are folded into the scalars.
-    first, second = moments
     to_mean = (1 - first_decay) / (1 - first_decay**step)
-    to_root_mean = ((1 - second_decay) / (1 - second_decay**step)) ** 0.5
-    first *= first_decay
-    first += gradient
-    gradient *= gradient
-    second *= second_decay
-    second += gradient
-    update = np.sqrt(second, out=gradient)
-    update += epsilon / to_root_mean
-    np.divide(first, update, out=update)
-    update *= rate * to_mean / to_root_mean
-    values -= update
-
-
-def _advance(
-    layer: np.ndarray,
-    column: np.ndarray,
-    step: int,
-    cell: np.ndarray,
-    gates: np.ndarray,
-    next_cell: np.ndarray,
-    squashed: np.ndarray,
-    hidden: np.ndarray,
-) -> None:
-    """One time step of one layer, written to the last four arguments."""
-    # The state is zero at the first step, so its share of the product is skipped.
-    used = len(column) if step else len(column) - len(hidden)
-    _product(layer[:, :used], column[:used], gates.reshape(len(layer), -1))
-    # sigmoid(z) = (tanh(z / 2) + 1) / 2, which cannot overflow.
-    sigmoids = gates[:2], gates[3]
-    for gate in sigmoids:
-        gate *= 0.5
-    np.tanh(gates, out=gates)
-    for gate in sigmoids:
-        gate *= 0.5
-        gate += 0.5
-    np.multiply(gates[1], cell, out=next_cell)
-    next_cell += np.multiply(gates[0], gates[2], out=squashed)
-    np.multiply(gates[3], np.tanh(next_cell, out=squashed), out=hidden)
-
-
-def _product(left: np.ndarray, right: np.ndarray, out: np.ndarray) -> np.ndarray:
-    rows = _PANEL_ROWS if len(left) % _PANEL_ROWS == 0 else len(left)
-    np.matmul(left.reshape(-1, rows, left.shape[1]), right, out=out.reshape(-1, rows, out.shape[1]))
-    return out
-
-
-def _widths(hidden_size: int, num_layers: int) -> list[int]:
-    return [_BIASES + (hidden_size if layer else 1) + hidden_size for layer in range(num_layers)]
-
-
-def _blank_columns(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
-    columns = np.zeros(shape, dtype)
+    to_root_mean = math.sqrt((1 - second_decay) / (1 - second_decay**step))
+    for start in range(0, len(values), _UPDATE_CHUNK):
+        chunk = slice(start, start + _UPDATE_CHUNK)
+        weights, first, second, work = values[chunk], moments[0, chunk], moments[1, chunk], gradient[chunk]
+        first *= first_decay
+        first += work
+        second *= second_decay
+        second += np.square(work, work)
+        np.sqrt(second, work)
+        work += epsilon / to_root_mean
+        np.divide(first, work, work)
+        work *= rate * to_mean / to_root_mean
+        weights -= work
+
+
+def _panels(matrix: np.ndarray) -> np.ndarray:
+    """A view of the matrix as a stack of a few rows each."""
+    whole = len(matrix) <= 4 * _PANEL_ROWS or len(matrix) % _PANEL_ROWS
+    return matrix if whole else matrix.reshape(-1, _PANEL_ROWS, matrix.shape[1])
+
+
+def _columns(dtype: np.dtype, *shape: int) -> np.ndarray:
+    columns = _zeros(dtype, *shape)
     columns[..., :_BIASES, :] = 1
     return columns
 
 
+def _zeros(dtype: np.dtype, *shape: int) -> np.ndarray:
+    """Zeros that start on a cache line, so that vector loads do not straddle two."""
+    size = math.prod(shape) * np.dtype(dtype).itemsize
+    memory = np.zeros(size + _CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray(shape, dtype, memory, -memory.ctypes.data % _CACHE_LINE_BYTES)
+
+
 ship_to_workers(__name__)

@@ -79,7 +79,7 @@ def _score(
 
 
 def _score_group(horizon: int, model: dict | None, chunks: Iterator[pa.Table]) -> Iterator[dict]:
-    network = model and Network.from_stored(model["hidden_size"], model["num_layers"], model["weights"])
+    network = model and Network(model["hidden_size"], model["num_layers"], np.float64).load(model["weights"])
     for chunk in chunks:
         values, lengths = flat_values(chunk["x"])
         fits = _fits(model, lengths)

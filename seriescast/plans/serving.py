@@ -82,3 +82,9 @@ def recursive_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's next seven days, feeding every prediction back in."""
     observations, models = load_all(spark, data_dir, "observations", "saved_models")
     return forecasting.days_ahead(dated(observations), models, horizon=7)
+
+
+def series_with_week_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's series continued by its own model's next seven days, as one flagged series to plot."""
+    observations, models = load_all(spark, data_dir, "observations", "saved_models")
+    return forecasting.extended_series(dated(observations), models, horizon=7)

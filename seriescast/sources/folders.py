@@ -11,13 +11,16 @@ class Folder:
     """A folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.path = path
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self.exists() and self._files.getFileStatus(self._path).isFile()
+
     def names(self) -> list[str]:
         """The names of the folder's entries."""
         if not self.exists():
@@ -40,7 +43,7 @@ class Folder:
         finally:
             stream.close()
         if not self._files.rename(draft, self._child(name)):
-            raise OSError(f"Could not publish {name} in {self._path.toString()}")
+            raise OSError(f"Could not publish {name} in {self.path}")
 
     def create_temporary(self) -> None:
         """Make the folder and have it removed when the application ends. A folder that exists is left alone."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from seriescast.functions.parsing import parse_number
+from seriescast.sources.folders import Folder
 from seriescast.sources.schemas import SCHEMAS
 from seriescast.sources.scratch import materialize
 from seriescast.sources.tables import Table
@@ -17,7 +17,7 @@ from seriescast.sources.tables import Table
 # Exports double their quotes and may break lines inside a quoted remark. A file whose header differs from the
 # schema fails the read instead of being matched by position.
 _CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"}
-_GLOB_CHARACTERS = re.compile(r"([\\*?\[\]{},])")
+_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,7 +34,7 @@ def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``name`` of a data folder as a stream, whether it is one file or a folder of files."""
     # The file source takes a plain path for a folder, but lets a pattern match a single file too.
-    return read_stream(spark, _GLOB_CHARACTERS.sub(r"\\\1", data_dir) + f"/{{{name}.parquet}}", name)
+    return read_stream(spark, f"{data_dir}/{{{name}.parquet}}", name)
 
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -53,10 +53,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def read_history_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """CSV exports with a header as ``observations``. Without a ``schema`` it is inferred.
 
-    Only ``datetime`` and ``temp`` are required. Without ``station_id`` each file is a station of its own, and
-    without ``obs_id`` the order of the lines decides between rows of one day.
+    Only ``datetime`` and ``temp`` are required. The station comes from a column or folders named ``station_id``;
+    failing that, a single file is station 0 and each of several files is a station known by the file's name. Without
+    ``obs_id`` the order of the lines decides between rows of one day.
     """
-    return _read_csv(spark, path, schema, "obs_id", {"station_id": _file_key()})
+    return _read_csv(spark, path, schema, "obs_id", {})
 
 
 def read_downloads_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -64,8 +65,7 @@ def read_downloads_csv(spark: SparkSession, path: str, schema: StructType | str
 
     Without ``fetched_at`` a download counts as fetched when its file was last modified.
     """
-    defaults = {"station_id": _file_key(), "fetched_at": F.col("_metadata.file_modification_time")}
-    return _read_csv(spark, path, schema, "line_id", defaults)
+    return _read_csv(spark, path, schema, "line_id", {"fetched_at": F.col("_metadata.file_modification_time")})
 
 
 def read_weather_files(spark: SparkSession, path: str) -> DataFrame:
@@ -84,9 +84,12 @@ def read_weather_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_request_files(spark: SparkSession, path: str, model_id: str) -> DataFrame:
-    """A folder of text files as ``request_files``, all to be answered by one model."""
-    return _whole_files(spark, path).select(
+def read_request_files(spark: SparkSession, path: str, model_id: str, streamed: bool = False) -> DataFrame:
+    """A folder of text files as ``request_files``, all to be answered by one model.
+
+    If ``streamed``, each file is delivered once, when its path first appears.
+    """
+    return _whole_files(spark, path, streamed).select(
         F.xxhash64("path", "modificationTime").alias("version_id"),
         F.col("path").alias("file_path"),
         F.lit(model_id).alias("model_id"),
@@ -107,8 +110,9 @@ def typed_requests(spark: SparkSession, windows: Sequence[str], model_id: str) -
     )
 
 
-def _whole_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+def _whole_files(spark: SparkSession, path: str, streamed: bool = False) -> DataFrame:
+    reader = (spark.readStream if streamed else spark.read).format("binaryFile").schema(_WHOLE_FILE)
+    return reader.option("recursiveFileLookup", "true").load(path)
 
 
 def _file_key() -> Column:
@@ -125,6 +129,7 @@ def _read_csv(
         schema = StructType([StructField(f.name, StringType()) if f.name == "datetime" else f for f in inferred])
     rows = spark.read.options(**_CSV_OPTIONS).csv(path, schema=schema)
     temp = parse_number("temp") if dict(rows.dtypes)["temp"] == "string" else F.col("temp").cast("double")
+    defaults = {"station_id": F.lit(0) if Folder(spark, path).is_file() else _file_key(), **defaults}
     rows = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
     rows = rows.withColumns(
         {"station_id": F.col("station_id").cast("bigint"), "datetime": F.col("datetime").cast("string"), "temp": temp}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from seriescast.functions.parsing import first_line
 from seriescast.jobs.serving import Bounds, rejections, responses
 from seriescast.operators import requests
 from seriescast.operators.requests import SCHEDULED_BOUNDS, SERVICE_BOUNDS
@@ -21,7 +22,9 @@ def forecast_from_files(
     results = Table(files.sparkSession, f"{output}/results")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        results.append(requests.answer_files(batch, models, bounds), batch_id)
+        # Spark's file source reads a batch's files several times if a name holds a pattern character such as "[".
+        versions = batch.withColumn("content", first_line("content")).distinct()
+        results.append(requests.answer_files(versions, models, bounds), batch_id)
 
     return start(files, output, handle, every)
 
