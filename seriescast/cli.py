@@ -15,8 +15,10 @@ from seriescast.functions.splits import Cuts
 from seriescast.jobs import datasets, history, reporting, serving, sweeps, training, upkeep
 from seriescast.operators import requests
 from seriescast.operators.series import sensor_series, station_series
+from seriescast.plans.catalog import named_queries
 from seriescast.session import build_session
 from seriescast.sources import readers
+from seriescast.sources.tables import save
 from seriescast.streaming import monitoring, weather
 from seriescast.streaming import serving as live_serving
 
@@ -94,6 +96,12 @@ def build_parser() -> ArgumentParser:
     predict.add_argument("--model-id", required=True)
     predict.set_defaults(run=_predict)
 
+    query = commands.add_parser("query", help="Run a named query on a folder of input tables.")
+    query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
+    query.add_argument("--data", required=True, help="the folder that holds the tables as <name>.parquet")
+    query.add_argument("--output", help="a folder in which to keep the result under the query's name")
+    query.set_defaults(run=_run_query)
+
     show = commands.add_parser("show", help="Print the first rows of a table.")
     show.add_argument("path")
     show.set_defaults(run=lambda spark, options: readers.read_table(spark, options.path))
@@ -174,6 +182,11 @@ def _predict(spark: SparkSession, options: Namespace) -> DataFrame:
     return answers.orderBy("request_id").select("text_input", "error", "predicted")
 
 
+def _run_query(spark: SparkSession, options: Namespace) -> DataFrame:
+    result = named_queries()[options.name](spark, options.data)
+    return save(result, options.output, options.name) if options.output else result
+
+
 def _defaults(job: Callable) -> dict:
     parameters = inspect.signature(job).parameters.values()
     return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}

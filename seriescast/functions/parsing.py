@@ -17,7 +17,7 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def parse_date(text: Column | str) -> Column:
-    """The day named by text of exactly the form ``yyyy-MM-dd``."""
+    """The real day of year 1 or later that text of exactly the form ``yyyy-MM-dd`` names."""
     text = as_column(text)
     return F.when(text.rlike(_DATE), text.try_cast("date"))
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from seriescast.functions.values import as_column
+from seriescast.functions.values import all_finite
 
 LABEL = "temp"
 LAG_PREFIX = "lag_"
@@ -32,28 +32,29 @@ def feature_names(n_lags: int) -> list[str]:
     return [*reversed(lag_names(n_lags)), LABEL]
 
 
-def feature_name_array(n_lags: Column) -> Column:
-    """``feature_names`` for a positive lag count that differs from row to row."""
-    lags = F.transform(F.sequence(n_lags, F.lit(1)), lambda lag: F.concat(F.lit(LAG_PREFIX), lag.cast("string")))
-    return F.array_append(lags, LABEL)
-
-
 def scaler_entry(feature: Column | str, data_min: Number, data_max: Number, lo: Number, hi: Number) -> Column:
     """One entry of a scaler."""
     bounds = [F.lit(bound).cast("double").alias(name) for name, bound in zip(BOUNDS, (data_min, data_max, lo, hi))]
     return F.struct(F.lit(feature).alias("feature"), *bounds)
 
 
-def fixed_scaler(n_lags: Column, data_min: float, data_max: float) -> Column:
-    """A scaler that maps the same two bounds to 0 and 1 for every feature."""
-    return F.transform(feature_name_array(n_lags), lambda name: scaler_entry(name, data_min, data_max, 0.0, 1.0))
+def fixed_scaler(n_lags: str | int, data_min: float, data_max: float) -> Column:
+    """A scaler that maps the same two bounds to 0 and 1 for every feature. ``n_lags`` may name a column."""
+    return F.transform(F.expr(_feature_array(n_lags)), lambda name: scaler_entry(name, data_min, data_max, 0.0, 1.0))
+
 
+def is_sound(scaler: str, n_lags: str) -> Column:
+    """Whether the named scaler has exactly one entry per feature, each finite and with ``lo`` below ``hi``."""
+    counted = F.expr(f"{n_lags} > 0 AND size({scaler}) - 1 = {n_lags}")
+    complete = F.expr(f"size(array_except({_feature_array(n_lags)}, {scaler}.feature)) = 0")
+    finite = all_finite(F.concat(*(f"{scaler}.{bound}" for bound in BOUNDS)))
+    return F.when(counted, complete & finite & F.expr(f"forall({scaler}, e -> e.lo < e.hi)")).otherwise(False)
 
-def in_time_order(scaler: Column | str) -> Column:
-    """The entries of a complete scaler in the order of ``feature_names``."""
-    scaler = as_column(scaler)
-    names = feature_name_array(F.size(scaler) - 1)
-    return F.transform(names, lambda name: F.get(scaler, (F.array_position(scaler["feature"], name) - 1).cast("int")))
+
+def in_time_order(scaler: str) -> Column:
+    """The entries of the named sound scaler in the order of ``feature_names``."""
+    names = _feature_array(f"size({scaler}) - 1")
+    return F.expr(f"transform({names}, name -> {scaler}[array_position({scaler}.feature, name) - 1])")
 
 
 def scale(value: Column, entry: Entry) -> Column:
@@ -66,6 +67,11 @@ def unscale(value: Column, entry: Entry) -> Column:
     return (value - entry["lo"]) / (entry["hi"] - entry["lo"]) * _span(entry) + entry["data_min"]
 
 
+def _feature_array(n_lags: str | int) -> str:
+    """SQL for ``feature_names``, given SQL for a positive number of lags."""
+    return f"array_append(transform(sequence({n_lags}, 1), k -> '{LAG_PREFIX}' || k), '{LABEL}')"
+
+
 def _span(entry: Entry) -> Column:
     """The fitted width. A constant feature gets a width of 1, so that it scales to ``lo``."""
     width = entry["data_max"] - entry["data_min"]

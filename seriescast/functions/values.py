@@ -24,11 +24,16 @@ def finite(value: Column | str) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
+def all_present(values: Column | str) -> Column:
+    """Whether an array of doubles is not null and holds neither null nor NaN."""
+    # array_contains gives null rather than false when the array holds a null.
+    return F.array_contains(values, math.nan).eqNullSafe(False)
+
+
 def all_finite(values: Column | str) -> Column:
     """Whether an array of doubles is non-empty and has no missing element. Never null."""
-    # array_contains gives null rather than false when the array holds a null.
-    whole = ~F.array_contains(values, math.nan)
-    return F.coalesce(whole & is_finite(F.array_min(values)) & is_finite(F.array_max(values)), F.lit(False))
+    bounded = is_finite(F.array_min(values)) & is_finite(F.array_max(values))
+    return all_present(values) & F.coalesce(bounded, F.lit(False))
 
 
 def array_mean(values: Column | str) -> Column:
@@ -36,10 +41,9 @@ def array_mean(values: Column | str) -> Column:
     return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values))
 
 
-def last_values(values: Column | str, count: Column | int) -> Column:
-    """The last ``count`` elements of an array, or all of them if it is shorter."""
-    count = F.lit(count)
-    return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
+def last_values(values: Column | str, count: Column | str) -> Column:
+    """The last ``count`` elements of an array, or none if it is shorter."""
+    return F.slice(values, -as_column(count), as_column(count))
 
 
 def quotient(dividend: Column | str, divisor: Column | int) -> Column:

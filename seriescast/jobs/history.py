@@ -24,7 +24,8 @@ def ingest_files(files: DataFrame, output: str) -> DataFrame:
     """
     table = Table(files.sparkSession, f"{output}/lines", Layout(partition_by=["destination"]))
     loadable = F.col("verdict").isin(*csv_files.LOADABLE)
-    routed = {"destination": F.when(loadable, "typed").otherwise("quarantine"), "line": F.when(~loadable, F.col("line"))}
+    destination = F.when(loadable, "typed").otherwise("quarantine")
+    routed = {"destination": destination, "line": F.when(~loadable, F.col("line"))}
     return table.append(csv_files.parsed_lines(table.without_stored(files, "file_id")).withColumns(routed)).read()
 
 
@@ -64,7 +65,7 @@ def refresh_samples(observations: DataFrame, downloads: DataFrame, output: str,
 def roll_up_readings(readings: DataFrame, output: str) -> DataFrame:
     """Write each sensor's ``daily`` figures, and its daily means as a CSV ``export`` that the training jobs read."""
     daily = save(series.daily_means(readings), output, "daily")
-    lines = daily.select(F.col("sensor_id").alias("station_id"), F.col("obs_date").cast("string").alias("datetime"), "temp")
+    lines = daily.select("sensor_id", F.col("obs_date").cast("string"), "temp").toDF("station_id", "datetime", "temp")
     save(lines, output, "export", Layout(format="csv", options={"header": "true"}))
     return daily
 

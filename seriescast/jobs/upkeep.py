@@ -58,7 +58,8 @@ def fine_tune(
     states = materialize(saved.join(sized, "model_id").withColumns(start), "states", wide=True)
 
     demand = states.select("model_id", F.col("n_train").alias("count"))
-    placed = salted_join(samples, states.select("model_id", "run_id", "n_shards"), ["model_id"], ["slot"], demand=demand)
+    run_of_model = states.select("model_id", "run_id", "n_shards")
+    placed = salted_join(samples, run_of_model, ["model_id"], ["slot"], demand=demand)
     shard = F.pmod(F.hash("slot"), F.col("n_shards"))
     instalments = fit(placed.withColumns({"shard": shard, "is_train": F.lit(True)}), states, FullBatchTuning())
     tuned = materialize(reduce(DataFrame.union, instalments, states.limit(0)), "tuned", wide=True)

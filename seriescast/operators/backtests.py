@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.functions.errors import bias, mae, mse, residual
 from seriescast.functions.scaling import LABEL, scale
 from seriescast.functions.splits import LONG_HOLDOUT, TEST, VAL, Cuts
-from seriescast.functions.values import all_finite, array_mean, last_values, quotient
+from seriescast.functions.values import all_present, array_mean, last_values, quotient
 from seriescast.operators.model_store import current_models, most_lags, station_models, usable
 from seriescast.operators.ordered import OrderedSeries
 from seriescast.operators.samples import is_complete, numbered, samples, with_lags
@@ -22,28 +22,31 @@ STATION_MODEL = ["station_id", "model_id"]
 _MODELS_PER_PAGE = 1_000
 
 
-def model_samples(series: OrderedSeries, chosen: DataFrame, n_lags: int, cuts: Cuts) -> DataFrame:
-    """The samples of each station for each of its ``chosen`` models, numbered and with their ``split``.
-
-    The series is lagged once, by ``n_lags``, and each model takes as many of the nearest lags as it needs.
-    """
-    label = F.get(F.filter("scaler", lambda entry: entry["feature"] == LABEL), 0).alias("label_entry")
-    per_model = with_lags(series, n_lags).join(chosen.select(*STATION_MODEL, "n_lags", label)).subdivide("model_id")
-    complete = per_model.with_columns(x=last_values("x", F.col("n_lags"))).where(is_complete())
-    return numbered(complete).rows.withColumns({"split": cuts.split(), "actual": F.col("y")})
+def current_samples(series: OrderedSeries, models: DataFrame, cuts: Cuts) -> DataFrame:
+    """Each station's samples for its current model, numbered and with their ``split``."""
+    current = current_models(models).select(*STATION_MODEL, "n_lags", _label_entry())
+    return _split_samples(with_lags(series, most_lags(models)).join(current), cuts)
 
 
 def predictions(series: OrderedSeries, models: DataFrame, cuts: Cuts = LONG_HOLDOUT) -> DataFrame:
     """Every sample's one-step forecast by the station's current model, from true lags."""
-    replayed = model_samples(series, current_models(models), most_lags(models), cuts)
-    scored = _score(series, replayed, models, "split", "actual")
+    scored = _score(series, current_samples(series, models, cuts), models, "split", "actual")
     return scored.drop("has_model", "output").withColumn("residual", residual())
 
 
 def errors_by_split(series: OrderedSeries, models: DataFrame, cuts: Cuts = LONG_HOLDOUT) -> DataFrame:
-    """The errors of every usable station model on each split: in degrees, and squared in scaled units."""
-    replayed = model_samples(series, station_models(models), most_lags(models), cuts)
-    scored = _score(series, replayed, models, "split", "actual", _scaled_label())
+    """The errors of every usable station model on each split: in degrees, and squared in scaled units.
+
+    A station's models that take the same number of lags share their samples.
+    """
+    shape = ["station_id", "n_lags"]
+    catalog = materialize(station_models(models).select(*shape, "model_id", _label_entry()), "catalog")
+    lagged = with_lags(series, most_lags(models)).join(catalog.select(*shape).distinct()).subdivide("n_lags")
+    demand = catalog.join(series.rows.groupBy(*STATION).count(), "station_id")
+    work = demand.groupBy(*shape).agg(F.sum("count").alias("count"))
+    pairs = salted_join(_split_samples(lagged, cuts), catalog, shape, ["pos"], demand=work)
+    windows = pairs.select(*STATION_MODEL, "pos", "split", "actual", _scaled_label(), "x")
+    scored = score(windows, station_models(models), ["pos"], demand)
     return scored.groupBy("model_id", "split", "station_id").agg(
         F.count("*").alias("n_samples"),
         mae(residual()),
@@ -56,7 +59,7 @@ def validation_loss(
     series: OrderedSeries, models: DataFrame, cuts: Cuts = LONG_HOLDOUT, batch_size: int = 64
 ) -> DataFrame:
     """The test split's loss as training reports it, where a short last batch weighs fully, beside the true mean."""
-    test = model_samples(series, current_models(models), most_lags(models), cuts).where(F.col("split") == TEST)
+    test = current_samples(series, models, cuts).where(F.col("split") == TEST)
     batch_no = quotient(cuts.position_in_split(), batch_size).alias("batch_no")
     batches = (
         _score(series, test, models, batch_no, _scaled_label())
@@ -90,7 +93,7 @@ def baseline_errors(series: OrderedSeries, n_lags: int = 7, cuts: Cuts = LONG_HO
 
 def skill(series: OrderedSeries, models: DataFrame, cuts: Cuts = LONG_HOLDOUT) -> DataFrame:
     """The holdout error of each current model beside the baselines'. Positive ``skill`` beats persistence."""
-    holdout = model_samples(series, current_models(models), most_lags(models), cuts).where(F.col("split") == VAL)
+    holdout = current_samples(series, models, cuts).where(F.col("split") == VAL)
     baselines = baseline_forecasts()
     scored = _score(series, holdout, models, "actual", *(forecast.alias(name) for name, forecast in baselines.items()))
     errors = scored.groupBy(*STATION_MODEL).agg(
@@ -106,7 +109,7 @@ def errors_by_horizon(
 ) -> DataFrame:
     """How the error grows along recursive forecasts that start from every sample of the holdout."""
     ahead = series.with_following("temp", horizon, "following")
-    holdout = model_samples(ahead, current_models(models), most_lags(models), cuts).where(F.col("split") == VAL)
+    holdout = current_samples(ahead, models, cuts).where(F.col("split") == VAL)
     starts = holdout.select(*STATION_MODEL, "pos", F.array_prepend("following", F.col("y")).alias("actuals"), "x")
     steps = score_ahead(starts, station_models(models), ["pos"], horizon, station_demand(models, series.long_series()))
     pairs = steps.withColumn("actual", F.element_at("actuals", F.col("horizon"))).where(F.col("actual").isNotNull())
@@ -124,14 +127,15 @@ def compare_on_downloads(downloads: DataFrame, models: DataFrame) -> DataFrame:
     lagged = with_lags(download_series(downloads), most_lags(models)).rows.where(F.col("y").isNotNull())
     work = candidates.groupBy(*STATION).agg(F.sum("count").alias("count"))
     pairs = salted_join(lagged, candidates, STATION, ["line_id"], demand=work)
-    common = pairs.where(all_finite(last_values("x", F.col("common_lags"))))
-    own_lags = last_values("x", F.col("n_lags")).alias("x")
+    common = pairs.where(all_present(last_values("x", "common_lags")))
+    own_lags = last_values("x", "n_lags").alias("x")
     windows = common.select(*STATION_MODEL, "is_current", "line_id", F.col("y").alias("actual"), own_lags)
     demand = candidates.groupBy("model_id").agg(F.sum("count").alias("count"))
     scored = score(windows, usable(models), ["line_id"], demand)
     errors = scored.groupBy(*STATION_MODEL, "is_current").agg(F.count("*").alias("n_samples"), _exact_mae())
-    place = F.row_number().over(Window.partitionBy(*STATION).orderBy("mae", "model_id"))
-    return errors.select(*STATION_MODEL, "n_samples", "mae", place.alias("place"), "is_current")
+    ranked = OrderedSeries.of(errors, STATION, ["mae", "model_id"], sized_like=candidates, costly=True).with_position()
+    place = (F.col("pos") + 1).cast("int").alias("place")
+    return ranked.rows.select(*STATION_MODEL, "n_samples", "mae", place, "is_current")
 
 
 def _candidates(stations: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -161,6 +165,16 @@ def _exact_mae() -> Column:
     return F.coalesce(total / F.count("*"), F.avg(errors)).alias("mae")
 
 
+def _split_samples(lagged: OrderedSeries, cuts: Cuts) -> DataFrame:
+    """The samples of rows that were lagged for the longest model, each taking its own ``n_lags`` nearest lags."""
+    complete = lagged.with_columns(x=last_values("x", "n_lags")).where(is_complete())
+    return numbered(complete).rows.withColumns({"split": cuts.split(), "actual": F.col("y")})
+
+
+def _label_entry() -> Column:
+    return F.get(F.filter("scaler", lambda entry: entry["feature"] == LABEL), 0).alias("label_entry")
+
+
 def _scaled_label() -> Column:
     return scale(F.col("y"), F.col("label_entry")).alias("y_scaled")
 

@@ -57,6 +57,17 @@ def parsed_lines(files: DataFrame, large_file_bytes: int = _LARGE_FILE_BYTES) ->
     )
 
 
+def as_downloads(lines: DataFrame) -> DataFrame:
+    """The loadable ``parsed_lines`` as ``recent_observations``, with the pair of file and line as their ``line_id``."""
+    return lines.where(F.col("verdict").isin(*LOADABLE)).select(
+        F.struct("file_id", "line_no").alias("line_id"),
+        "station_id",
+        "fetched_at",
+        F.col("obs_date").cast("string").alias("datetime"),
+        "temp",
+    )
+
+
 def _with_header(files: DataFrame) -> DataFrame:
     names = F.coalesce(F.transform(csv_fields(F.get("lines", 0)), unquote), F.array())
     return files.withColumn("lines", text_lines("content")).withColumn("column_names", names)

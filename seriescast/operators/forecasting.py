@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.functions.scaling import scale
-from seriescast.functions.values import all_finite, finite, last_values
+from seriescast.functions.values import all_present, finite, last_values
 from seriescast.operators.history import downloaded_days
 from seriescast.operators.model_store import current_models, most_lags, station_models
 from seriescast.operators.samples import is_complete, with_lags
@@ -34,7 +34,7 @@ def days_ahead(days: DataFrame, models: DataFrame, horizon: int = 7) -> DataFram
 
 def extended_series(days: DataFrame, models: DataFrame, horizon: int = 7) -> DataFrame:
     """Each station's series followed by its ``days_ahead``, which carry the ``model_id`` in place of an ``obs_id``."""
-    measured = days.select("station_id", *STATION_ORDER, finite("temp").alias("temp"), F.lit(False).alias("is_forecast"))
+    measured = days.select(*STATION, *STATION_ORDER, finite("temp").alias("temp"), F.lit(False).alias("is_forecast"))
     ahead = days_ahead(days, models, horizon).withColumnsRenamed({"target_date": "obs_date", "predicted": "temp"})
     return measured.unionByName(ahead.drop("horizon").withColumn("is_forecast", F.lit(True)), allowMissingColumns=True)
 
@@ -44,7 +44,7 @@ def download_samples(downloads: DataFrame, models: DataFrame) -> DataFrame:
     lagged = with_lags(download_series(downloads), most_lags(models)).rows
     demand = downloads.groupBy(*STATION).count()
     matched = salted_join(lagged, current_models(models), STATION, ["line_id"], demand=demand)
-    return matched.withColumn("x", last_values("x", F.col("n_lags"))).where(is_complete())
+    return matched.withColumn("x", last_values("x", "n_lags")).where(is_complete())
 
 
 def with_saved_scaling(samples: DataFrame) -> DataFrame:
@@ -93,6 +93,6 @@ def range_drift(downloads: DataFrame, models: DataFrame) -> DataFrame:
 def _current_windows(days: DataFrame, models: DataFrame, order: Sequence[str]) -> DataFrame:
     """Each station's ``last_date``, its model, and its latest window if that is whole."""
     windows = latest_windows(days, most_lags(models), order).join(current_models(models), "station_id", "left")
-    x = last_values("x", F.col("n_lags"))
-    whole = F.when((F.size(x) == F.col("n_lags")) & all_finite(x), x)
+    x = last_values("x", "n_lags")
+    whole = F.when((F.size(x) == F.col("n_lags")) & all_present(x), x)
     return windows.select("station_id", "last_date", "model_id", whole.alias("x"))

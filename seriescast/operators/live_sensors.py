@@ -29,4 +29,5 @@ def updated_state(known: DataFrame | None, readings: DataFrame, length: int) ->
         .agg(F.max("read_at").alias("last_read_at"), F.sort_array(F.collect_list(F.struct(*_READING))).alias("latest"))
     )
     entry = {"data_min": F.col("data_min"), "data_max": F.col("data_max"), "lo": 0.0, "hi": 1.0}
-    return bounds.join(windows, "sensor_id").withColumn("x", F.transform("latest.temp", lambda temp: scale(temp, entry)))
+    scaled = F.transform("latest.temp", lambda temp: scale(temp, entry))
+    return bounds.join(windows, "sensor_id").withColumn("x", scaled)

@@ -100,10 +100,12 @@ class Network:
 class _Step:
     """One time step of one layer, as views that are set up once and then run for many batches."""
 
-    def __init__(self, layer: np.ndarray, column: np.ndarray, cell: np.ndarray, next_cell: np.ndarray, hidden: np.ndarray):
+    def __init__(
+        self, layer: np.ndarray, column: np.ndarray, cell: np.ndarray, next_cell: np.ndarray, hidden: np.ndarray
+    ):
         size, width = hidden.shape
-        self.layer, self.column, self.cell, self.next_cell, self.hidden = _panels(layer), column, cell, next_cell, hidden
-        self.below = column[_BIASES:-size]
+        self.layer, self.column, self.below = _panels(layer), column, column[_BIASES:-size]
+        self.cell, self.next_cell, self.hidden = cell, next_cell, hidden
         buffers = _zeros(layer.dtype, 5, size, width)
         self.gates, self.gate_panels = buffers[:4], _panels(buffers[:4].reshape(-1, width))
         self.input, self.forget, self.candidate, self.output, self.squashed = buffers

@@ -5,24 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriescast.functions.scaling import BOUNDS, feature_name_array, fixed_scaler, in_time_order
+from seriescast.functions.scaling import fixed_scaler, in_time_order, is_sound
 from seriescast.functions.values import all_finite
 from seriescast.operators.ordered import newest
 
-# The stored tensors in the order of ``Network.tensors``. A layer's names end in its number.
-_LAYER_TENSORS = ("lstm.weight_ih_l", "lstm.weight_hh_l", "lstm.bias_ih_l", "lstm.bias_hh_l")
-_HEAD_TENSORS = ("fc.weight", "fc.bias")
+# The names and lengths of a model's tensors, in the order of ``Network.tensors``. The lengths are doubles, because a
+# nonsensical hidden size must fail the check rather than overflow.
+_TENSOR_NAMES = """
+    flatten(transform(sequence(0, num_layers - 1), k ->
+        array('lstm.weight_ih_l' || k, 'lstm.weight_hh_l' || k, 'lstm.bias_ih_l' || k, 'lstm.bias_hh_l' || k)
+    )) || array('fc.weight', 'fc.bias')
+"""
+_TENSOR_LENGTHS = """
+    flatten(transform(sequence(0, num_layers - 1), k ->
+        transform(array(if(k = 0, 1, hidden_size), hidden_size, 1, 1), width -> 4D * hidden_size * width)
+    )) || array(double(hidden_size), 1D)
+"""
 
 
 def with_verdict(models: DataFrame) -> DataFrame:
     """Check each model against its declared sizes: ``ok``, ``bad_weights`` or ``bad_scaler``."""
-    with_scaler = F.when(_scaler_is_sound(), "ok").otherwise("bad_scaler")
+    with_scaler = F.when(is_sound("scaler", "n_lags"), "ok").otherwise("bad_scaler")
     return models.withColumn("verdict", F.when(_weights_are_sound(), with_scaler).otherwise("bad_weights"))
 
 
 def usable(models: DataFrame) -> DataFrame:
     """The models that can be scored with."""
-    return models.where(_scaler_is_sound() & _weights_are_sound())
+    return models.where(is_sound("scaler", "n_lags") & _weights_are_sound())
 
 
 def station_models(models: DataFrame) -> DataFrame:
@@ -46,60 +55,31 @@ def most_lags(models: DataFrame) -> int:
 
 def with_fixed_bounds(models: DataFrame, bounds: tuple[float, float]) -> DataFrame:
     """Usable models with their saved scaler overridden by one that maps ``bounds`` to 0 and 1."""
-    return models.withColumn("scaler", fixed_scaler(F.col("n_lags"), *bounds))
+    return models.withColumn("scaler", fixed_scaler("n_lags", *bounds))
 
 
 def flat_weights() -> Column:
     """A usable model's tensors laid end to end."""
-    return F.flatten(F.transform(_tensor_names(), lambda name: F.col("weights")[name]))
+    return F.flatten(_tensors())
 
 
 def named_weights(flat: Column) -> Column:
     """The inverse of ``flat_weights``, on rows with ``hidden_size`` and ``num_layers``."""
-    sizes = _tensor_sizes().cast("array<int>")
+    lengths = F.expr(_TENSOR_LENGTHS).cast("array<int>")
 
-    def tensor(size: Column, index: Column) -> Column:
-        start = F.aggregate(F.slice(sizes, 1, index), F.lit(1), lambda total, earlier: total + earlier)
-        return F.slice(flat, start, size).cast("array<double>")
+    def tensor(length: Column, index: Column) -> Column:
+        start = F.aggregate(F.slice(lengths, 1, index), F.lit(1), lambda total, earlier: total + earlier)
+        return F.slice(flat, start, length).cast("array<double>")
 
-    return F.map_from_arrays(_tensor_names(), F.transform(sizes, tensor))
+    return F.map_from_arrays(F.expr(_TENSOR_NAMES), F.transform(lengths, tensor))
 
 
-def _per_tensor(of_layer, of_head: list[Column]) -> Column:
-    layers = F.transform(F.sequence(F.lit(0), F.col("num_layers") - 1), lambda layer: F.array(*of_layer(layer)))
-    return F.concat(F.flatten(layers), F.array(*of_head))
-
-
-def _tensor_names() -> Column:
-    return _per_tensor(
-        lambda layer: [F.concat(F.lit(name), layer.cast("string")) for name in _LAYER_TENSORS],
-        [F.lit(name) for name in _HEAD_TENSORS],
-    )
-
-
-def _tensor_sizes() -> Column:
-    # Doubles, because a nonsensical hidden size must fail the check rather than overflow.
-    units = F.col("hidden_size").cast("double")
-    gates = units * 4
-    return _per_tensor(
-        lambda layer: [F.when(layer == 0, gates).otherwise(gates * units), gates * units, gates, gates],
-        [units, F.lit(1.0)],
-    )
+def _tensors() -> Column:
+    return F.expr(f"transform({_TENSOR_NAMES}, name -> weights[name])")
 
 
 def _weights_are_sound() -> Column:
-    weights = F.col("weights")
-    positive = F.least("n_lags", "hidden_size", "num_layers") > 0
-    count = F.col("num_layers").cast("bigint") * len(_LAYER_TENSORS) + len(_HEAD_TENSORS)
-    tensors = F.transform(_tensor_names(), lambda name: weights[name])
-    sound = F.zip_with(tensors, _tensor_sizes(), lambda tensor, size: all_finite(tensor) & (F.size(tensor) == size))
     # The counts are compared first, so that no declared size is expanded before the data has confirmed it.
-    return F.when(positive & (F.size(weights) == count), F.array_min(sound)).otherwise(False)
-
-
-def _scaler_is_sound() -> Column:
-    scaler, n_lags = F.col("scaler"), F.col("n_lags")
-    complete = F.size(F.array_except(feature_name_array(n_lags), scaler["feature"])) == 0
-    finite = all_finite(F.concat(*(scaler[bound] for bound in BOUNDS)))
-    rising = F.forall(scaler, lambda entry: entry["lo"] < entry["hi"])
-    return F.when((n_lags > 0) & (F.size(scaler) - 1 == n_lags), complete & finite & rising).otherwise(False)
+    counted = F.expr("least(n_lags, hidden_size, num_layers) > 0 AND size(weights) = 4L * num_layers + 2")
+    sound = F.zip_with(_tensors(), F.expr(_TENSOR_LENGTHS), lambda t, length: all_finite(t) & (F.size(t) == length))
+    return F.when(counted, F.array_min(sound)).otherwise(False)

@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from seriescast.functions.values import as_column, last_values
+from seriescast.functions.values import as_column
 from seriescast.session import BLOCK_ROWS
 from seriescast.sources.scratch import materialize
 
@@ -73,18 +73,21 @@ class OrderedSeries:
         order: Sequence[str],
         distinct: bool = False,
         sized_like: DataFrame | None = None,
+        costly: bool = False,
     ) -> OrderedSeries:
         """Series of unknown length. Without keys the table is one series. ``distinct`` counts repeated rows once.
 
         The series are measured in ``sized_like`` if it is given: a table with about as many rows per key that is
-        cheaper to count, typically the unfiltered input.
+        cheaper to count, typically the unfiltered input. Long series are read several times, so if there are any,
+        ``costly`` rows are stored first.
         """
-        keys, order = tuple(keys), tuple(order)
-        lengths = (rows if sized_like is None else sized_like).groupBy(*keys).count()
-        total, longest = lengths.agg(F.sum("count"), F.max("count")).first()
-        block_rows = max(BLOCK_ROWS.get(rows.sparkSession), math.ceil((total or 0) / _MAX_BLOCKS))
-        if keys and (longest or 0) <= block_rows:
+        keys, order, block_rows = tuple(keys), tuple(order), BLOCK_ROWS.get(rows.sparkSession)
+        measured = rows if sized_like is None else sized_like
+        if keys and _longest(measured, keys) <= block_rows:
             return cls(rows.repartition(*keys).distinct() if distinct else rows, keys, order)
+        if costly:
+            rows = materialize(rows, "series")
+        block_rows = max(block_rows, math.ceil(measured.count() / _MAX_BLOCKS))
         borders = materialize(_sample_borders(rows, keys, order, block_rows), "borders")
         blocked = _assign_blocks(rows, keys, order, borders)
         return cls(blocked.distinct() if distinct else blocked, keys, order, borders)
@@ -169,33 +172,28 @@ class OrderedSeries:
 
     def _with_neighbours(self, column: str, count: int, name: str, way: Callable[[str], Column]) -> OrderedSeries:
         within = Window.partitionBy(*self._parts).orderBy(*map(way, self.order))
-        distances = range(count, 0, -1)
-        local = F.array(*(F.lag(column, distance).over(within) for distance in distances))
+        local = F.array(*(F.lag(column, distance).over(within) for distance in range(count, 0, -1)))
         if self.borders is None:
             return self.with_columns(**{name: local})
 
         # The first rows of a block reach back into the values that the blocks before it hand on.
-        corrected = [
-            F.when(F.col("_row") > distance, F.col(name)[count - distance]).otherwise(
-                F.try_element_at("_handed_on", F.col("_row") - distance - 1)
-            )
-            for distance in distances
-        ]
+        row = F.col("_row")
+        reaching = F.concat(F.slice("_handed_on", row, count), F.slice(name, count + 2 - row, count))
+        corrected = F.when((row <= count) & F.col("_handed_on").isNotNull(), reaching).otherwise(F.col(name))
         frame = self.frame.withColumns({name: local, "_row": F.row_number().over(within)})
         frame = frame.join(self._handed_on(column, count, way), self._parts, "left")
-        return replace(self, frame=frame.withColumn(name, F.array(*corrected)).drop("_row", "_handed_on"))
+        return replace(self, frame=frame.withColumn(name, corrected).drop("_row", "_handed_on"))
 
     def _handed_on(self, column: str, count: int, way: Callable[[str], Column]) -> DataFrame:
-        """For each block of a long series, the last ``count`` values before it."""
+        """For each block of a long series, the ``count`` values before it, null where the series has none."""
         opposite = F.desc if way is F.asc else F.asc
-        from_end = F.row_number().over(Window.partitionBy(*self._parts).orderBy(*map(opposite, self.order)))
-        ends = self._cut_rows.withColumn("_from_end", from_end).where(F.col("_from_end") <= count)
+        ends = first_rows(self._cut_rows, self._parts, [opposite(name) for name in self.order], count, "_from_end")
         tail = F.sort_array(F.collect_list(F.struct("_from_end", column)), asc=False)[column]
         tails = ends.groupBy(*self._parts).agg(tail.alias("_tail"))
         # Every block in the summary has a row, so the last `count` blocks are enough.
         earlier = F.flatten(F.collect_list("_tail").over(self._across_blocks(way).rowsBetween(-count, -1)))
-        tails = tails.withColumn("_earlier", earlier)
-        return tails.select(*self._parts, last_values("_earlier", count).alias("_handed_on"))
+        padded = F.concat(F.array_repeat(F.lit(None), count), earlier)
+        return tails.select(*self._parts, F.slice(padded, -count, count).alias("_handed_on"))
 
     def _across_blocks(self, way: Callable[[str], Column]) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(way(_BLOCK))
@@ -206,7 +204,8 @@ class OrderedSeries:
 
     @property
     def _parts(self) -> list[str]:
-        return [*self.keys] if self.borders is None else [*self.keys, _BLOCK]
+        # Partitioning by the flag lets Spark push a filter on it below the windows, so summaries skip short series.
+        return [*self.keys] if self.borders is None else [*self.keys, _IS_CUT, _BLOCK]
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
@@ -233,6 +232,11 @@ def number_copies(rows: DataFrame, name: str) -> DataFrame:
     return stretches.where(F.col("_last") < step).union(many).select(*rows.columns, F.explode(numbers).alias(name))
 
 
+def _longest(rows: DataFrame, keys: Sequence[str]) -> int:
+    longest = rows.groupBy(*keys).count().orderBy(F.desc("count")).select("count").first()
+    return longest["count"] if longest else 0
+
+
 def _sample_borders(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int) -> DataFrame:
     """For each long series, the sorted places at which a new block begins."""
     per_block = min(_SAMPLES_PER_BLOCK, block_rows)
@@ -245,8 +249,8 @@ def _sample_borders(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def _with_borders(rows: DataFrame, keys: Sequence[str], borders: DataFrame) -> DataFrame:
     if not keys:
-        return rows.withColumn("_borders", borders.scalar())
-    return rows.join(F.broadcast(borders), list(keys), "left")
+        return rows.withColumns({"_borders": borders.scalar(), _IS_CUT: F.lit(True)})
+    return rows.join(F.broadcast(borders), list(keys), "left").withColumn(_IS_CUT, F.col("_borders").isNotNull())
 
 
 def _assign_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], borders: DataFrame) -> DataFrame:
@@ -256,4 +260,4 @@ def _assign_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], b
     for bit in reversed(range(most.bit_length())):
         passed = F.try_element_at("_borders", F.col(_BLOCK) + (1 << bit)) <= F.struct(*order)
         blocked = blocked.withColumn(_BLOCK, F.col(_BLOCK) + F.when(passed, 1 << bit).otherwise(0))
-    return blocked.withColumn(_IS_CUT, F.col("_borders").isNotNull()).drop("_borders")
+    return blocked.drop("_borders")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seriescast.functions.messages import forecast_sentence
 from seriescast.functions.parsing import first_line, parse_numbers
-from seriescast.functions.values import all_finite
+from seriescast.functions.values import all_present
 from seriescast.operators.model_store import usable, with_fixed_bounds, with_verdict
 from seriescast.operators.scoring import score
 from seriescast.operators.skew import salted_join
@@ -25,10 +25,10 @@ def validate(requests: DataFrame) -> DataFrame:
     first_bad = F.array_position(F.transform(tokens, F.isnull), True).cast("int")
     checked = requests.withColumn("_tokens", parse_numbers("text_input")).withColumns(
         {
-            "error": F.when(tokens.isNull(), "missing_input").when(~all_finite(tokens), "bad_input"),
+            "error": F.when(tokens.isNull(), "missing_input").when(~all_present(tokens), "bad_input"),
             "n_tokens": F.array_size(tokens),
-            "first_bad": F.when(~all_finite(tokens), first_bad),
-            "x": F.when(all_finite(tokens), tokens),
+            "first_bad": F.when(~all_present(tokens), first_bad),
+            "x": F.when(all_present(tokens), tokens),
         }
     )
     return checked.drop("_tokens")
@@ -98,7 +98,8 @@ def model_usage(requests: DataFrame, models: DataFrame) -> DataFrame:
 def _answer(
     requests: DataFrame, models: DataFrame, bounds: tuple[float, float] | None, identity: str, demand: DataFrame
 ) -> DataFrame:
-    scorers = usable(models) if bounds is None else with_fixed_bounds(usable(models), bounds)
+    wanted = usable(models).join(demand.select("model_id"), "model_id", "left_semi")
+    scorers = wanted if bounds is None else with_fixed_bounds(wanted, bounds)
     scored = score(validate(requests).drop("first_bad"), scorers, [identity], demand)
     error = (
         F.when(F.col("error") == "missing_input", F.col("error"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seriescast.functions.scaling import LABEL, Entry, feature_names, lag_names, scale, scaler_entry, unscale
 from seriescast.functions.splits import TRAIN, Cuts
-from seriescast.functions.values import all_finite, quotient
+from seriescast.functions.values import all_present, quotient
 from seriescast.operators.ordered import Fold, OrderedSeries
 
 #: The usual window: one week of daily values.
@@ -83,7 +83,7 @@ def with_lags(series: OrderedSeries, n_lags: int) -> OrderedSeries:
 
 def is_complete() -> Column:
     """Whether the label and all lags are present."""
-    return F.col("y").isNotNull() & all_finite("x")
+    return F.col("y").isNotNull() & all_present("x")
 
 
 def samples(series: OrderedSeries, n_lags: int) -> OrderedSeries:

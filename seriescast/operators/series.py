@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seriescast.functions.parsing import parse_date
 from seriescast.functions.times import utc_date
-from seriescast.functions.values import all_finite, finite
+from seriescast.functions.values import all_present, finite
 from seriescast.operators.ordered import OrderedSeries, first_rows, newest, number_copies
 from seriescast.sources.scratch import materialize
 
@@ -26,7 +26,7 @@ def dated(rows: DataFrame, strict: bool = False) -> DataFrame:
     date = parse_date("datetime")
     if strict:
         date = F.coalesce(date, F.raise_error(F.format_string("Invalid date: %s", "datetime")))
-    return rows.withColumn("obs_date", date).where(F.col("obs_date").isNotNull())
+    return rows.where(date.isNotNull()).withColumn("obs_date", F.col("datetime").try_cast("date"))
 
 
 def undated(rows: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def latest_windows(days: DataFrame, length: int, order: Sequence[str] = STATION_
         F.max("obs_date").alias("last_date"),
         F.sort_array(F.collect_list(F.struct(*order, "temp")))["temp"].alias("x"),
     )
-    return windows.withColumn("ready", (F.size("x") == length) & all_finite("x"))
+    return windows.withColumn("ready", (F.size("x") == length) & all_present("x"))
 
 
 def quality_report(observations: DataFrame, n_lags: int = 7) -> DataFrame:
@@ -104,7 +104,7 @@ def quality_report(observations: DataFrame, n_lags: int = 7) -> DataFrame:
             F.max(date).alias("last_date"),
             F.sum(gap).alias("n_absent_days"),
             F.max(gap).alias("longest_gap"),
-            F.count_if(temp.isNotNull() & all_finite(before["temp"])).alias("n_samples"),
+            F.count_if(temp.isNotNull() & all_present(before["temp"])).alias("n_samples"),
         )
     )
 

@@ -74,7 +74,7 @@ def ended_calls(log: DataFrame) -> DataFrame:
 
 
 def metric_windows(calls: DataFrame, seconds: int = SCRAPE_SECONDS) -> DataFrame:
-    """Counts and runtimes per tumbling window, replica and client, from distinct ``ended_calls`` or a stream of them."""
+    """Counts and runtimes per window, replica and client, from distinct ``ended_calls`` or a stream of them."""
     return calls.groupBy(floor_time("end_ts", seconds).alias("window_start"), *CLIENT).agg(
         *_call_counts(), F.avg(_runtime()).alias("mean_runtime"), F.max(_runtime()).alias("max_runtime")
     )
@@ -86,7 +86,7 @@ def fleet_usage(log: DataFrame) -> DataFrame:
     clients = calls.groupBy("client_ip").agg(
         *_call_counts(), F.count_distinct("instance").alias("n_instances"), F.max("start_ts").alias("last_call_at")
     )
-    share = F.try_divide("n_counted", _counted_total(log)).alias("usage_share")
+    share = F.try_divide("n_counted", clients.agg(F.sum("n_counted")).scalar()).alias("usage_share")
     return clients.select("client_ip", "n_calls", "n_counted", "n_failed", "n_instances", share, "last_call_at")
 
 
@@ -96,7 +96,7 @@ def heavy_clients(log: DataFrame, min_percent: float = 1) -> DataFrame:
     The counts are exact: once copies have been dropped, a sketch would save next to nothing.
     """
     counts = _calls(log.where(_is_counted()), "client_ip").groupBy("client_ip").agg(F.count("*").alias("est_calls"))
-    counts = counts.withColumn("total_calls", _counted_total(log))
+    counts = counts.withColumn("total_calls", counts.agg(F.sum("est_calls")).scalar())
     return counts.where(F.col("est_calls") * 100 >= F.col("total_calls") * min_percent)
 
 
@@ -219,10 +219,6 @@ def _is_counted() -> Column:
     return F.col("client_ip").isNotNull() & F.col("n_values").isNotNull()
 
 
-def _counted_total(log: DataFrame) -> Column:
-    return _calls(log.where(_is_counted())).agg(F.count("*")).scalar()
-
-
 def _call_counts() -> list[Column]:
     failed = F.col("status").isNull() | (F.col("status") >= 400)
     return [F.count("*").alias("n_calls"), F.count("n_values").alias("n_counted"), F.count_if(failed).alias("n_failed")]

@@ -94,7 +94,8 @@ USABLE_MODELS = """(
       AND len([w FOR w IN flatten(map_values(weights)) IF w IS NULL OR NOT isfinite(w)]) = 0
       AND len(scaler) - 1 = n_lags
       AND list_sort([e.feature FOR e IN scaler IF
-                     isfinite(e.data_min) AND isfinite(e.data_max) AND isfinite(e.lo) AND isfinite(e.hi) AND e.lo < e.hi])
+                     isfinite(e.data_min) AND isfinite(e.data_max)
+                     AND isfinite(e.lo) AND isfinite(e.hi) AND e.lo < e.hi])
           = list_sort(['temp'] || ['lag_' || k FOR k IN range(1, len(scaler))])
 )"""
 

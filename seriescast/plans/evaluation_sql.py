@@ -49,8 +49,8 @@ ROLLING_FORECAST_ERROR = f"""
 
 WORST_FORECAST_MISSES = f"""
     SELECT model_name,
-           CAST(row_number() OVER (PARTITION BY model_name ORDER BY abs(residual) DESC, forecast_id) AS INTEGER) AS place,
-           forecast_id, station_id, target_date, predicted, actual, abs(residual) AS abs_residual
+           CAST(row_number() OVER (PARTITION BY model_name ORDER BY abs(residual) DESC, forecast_id) AS INTEGER)
+           AS place, forecast_id, station_id, target_date, predicted, actual, abs(residual) AS abs_residual
     FROM {PAIRED_FORECASTS} WHERE residual IS NOT NULL QUALIFY place <= 20
 """
 

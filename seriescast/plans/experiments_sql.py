@@ -69,7 +69,8 @@ HYPERPARAMETER_ERROR_SPREAD = f"""
 EXPERIMENT_SUMMARY = f"""
     SELECT experiment, count(*) AS n_runs, count(*) FILTER (status = 'FINISHED') AS n_finished,
            count(*) FILTER (status IN ('FAILED', 'KILLED')) AS n_failed, count(error) AS n_with_error,
-           sum({seconds("start_ts", "end_ts")}) AS run_seconds, {seconds("min(start_ts)", "max(end_ts)")} AS wall_seconds
+           sum({seconds("start_ts", "end_ts")}) AS run_seconds,
+           {seconds("min(start_ts)", "max(end_ts)")} AS wall_seconds
     FROM {_RUNS} WHERE lifecycle_stage = 'active' GROUP BY experiment
 """
 
@@ -77,8 +78,9 @@ PROMOTE_BEST_MODELS = f"""
     WITH rated AS (
         SELECT m.station_id, model_id, cuts, error FROM {USABLE_MODELS} m JOIN {_RATED_RUNS} USING (run_id)
     )
-    SELECT served.station_id, served.model_id AS previous_model_id, coalesce(rival.model_id, served.model_id) AS model_id,
-           rival.error, coalesce(rival.model_id <> served.model_id, false) AS promoted
+    SELECT served.station_id, served.model_id AS previous_model_id,
+           coalesce(rival.model_id, served.model_id) AS model_id, rival.error,
+           coalesce(rival.model_id <> served.model_id, false) AS promoted
     FROM {CURRENT_MODELS} served
     LEFT JOIN rated own ON own.model_id = served.model_id
     LEFT JOIN rated rival ON rival.station_id = own.station_id AND rival.cuts = own.cuts

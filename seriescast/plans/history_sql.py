@@ -35,8 +35,9 @@ _MERGED_DAYS = f"""(
 )"""
 
 INGEST_WEATHER_FILES = f"""
-    WITH {_FILE_LINES}, judged AS (
-        SELECT *, fields[list_position(names, 'datetime')] AS date_text, fields[list_position(names, 'temp')] AS temp_text,
+    WITH {_FILE_LINES}, checked AS (
+        SELECT *, fields[list_position(names, 'datetime')] AS date_text,
+               fields[list_position(names, 'temp')] AS temp_text,
                CASE WHEN NOT list_has_all(names, ['datetime', 'temp']) THEN 'bad_header'
                     WHEN len(fields) <> len(names) THEN 'bad_shape'
                     WHEN {valid_date("date_text")} IS NULL THEN 'bad_date'
@@ -48,7 +49,7 @@ INGEST_WEATHER_FILES = f"""
     SELECT file_id, line_no, station_id, verdict,
            CASE WHEN verdict IN ('ok', 'missing_temp') THEN {valid_date("date_text")} END AS obs_date,
            CASE WHEN verdict = 'ok' THEN {number("temp_text")} END AS temp
-    FROM judged
+    FROM checked
 """
 
 WEATHER_FILE_SHAPES = f"""

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seriescast.jobs import serving as jobs
+from seriescast.jobs.history import ingest_files
 from seriescast.operators import forecasting, requests
+from seriescast.operators.csv_files import as_downloads
 from seriescast.operators.series import dated
 from seriescast.sources.readers import load, load_all
 from seriescast.sources.scratch import scratch_path
@@ -72,6 +74,14 @@ def score_recent_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.score_downloads(downloads, models, scratch_path(spark, "scores"))
 
 
+def score_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw CSV downloads loaded and then scored by each station's frozen model and scaler, line by line."""
+    files, models = load_all(spark, data_dir, "weather_files", "saved_models")
+    output = scratch_path(spark, "file-scores")
+    scored = jobs.score_downloads(as_downloads(ingest_files(files, output)), models, output)
+    return scored.select("line_id.*", "station_id", "obs_date", "model_id", "actual", "predicted")
+
+
 def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's forecast for the day after its history."""
     observations, models = load_all(spark, data_dir, "observations", "saved_models")

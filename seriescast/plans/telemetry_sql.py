@@ -72,7 +72,8 @@ REPLICA_LOAD = f"""
         SELECT DISTINCT instance, start_ts AS since, count(*) OVER (PARTITION BY instance ORDER BY start_ts) AS n
         FROM lasting
     ), ended AS (
-        SELECT DISTINCT instance, end_ts AS since, count(*) OVER (PARTITION BY instance ORDER BY end_ts) AS n FROM lasting
+        SELECT DISTINCT instance, end_ts AS since, count(*) OVER (PARTITION BY instance ORDER BY end_ts) AS n
+        FROM lasting
     ), seen AS (
         SELECT calls.*, {floor_time("start_ts", 3600)} AS hour_start,
                coalesce(begun.n, 0) - coalesce(ended.n, 0) AS in_flight

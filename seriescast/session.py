@@ -51,4 +51,4 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 def task_count(spark: SparkSession) -> int:
     """The number of tasks for a compute-heavy stage, which adaptive execution would size by bytes alone."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)

@@ -21,11 +21,10 @@ class Folder:
     def is_file(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._path).isFile()
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest of the entries' names that match a glob pattern."""
+        matches = self._files.globStatus(self._child(pattern))
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))

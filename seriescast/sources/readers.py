@@ -47,7 +47,8 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files_per_batch:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A table that one of the jobs wrote, or plain Parquet."""
-    return Table.open(spark, path).read() if Table(spark, path).exists() else spark.read.parquet(path)
+    table = Table(spark, path)
+    return table.read() if table.exists() else spark.read.parquet(path)
 
 
 def read_history_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -125,8 +126,9 @@ def _read_csv(
 ) -> DataFrame:
     if schema is None:
         inferred = spark.read.options(**_CSV_OPTIONS).csv(path, inferSchema=True).schema
-        # Dates stay as written, because inference would let lenient forms such as 2024-1-5 pass.
-        schema = StructType([StructField(f.name, StringType()) if f.name == "datetime" else f for f in inferred])
+        # These stay as written, because inference would let lenient forms such as 2024-1-5 and 21.5f pass.
+        as_text = {name: StructField(name, StringType()) for name in ("datetime", "temp")}
+        schema = StructType([as_text.get(field.name, field) for field in inferred])
     rows = spark.read.options(**_CSV_OPTIONS).csv(path, schema=schema)
     temp = parse_number("temp") if dict(rows.dtypes)["temp"] == "string" else F.col("temp").cast("double")
     defaults = {"station_id": F.lit(0) if Folder(spark, path).is_file() else _file_key(), **defaults}

@@ -8,10 +8,8 @@ deleted: ``Table.superseded`` names the folders that a retention policy may clea
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,8 +18,6 @@ from pyspark.sql.types import StructType
 from seriescast.sources.folders import Folder
 
 _COMMIT = "commit"
-_RECORDS = "_commits"
-_RECORD_NAME = re.compile(r"(\d+)-(whole|part)(?:-batch(\d+))?\.json")
 # A keyed table is rewritten as one commit when reading it would merge more than this many.
 _MAX_LIVE_COMMITS = 32
 
@@ -40,11 +36,19 @@ class Layout:
     options: Mapping[str, str] = field(default_factory=dict)
 
 
-class _Commit(NamedTuple):
-    number: int
-    whole: bool
-    batch_id: int | None
-    record: str
+@dataclass(frozen=True)
+class _Record:
+    """A table's state: it consists of the commits ``first`` to ``last``, except for those that were ``abandoned``."""
+
+    first: int = 1
+    last: int = 0
+    abandoned: Sequence[int] = ()
+    batch_id: int = -1
+    schema: dict | None = None
+    layout: dict | None = None
+
+    def live(self) -> list[int]:
+        return [number for number in range(self.first, self.last + 1) if number not in self.abandoned]
 
 
 class Table:
@@ -54,46 +58,49 @@ class Table:
         self.spark = spark
         self.path = path
         self.layout = layout
-        self._records = Folder(spark, f"{path}/{_RECORDS}")
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Table:
-        """An existing table, with the layout that it was written in."""
-        return cls(spark, path, Layout(**cls(spark, path)._last_record()["layout"]))
+        self._records = Folder(spark, f"{path}/_commits")
 
     def exists(self) -> bool:
-        return bool(self._commits())
-
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not affect the returned DataFrame."""
-        schema = StructType.fromJson(self._last_record()["schema"])
-        folders = self.folders()
-        reader = self.spark.read.format(self.layout.format).options(**self.layout.options).schema(schema)
-        rows = reader.option("basePath", self.path).load(folders)
+        return self._record().last > 0
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, in the layout that they were written in. Later writes do not affect the result.
+
+        ``matching`` lists values of some key columns; other rows are left out before versions are merged.
+        """
+        record = self._record()
+        if not record.last:
+            raise FileNotFoundError(f"No table has been written at {self.path}.")
+        schema, layout = StructType.fromJson(record.schema), Layout(**record.layout)
+        reader = self.spark.read.format(layout.format).options(**layout.options).schema(schema)
+        rows = reader.option("basePath", self.path).load([self._folder(number) for number in record.live()])
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
         # Without any data file Spark discovers no commit column, and there is nothing to merge either.
-        if self.layout.keys and len(folders) > 1 and _COMMIT in rows.columns:
-            precedence = [F.desc(name) for name in (*self.layout.newest_by, _COMMIT)]
-            rank = F.row_number().over(Window.partitionBy(*self.layout.keys).orderBy(*precedence))
+        if layout.keys and len(record.live()) > 1 and _COMMIT in rows.columns:
+            precedence = [F.desc(name) for name in (*layout.newest_by, _COMMIT)]
+            rank = F.row_number().over(Window.partitionBy(*layout.keys).orderBy(*precedence))
             rows = rows.withColumn("_rank", rank).where(F.col("_rank") == 1)
         return rows.select(*schema.names)
 
     def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the whole content."""
-        return self._commit(rows, "whole")
+        written = self._write(rows)
+        return self._publish(replace(written, first=written.last, abandoned=()))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> Table:
         """Add rows. A ``batch_id`` that the table already holds is skipped, so a stream may replay a batch."""
         if batch_id is None:
-            return self._commit(rows, "part")
-        if all(commit.batch_id != batch_id for commit in self._commits()):
-            self._commit(rows, f"part-batch{batch_id}")
+            return self._publish(self._write(rows))
+        if batch_id > self._record().batch_id:
+            self._publish(replace(self._write(rows), batch_id=batch_id))
         return self
 
     def upsert(self, rows: DataFrame) -> Table:
         """Insert or update by key, writing only ``rows``, which must hold each key once. Repeating it is harmless."""
         if not self.layout.keys:
             raise ValueError(f"The table at {self.path} has no keys to upsert by.")
-        self._commit(rows, "part")
+        self.append(rows)
         return self.compact() if len(self.folders()) > _MAX_LIVE_COMMITS else self
 
     def compact(self) -> Table:
@@ -106,35 +113,32 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that make up the current content, oldest first."""
-        commits = self._commits()
-        return [self._folder(commit.number) for commit in commits[_first_live(commits) :]]
+        return [self._folder(number) for number in self._record().live()]
 
     def superseded(self) -> list[str]:
-        """The folders of replaced content, which only readers that began earlier still need."""
-        commits = self._commits()
-        return [self._folder(commit.number) for commit in commits[: _first_live(commits)]]
-
-    def _commit(self, rows: DataFrame, kind: str) -> Table:
-        commits = self._commits()
-        number = commits[-1].number + 1 if commits else 1
-        # A write that was stopped leaves a folder without a record; its number is passed over.
+        """The folders of replaced content and of abandoned writes, which no new reader needs."""
+        record = self._record()
+        return [self._folder(number) for number in (*range(1, record.first), *record.abandoned)]
+
+    def _write(self, rows: DataFrame) -> _Record:
+        """Write the next commit's files, and return the record that would add them to the table."""
+        record = self._record()
+        number, abandoned = record.last + 1, list(record.abandoned)
         while Folder(self.spark, self._folder(number)).exists():
+            abandoned.append(number)
             number += 1
         writer = rows.write.format(self.layout.format).options(**self.layout.options)
         writer.partitionBy(*self.layout.partition_by).save(self._folder(number))
-        record = {"schema": rows.schema.jsonValue(), "layout": asdict(self.layout)}
-        self._records.publish_text(f"{number:08d}-{kind}.json", json.dumps(record))
-        return self
+        described = {"schema": rows.schema.jsonValue(), "layout": asdict(self.layout)}
+        return replace(record, last=number, abandoned=abandoned, **described)
 
-    def _commits(self) -> list[_Commit]:
-        matches = filter(None, map(_RECORD_NAME.fullmatch, self._records.names()))
-        return sorted(_Commit(int(m[1]), m[2] == "whole", m[3] and int(m[3]), m[0]) for m in matches)
+    def _publish(self, record: _Record) -> Table:
+        self._records.publish_text(f"{record.last:010d}.json", json.dumps(asdict(record)))
+        return self
 
-    def _last_record(self) -> dict:
-        commits = self._commits()
-        if not commits:
-            raise FileNotFoundError(f"No table has been written at {self.path}.")
-        return json.loads(self._records.read_text(commits[-1].record))
+    def _record(self) -> _Record:
+        name = self._records.last_name("*.json")
+        return _Record(**json.loads(self._records.read_text(name))) if name else _Record()
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{_COMMIT}={number}"
@@ -143,7 +147,3 @@ class Table:
 def save(rows: DataFrame, output: str, name: str, layout: Layout = Layout()) -> DataFrame:
     """Replace the table ``name`` of an output folder with ``rows``, and return them as read back from it."""
     return Table(rows.sparkSession, f"{output}/{name}", layout).replace(rows).read()
-
-
-def _first_live(commits: list[_Commit]) -> int:
-    return max((index for index, commit in enumerate(commits) if commit.whole), default=0)

@@ -32,34 +32,40 @@ def upsert_downloads(downloads: DataFrame, output: str, every: str | None = None
     return start(downloads, output, handle, every)
 
 
-def next_day_forecasts(downloads: DataFrame, models: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def next_day_forecasts(
+    downloads: DataFrame, models: DataFrame, output: str, every: str | None = None
+) -> StreamingQuery:
     """Keep each station's ``latest_days`` and, from them, its next-day forecast in ``forecasts``."""
     latest_days = Table(downloads.sparkSession, f"{output}/latest_days", Layout(keys=STATION))
     forecasts = Table(downloads.sparkSession, f"{output}/forecasts", Layout(keys=STATION))
     length = most_lags(models)
 
     def handle(batch: DataFrame, _: int) -> None:
-        days = history.downloaded_days(batch)
+        touched, days = batch.select(*STATION).distinct(), history.downloaded_days(batch)
         if latest_days.exists():
-            known = _touched(latest_days.read(), batch, "station_id").select(*STATION, F.inline("days"))
-            days = history.merge_days(known, days)
-        with cached(newest(days, STATION, ["obs_date"], length)) as latest:
-            day = F.struct("obs_date", "temp", *RECENCY)
-            latest_days.upsert(latest.groupBy(*STATION).agg(F.collect_list(day).alias("days")))
-            refreshed = forecasting.next_day(latest, models, ["obs_date"])
+            days = history.merge_days(latest_days.read(touched).select(*STATION, F.inline("days")), days)
+        latest = newest(days, STATION, ["obs_date"], length).groupBy(*STATION)
+        with cached(latest.agg(F.collect_list(F.struct("obs_date", "temp", *RECENCY)).alias("days"))) as stations:
+            latest_days.upsert(stations)
+            own_models = models.join(touched, "station_id", "left_semi")
+            refreshed = forecasting.next_day(stations.select(*STATION, F.inline("days")), own_models, ["obs_date"])
             forecasts.upsert(refreshed.where(F.col("error").isNull()).drop("error"))
 
     return start(downloads, output, handle, every)
 
 
-def forecast_errors(downloads: DataFrame, forecasts: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep the ``history`` and each forecaster's ``errors`` per station, rescoring the stations that a batch touches."""
+def forecast_errors(
+    downloads: DataFrame, forecasts: DataFrame, output: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep the ``history`` and each forecaster's ``errors`` per station, rescoring the stations of each batch."""
     days = history_table(downloads.sparkSession, output)
     errors = Table(downloads.sparkSession, f"{output}/errors", Layout(keys=["station_id", "model_name"]))
 
     def handle(batch: DataFrame, _: int) -> None:
-        actuals = _touched(days.upsert(history.downloaded_days(batch)).read(), batch, "station_id")
-        errors.upsert(bulletins.errors_by_station(bulletins.with_actuals(forecasts, actuals)))
+        touched = batch.select(*STATION).distinct()
+        days.upsert(history.downloaded_days(batch))
+        paired = bulletins.with_actuals(forecasts.join(touched, "station_id", "left_semi"), days.read(touched))
+        errors.upsert(bulletins.errors_by_station(paired))
 
     return start(downloads, output, handle, every)
 
@@ -69,11 +75,7 @@ def sensor_state(readings: DataFrame, output: str, every: str | None = None, len
     state = Table(readings.sparkSession, f"{output}/state", Layout(keys=["sensor_id"]))
 
     def handle(batch: DataFrame, _: int) -> None:
-        known = _touched(state.read(), batch, "sensor_id") if state.exists() else None
+        known = state.read(batch.select("sensor_id").distinct()) if state.exists() else None
         state.upsert(live_sensors.updated_state(known, batch, length))
 
     return start(readings, output, handle, every)
-
-
-def _touched(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    return stored.join(batch.select(key).distinct(), key, "left_semi")

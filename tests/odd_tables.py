@@ -131,7 +131,8 @@ def _observations(draw: random.Random) -> list[dict]:
 
 def _downloads(draw: random.Random) -> list[dict]:
     fetches = [(1, hours, 130 + hours, 30) for hours in range(0, 12, 2)]
-    fetches += [(2, 0, 70, 25), (2, 5, 75, 4), (3, 0, 60, 30), (4, 1, 90, 12), (6, 0, 3, 6), (9, 0, 0, 20), (10, 0, 0, 9)]
+    fetches += [(2, 0, 70, 25), (2, 5, 75, 4), (3, 0, 60, 30), (4, 1, 90, 12)]
+    fetches += [(6, 0, 3, 6), (9, 0, 0, 20), (10, 0, 0, 9)]
     rows = [
         {"station_id": station, "fetched_at": START + timedelta(hours=hours)}
         | {"datetime": _date(draw, first + n - (n % 11 == 10)), "temp": 20.0 if station == 4 else _temp(draw)}
@@ -218,7 +219,8 @@ def _window(draw: random.Random) -> str:
 
 
 def _model_id(draw: random.Random) -> str | None:
-    return draw.choice(["shared"] * 6 + ["one-1", "one-long", "two-b", "three", "four", "", "Shared", "nan-value", None])
+    rare = ["one-1", "one-long", "two-b", "three", "four", "", "Shared", "nan-value", None]
+    return draw.choice(["shared"] * 6 + rare)
 
 
 def _requests(draw: random.Random) -> list[dict]:
@@ -328,7 +330,8 @@ def _metrics(draw: random.Random) -> list[dict]:
     entries = [(number, "Error", 5, None, error) for number, error in enumerate([0.1, 0.9, 0.5, 0.5, 0.7])]
     entries += [(draw.randrange(125), name, draw.randrange(2), None, value()) for name in ["Error", "error"] * 200]
     for _ in range(300):
-        entries.append((draw.choice([7, draw.randrange(125)]), "Validation Loss", draw.randrange(-1, 30), None, value()))
+        run = draw.choice([7, draw.randrange(125)])
+        entries.append((run, "Validation Loss", draw.randrange(-1, 30), None, value()))
     for step, batches in enumerate([[*range(-100, 250), 5, 5, None], [*range(50), *range(51, 200)], range(100)]):
         entries += [(7, "Batch Loss", step, batch, value() if step == 2 else draw.random()) for batch in batches]
     rows = [

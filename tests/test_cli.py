@@ -41,3 +41,8 @@ def test_a_job_on_sensor_series_and_showing_its_table(odd_dir, output, capsys):
     main(["prepare-sensors", "--sensor-readings", f"{odd_dir}/sensor_readings.parquet", "--output", output])
     main(["show", f"{output}/scalers"])
     assert "lag_7" in capsys.readouterr().out
+
+
+def test_a_named_query_is_kept_under_its_name(spark, odd_dir, output):
+    main(["query", "latest_window", "--data", odd_dir, "--output", output])
+    assert read_table(spark, f"{output}/latest_window").where("station_id = 4").first().x == [20.0] * 7

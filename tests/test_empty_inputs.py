@@ -2,11 +2,10 @@
 
 import pytest
 
-from seriescast.plans import evaluation, experiments, features, history, serving, streams, telemetry, training
+from seriescast.plans.catalog import named_queries
 from tests import odd_tables
-from tests.named_queries import queries_of
 
-QUERIES = queries_of(history, features, serving, evaluation, training, experiments, telemetry, streams)
+QUERIES = named_queries()
 
 
 @pytest.fixture(scope="module")

@@ -56,7 +56,8 @@ def test_few_clients_are_counted_exactly(spark, data_dir):
 def test_many_clients_are_estimated_closely_in_any_order(spark):
     day = F.floor(F.col("id") / 100_000)
     log = spark.range(300_000).select(
-        F.timestamp_seconds(day * 86_400).alias("start_ts"), (F.col("id") - day * 50_000).cast("string").alias("client_ip")
+        F.timestamp_seconds(day * 86_400).alias("start_ts"),
+        (F.col("id") - day * 50_000).cast("string").alias("client_ip"),
     )
     estimates = rows_of(distinct_clients(log).orderBy("call_date"))
     assert [row["daily_clients"] for row in estimates] == pytest.approx([100_000] * 3, rel=0.03)

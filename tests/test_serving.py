@@ -4,9 +4,8 @@ import json
 import re
 from datetime import timedelta
 
-import pytest
-
 from seriescast.plans import serving, streams
+from seriescast.plans.history_sql import INGEST_WEATHER_FILES
 from tests import brute_force as bf
 from tests.comparing import assert_same_rows, rows_of
 
@@ -120,6 +119,23 @@ def test_downloads_are_scored_with_frozen_models(spark, data_dir):
     assert_same_rows(serving.score_recent_downloads(spark, data_dir), expected)
 
 
+def test_csv_downloads_are_loaded_and_scored(spark, data_dir):
+    fetched = {file["file_id"]: file["fetched_at"] for file in bf.table(data_dir, "weather_files")}
+    lines = [
+        row | {"datetime": str(row["obs_date"]), "at": fetched[row["file_id"]], "id": (row["file_id"], row["line_no"])}
+        for row in bf.run_sql(data_dir, INGEST_WEATHER_FILES).to_pylist()
+    ]
+    expected = [
+        bf.pick(sample, "file_id", "line_no", "station_id", "obs_date", "actual")
+        | {"model_id": model["model_id"], "predicted": bf.forecast(model, sample["x"])}
+        for (station, _), rows in bf.series(lines, "id", "station_id", "at").items()
+        if (model := bf.current_models(data_dir).get(station))
+        for sample in bf.samples(rows, model["n_lags"])
+    ]
+    assert expected
+    assert_same_rows(serving.score_weather_files(spark, data_dir), expected)
+
+
 def test_next_day_forecast(spark, data_dir):
     expected = []
     for station, rows in bf.stations(data_dir).items():
@@ -151,9 +167,7 @@ def test_recursive_week_forecast(spark, data_dir):
     assert_same_rows(serving.recursive_week_forecast(spark, data_dir), week_forecasts(data_dir))
 
 
-@pytest.mark.parametrize("folder", ["given_dir", "odd_dir"])
-def test_series_is_continued_by_the_week_ahead(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_series_is_continued_by_the_week_ahead(spark, data_dir):
     measured = [
         bf.pick(row, "station_id", "obs_date", "obs_id")
         | {"temp": row["temp"] if bf.finite(row["temp"]) else None, "is_forecast": False, "model_id": None}

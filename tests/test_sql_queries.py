@@ -18,9 +18,9 @@ from seriescast.plans import (
     telemetry,
     telemetry_sql,
 )
+from seriescast.plans.catalog import named_queries
 from tests.brute_force import run_sql
 from tests.comparing import assert_same_table
-from tests.named_queries import queries_of
 
 MODULES = [
     (history, history_sql),
@@ -34,7 +34,7 @@ MODULES = [
 CASES = [
     pytest.param(query, getattr(statements, name.upper()), id=name)
     for plans, statements in MODULES
-    for name, query in queries_of(plans).items()
+    for name, query in named_queries(plans).items()
     if hasattr(statements, name.upper())
 ]
 

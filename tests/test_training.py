@@ -73,7 +73,7 @@ def test_train_evaluate_forecast(run, given_dir, stored):
         assert (bf.verdict(model), model["hidden_size"], model["num_layers"]) == ("ok", 128, 2)
         rows = stations[model["station_id"]]
         window = bf.last_window(rows, 7)
-        forecast = {"station_id": model["station_id"], "next_temp": window and bf.forecast(bf.with_arrays(model), window)}
+        forecast = bf.pick(model, "station_id") | {"next_temp": window and bf.forecast(bf.with_arrays(model), window)}
         expected.append(forecast | split_report(model, bf.samples(rows, 7, (0.9, 0.95))))
     assert_same_rows(report, expected)
     assert len(report) == sum(len(bf.samples(rows, 7)) > 1 for rows in stations.values())
@@ -147,7 +147,8 @@ def test_the_best_configuration_forecasts_the_week(run, given_dir, stored):
         window = bf.last_window(stations[station], 7)
         for horizon, predicted in enumerate(bf.week_ahead(bf.with_arrays(model), window) if window else [], start=1):
             target = {"horizon": horizon, "target_date": stations[station][-1]["obs_date"] + timedelta(horizon)}
-            expected.append(bf.pick(winner, "station_id", "config_name") | target | {"error": error, "predicted": predicted})
+            chosen = bf.pick(winner, "station_id", "config_name") | {"error": error}
+            expected.append(chosen | target | {"predicted": predicted})
             if horizon == 1 and winner["n_train"] >= 500:
                 near.append(abs(predicted - bf.mean(window)) <= 3)
     assert_same_rows(forecasts, expected)
@@ -160,11 +161,11 @@ def test_returned_weights_give_the_reported_errors(run, given_dir):
         samples = bf.samples(stations[row["station_id"]], 7)
         columns = zip(*([sample["actual"], *reversed(sample["x"])] for sample in samples))
         scaler = [
-            {"feature": f"lag_{lag}" if lag else "temp", "data_min": min(values), "data_max": max(values), "lo": 0, "hi": 1}
-            for lag, values in enumerate(columns)
+            {"feature": f"lag_{lag}" if lag else "temp", "data_min": min(seen), "data_max": max(seen), "lo": 0, "hi": 1}
+            for lag, seen in enumerate(columns)
         ]
-        reported = ("n_train", "train_mae", "val_mae")
-        assert bf.pick(row, *reported) == pytest.approx(bf.pick(split_report(row | {"scaler": scaler}, samples), *reported))
+        expected = bf.pick(split_report(row | {"scaler": scaler}, samples), "n_train", "train_mae", "val_mae")
+        assert bf.pick(row, *expected) == pytest.approx(expected)
         assert row["hidden_size"] == 8
     assert_most_learned({row["station_id"]: row["train_mae"] for row in fitted}, stations)
 
@@ -227,7 +228,8 @@ def test_only_degraded_models_are_replaced_and_only_by_better_ones(spark, frame,
     shifted[300:] = [temp + 12 for temp in shifted[300:]]
     observations = frame("observations", odd_tables.history({1: steady[:300], 2: shifted[:300], 3: steady[:300]}))
     recent = [row for row in odd_tables.history({1: steady, 2: shifted}) if row["datetime"] >= str(odd_tables.day(300))]
-    downloads = frame("recent_observations", [r | {"line_id": r["obs_id"], "fetched_at": odd_tables.START} for r in recent])
+    lines = [row | {"line_id": row["obs_id"], "fetched_at": odd_tables.START} for row in recent]
+    downloads = frame("recent_observations", lines)
     training.fit_models(station_series(observations), str(tmp_path / "first"), recipe=Recipe(hidden_size=8, lr=0.02))
     models = read_table(spark, f"{tmp_path}/first/models")
 
