@@ -109,6 +109,9 @@ def build_parser() -> ArgumentParser:
 
 
 def _add_input(command: ArgumentParser, table: str, streamed: bool) -> None:
+    if table == "sweep_configs":
+        command.add_argument(_flag(table), metavar="PATH", help="a table; by default the standard six configurations")
+        return
     flag, forms = _flag(table), command.add_mutually_exclusive_group(required=True)
     forms.add_argument(flag, metavar="PATH", help="a folder where Parquet files arrive" if streamed else "a table")
     if table in _CSV_READERS and not streamed:
@@ -161,6 +164,8 @@ def _read_input(spark: SparkSession, given: dict, table: str, streamed: bool) ->
         return readers.read_stream(spark, given[table], table) if streamed else readers.read_table(spark, given[table])
     if table in _CSV_READERS:
         return _CSV_READERS[table](spark, given[f"{table}_csv"], given[f"{table}_schema"])
+    if table == "sweep_configs":
+        return sweeps.standard_configs(spark)
     if table == "weather_files":
         return readers.read_weather_files(spark, given["folder"])
     if given["model_id"] is None:

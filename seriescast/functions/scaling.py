@@ -62,6 +62,11 @@ def scale(value: Column, entry: Entry) -> Column:
     return (value - entry["data_min"]) / _span(entry) * (entry["hi"] - entry["lo"]) + entry["lo"]
 
 
+def scale_window(window: Column | str, scaler: Column) -> Column:
+    """Scale each value of a window by its own entry of a scaler in time order."""
+    return F.transform(window, lambda value, index: scale(value, scaler[index]))
+
+
 def unscale(value: Column, entry: Entry) -> Column:
     """Take a value from the entry's range back to degrees."""
     return (value - entry["lo"]) / (entry["hi"] - entry["lo"]) * _span(entry) + entry["data_min"]

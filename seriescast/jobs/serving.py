@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seriescast.functions.messages import forecast_response, on_one_line, response_member
 from seriescast.functions.parsing import first_line
 from seriescast.operators import forecasting, requests
-from seriescast.operators.model_store import with_fixed_bounds, with_verdict
+from seriescast.operators.model_store import with_verdict, without_scaling
 from seriescast.operators.ordered import newest
 from seriescast.operators.requests import SCHEDULED_BOUNDS, SERVICE_BOUNDS
 from seriescast.operators.scoring import score
@@ -92,6 +92,6 @@ def publish_models(models: DataFrame, output: str) -> DataFrame:
         F.aggregate(F.map_values("weights"), F.lit(0).cast("bigint"), lambda n, w: n + F.size(w)).alias("n_params"),
         F.array_repeat(F.lit(_PROBE_INPUT), F.col("n_lags")).alias("x"),
     )
-    probed = score(probes, with_fixed_bounds(published, (0.0, 1.0)), ["model_id"])
+    probed = score(probes, without_scaling(published), ["model_id"])
     report = probed.select("model_id", F.lit("ok").alias("verdict"), "n_params", F.col("output").alias("probe_output"))
     return report.unionByName(quarantined.select("model_id", "verdict"), allowMissingColumns=True)

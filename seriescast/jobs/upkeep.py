@@ -2,79 +2,37 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriescast.functions.errors import mae, residual
-from seriescast.functions.splits import VAL, Cuts
+from seriescast.functions.splits import Cuts
 from seriescast.jobs.trainer import TrainingPlan, store_models
-from seriescast.operators import backtests, forecasting, history, runs
-from seriescast.operators.fitting import fit, shard_count, unstarted
+from seriescast.operators import degradation, forecasting, history, runs
 from seriescast.operators.history import STATION_DAY
-from seriescast.operators.learners import FullBatchTuning
-from seriescast.operators.model_store import current_models, flat_weights, station_models
+from seriescast.operators.model_store import station_models
 from seriescast.operators.runs import Recipe
 from seriescast.operators.samples import Features
 from seriescast.operators.series import STATION
-from seriescast.operators.skew import salted_join
+from seriescast.operators.tuning import Tuning, tune, tuning_report
 from seriescast.sources.scratch import materialize
 from seriescast.sources.tables import save
 
 _CONTEST_CUTS = Cuts(0.95, 0.95)
-#: A challenger's scaler and weights see nothing of the newest twentieth of the samples, on which it is judged.
+#: A challenger's scaler and weights see nothing of the newest samples, on which it has to win.
 CHALLENGER_FEATURES = Features(fit_on=_CONTEST_CUTS)
 CHALLENGER_RECIPE = Recipe("challenger", hidden_size=16, lr=0.01, epochs=30, cuts=_CONTEST_CUTS, decay_every=20)
 
 
-def fine_tune(
-    downloads: DataFrame,
-    models: DataFrame,
-    output: str,
-    steps: int = 10,
-    lr: float = 0.001,
-    decay_every: int = 7,
-    decay: float = 0.1,
-) -> DataFrame:
+def fine_tune(downloads: DataFrame, models: DataFrame, output: str, steps: int = 10, lr: float = 0.001) -> DataFrame:
     """Take Adam ``steps`` on each current model's loss over all samples of its station's downloads.
 
     The tuned ``models`` keep their scalers and get new ids. The ``report`` has the loss before and after.
     """
-    scaled = forecasting.with_saved_scaling(forecasting.download_samples(downloads, models))
-    samples = materialize(scaled.select("model_id", F.col("line_id").alias("slot"), "x", "y"), "samples")
-    settings = {"passes_left": steps + 1, "lr": float(lr), "decay_every": decay_every, "decay": float(decay)}
-    digest = F.bit_xor(F.xxhash64("slot", "x", "y")).cast("string")
-    sized = samples.groupBy("model_id").agg(
-        F.md5(F.concat_ws("/", "model_id", digest, F.lit(repr(settings)))).alias("run_id"),
-        F.count("*").alias("n_train"),
-        shard_count(models.sparkSession, F.count("*")).alias("n_shards"),
-    )
-    start = {name: F.lit(value) for name, value in settings.items()} | unstarted()
-    start |= {"moments": F.lit(None).cast("array<double>"), "losses": F.array().cast("array<double>")}
-    saved = station_models(models).select(
-        "model_id", *STATION, "hidden_size", "num_layers", "scaler", flat_weights().alias("weights")
-    )
-    states = materialize(saved.join(sized, "model_id").withColumns(start), "states", wide=True)
-
-    demand = states.select("model_id", F.col("n_train").alias("count"))
-    run_of_model = states.select("model_id", "run_id", "n_shards")
-    placed = salted_join(samples, run_of_model, ["model_id"], ["slot"], demand=demand)
-    shard = F.pmod(F.hash("slot"), F.col("n_shards"))
-    instalments = fit(placed.withColumns({"shard": shard, "is_train": F.lit(True)}), states, FullBatchTuning())
-    tuned = materialize(reduce(DataFrame.union, instalments, states.limit(0)), "tuned", wide=True)
-
-    sound = F.col("failure").isNull()
-    store_models(runs.as_models(tuned.where(sound), STATION), output)
-    report = tuned.select(
-        "station_id",
-        "model_id",
-        F.col("n_train").alias("n_samples"),
-        F.get("losses", 0).alias("loss_before"),
-        F.get("losses", steps).alias("loss_after"),
-        F.when(sound, F.col("run_id")).alias("tuned_model_id"),
-    )
-    return save(report, output, "report")
+    tuning = Tuning(steps, lr)
+    samples = forecasting.with_saved_scaling(forecasting.download_samples(downloads, models))
+    states = tune(samples, "line_id", station_models(models), tuning)
+    store_models(runs.as_models(states.where(F.col("failure").isNull()), STATION), output)
+    return save(tuning_report(states, tuning), output, "report")
 
 
 def retrain_degraded(
@@ -96,41 +54,15 @@ def retrain_degraded(
     """
     merged = history.merge_days(history.loaded_days(observations), history.downloaded_days(downloads))
     days = materialize(merged.select(*STATION_DAY, "temp", F.col("fetched_at").isNotNull().alias("recent")), "days")
-    replayed = backtests.predictions(history.daily_series(days), models).select(*STATION_DAY, "residual")
-    incumbent = materialize(replayed.join(days, STATION_DAY), "residuals")
-    health = materialize(_health(incumbent, tolerance, min_days), "health")
+    residuals = materialize(degradation.incumbent_residuals(days, models), "residuals")
+    health = materialize(degradation.health(residuals, tolerance, min_days), "health")
 
     degraded_days = days.join(health.where(F.col("degraded")), "station_id", "left_semi")
     plan = TrainingPlan.per_series(history.daily_series(degraded_days), features, [recipe], "retraining")
     states = plan.train(output)
-    challengers = runs.as_models(states.where(runs.status() == "FINISHED"), STATION)
-    contests = _contests(plan.predictions(challengers), incumbent, min_days)
+    contests = degradation.contests(plan.predictions(plan.models(states)), residuals, min_days)
 
-    current = current_models(models).select("station_id", F.col("model_id").alias("previous_model_id"))
-    outcomes = current.join(health, "station_id", "left").join(contests, "station_id", "left")
-    outcomes = outcomes.fillna({"n_recent": 0, "degraded": False, "replaced": False})
-    serving = F.when(F.col("replaced"), F.col("run_id")).otherwise(F.col("previous_model_id"))
-    report = save(outcomes.withColumn("model_id", serving).drop("run_id"), output, "report")
+    report = save(degradation.outcomes(models, health, contests), output, "report")
     winners = report.where(F.col("replaced")).select(F.col("model_id").alias("run_id"))
     plan.save_models(states.join(winners, "run_id", "left_semi"), output)
     return report
-
-
-def _health(incumbent: DataFrame, tolerance: float, min_days: int) -> DataFrame:
-    recent, error = F.col("recent"), F.col("residual")
-    health = incumbent.groupBy(*STATION).agg(
-        F.count_if(recent).alias("n_recent"),
-        mae(F.when(~recent, error)).alias("history_mae"),
-        mae(F.when(recent, error)).alias("recent_mae"),
-    )
-    worse = F.col("recent_mae") > tolerance * F.col("history_mae")
-    return health.withColumn("degraded", worse & (F.col("n_recent") >= min_days))
-
-
-def _contests(predictions: DataFrame, incumbent: DataFrame, min_days: int) -> DataFrame:
-    common = predictions.where(F.col("split") == VAL).join(incumbent, STATION_DAY)
-    contests = common.groupBy("station_id", "run_id").agg(
-        F.count("*").alias("n_compared"), mae().alias("incumbent_mae"), mae(residual()).alias("challenger_mae")
-    )
-    better = F.col("challenger_mae") < F.col("incumbent_mae")
-    return contests.withColumn("replaced", better & (F.col("n_compared") >= min_days))

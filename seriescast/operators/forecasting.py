@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriescast.functions.scaling import scale
+from seriescast.functions.scaling import scale, scale_window
 from seriescast.functions.values import all_present, finite, last_values
 from seriescast.operators.history import downloaded_days
 from seriescast.operators.model_store import current_models, most_lags, station_models
@@ -50,8 +50,7 @@ def download_samples(downloads: DataFrame, models: DataFrame) -> DataFrame:
 def with_saved_scaling(samples: DataFrame) -> DataFrame:
     """Scale ``x`` and ``y`` by the ``scaler`` in time order that the rows carry, without refitting or clipping."""
     scaler = F.col("scaler")
-    x = F.transform("x", lambda value, index: scale(value, scaler[index]))
-    return samples.withColumns({"x": x, "y": scale(F.col("y"), F.element_at(scaler, -1))})
+    return samples.withColumns({"x": scale_window("x", scaler), "y": scale(F.col("y"), F.element_at(scaler, -1))})
 
 
 def score_downloads(downloads: DataFrame, models: DataFrame) -> DataFrame:

@@ -84,8 +84,8 @@ def flat_values(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 def _blank(head: StructType) -> Column:
     """A filler with empty arrays. Spark's Arrow writer takes quadratic time over a long run of null arrays."""
-    values = (F.array() if isinstance(field.dataType, ArrayType) else F.lit(None) for field in head)
-    return F.struct(*(value.cast(field.dataType).alias(field.name) for value, field in zip(values, head)))
+    values = ", ".join("array()" if isinstance(field.dataType, ArrayType) else "null" for field in head)
+    return F.expr(f"struct({values})").cast(head.toNullable())
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:

@@ -17,8 +17,7 @@ from seriescast.operators.grouped import ship_to_workers
 _BIASES = 2
 # Weights and both Adam moments travel as doubles in one row, and Spark's rows end at 2 GiB.
 _MAX_PARAMETERS = 80_000_000
-# Work is cut into pieces that stay in cache: rows of a product, (unit, sample) pairs scored, parameters updated.
-_PANEL_ROWS = 16
+# Work is cut into pieces that stay in cache: this many (unit, sample) pairs scored, or parameters updated.
 _TILE_CELLS = 8_192
 _UPDATE_CHUNK = 32_768
 _CACHE_LINE_BYTES = 64
@@ -104,10 +103,10 @@ class _Step:
         self, layer: np.ndarray, column: np.ndarray, cell: np.ndarray, next_cell: np.ndarray, hidden: np.ndarray
     ):
         size, width = hidden.shape
-        self.layer, self.column, self.below = _panels(layer), column, column[_BIASES:-size]
+        self.layer, self.column, self.below = _panels(layer, size), column, column[_BIASES:-size]
         self.cell, self.next_cell, self.hidden = cell, next_cell, hidden
         buffers = _zeros(layer.dtype, 5, size, width)
-        self.gates, self.gate_panels = buffers[:4], _panels(buffers[:4].reshape(-1, width))
+        self.gates, self.gate_panels = buffers[:4], _panels(buffers[:4].reshape(-1, width), size)
         self.input, self.forget, self.candidate, self.output, self.squashed = buffers
         self.sigmoids, self.half = (buffers[:2], self.output), np.array(0.5, layer.dtype)
 
@@ -182,8 +181,8 @@ class _Tape:
     def _backward(self, depth: int) -> None:
         """Turn ``d_hidden`` of this layer into the layer's gradient and ``d_hidden`` of the layer below."""
         size, layer = len(self.d_cell), self.layers[depth]
-        to_earlier, to_below = _panels(layer[:, -size:].T), _panels(layer[:, _BIASES:-size].T)
-        d_hidden, d_earlier = list(self.d_hidden), _panels(self.d_earlier)
+        to_earlier, to_below = _panels(layer[:, -size:].T, size), _panels(layer[:, _BIASES:-size].T, size)
+        d_hidden, d_earlier = list(self.d_hidden), _panels(self.d_earlier, size)
         self.d_cell[...] = 0
         for time, step in reversed(list(enumerate(self.steps[depth]))):
             step.backward(d_hidden[time], self.d_cell, self.d_gates)
@@ -218,10 +217,10 @@ def adam_step(values: np.ndarray, moments: np.ndarray, gradient: np.ndarray, ste
         weights -= work
 
 
-def _panels(matrix: np.ndarray) -> np.ndarray:
-    """A view of the matrix as a stack of a few rows each."""
-    whole = len(matrix) <= 4 * _PANEL_ROWS or len(matrix) % _PANEL_ROWS
-    return matrix if whole else matrix.reshape(-1, _PANEL_ROWS, matrix.shape[1])
+def _panels(matrix: np.ndarray, hidden_size: int) -> np.ndarray:
+    """A view of a product's left factor or result as a stack of a few rows each, the fewer the longer they are."""
+    rows = 16 if hidden_size <= 128 else 8
+    return matrix if hidden_size <= 16 or len(matrix) % rows else matrix.reshape(-1, rows, matrix.shape[1])
 
 
 def _columns(dtype: np.dtype, *shape: int) -> np.ndarray:

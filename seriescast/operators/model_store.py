@@ -58,6 +58,11 @@ def with_fixed_bounds(models: DataFrame, bounds: tuple[float, float]) -> DataFra
     return models.withColumn("scaler", fixed_scaler("n_lags", *bounds))
 
 
+def without_scaling(models: DataFrame) -> DataFrame:
+    """Usable models that take and give values in their networks' own units."""
+    return with_fixed_bounds(models, (0.0, 1.0))
+
+
 def flat_weights() -> Column:
     """A usable model's tensors laid end to end."""
     return F.flatten(_tensors())

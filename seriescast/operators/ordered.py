@@ -260,4 +260,5 @@ def _assign_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], b
     for bit in reversed(range(most.bit_length())):
         passed = F.try_element_at("_borders", F.col(_BLOCK) + (1 << bit)) <= F.struct(*order)
         blocked = blocked.withColumn(_BLOCK, F.col(_BLOCK) + F.when(passed, 1 << bit).otherwise(0))
-    return blocked.drop("_borders")
+    # Each step names the one before twice. The generator keeps the optimizer from expanding that exponentially.
+    return blocked.withColumn(_BLOCK, F.explode(F.array(_BLOCK))).drop("_borders")

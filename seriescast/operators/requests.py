@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from seriescast.functions.messages import forecast_sentence
 from seriescast.functions.parsing import first_line, parse_numbers
+from seriescast.functions.scaling import fixed_scaler, in_time_order, scale_window, unscale
 from seriescast.functions.values import all_present
-from seriescast.operators.model_store import usable, with_fixed_bounds, with_verdict
+from seriescast.operators.model_store import usable, with_fixed_bounds, with_verdict, without_scaling
 from seriescast.operators.scoring import score
 from seriescast.operators.skew import salted_join
 
@@ -52,28 +53,18 @@ def answer_files(files: DataFrame, models: DataFrame, bounds: tuple[float, float
 
 def bounds_gap(requests: DataFrame, models: DataFrame, named_bounds: dict[str, tuple[float, float]]) -> DataFrame:
     """Per model and pair of fixed bounds, how far forecasts move from those made with the model's own scaler."""
-    # Each model is scored in several variants, which differ in their scaler and are told apart by a compound id.
-    sound = usable(models)
-    variants = sound.withColumn("bounds", F.lit(_SAVED))
-    for name, bounds in named_bounds.items():
-        variants = variants.union(with_fixed_bounds(sound, bounds).withColumn("bounds", F.lit(name)))
-
-    def per_variant(rows: DataFrame) -> DataFrame:
-        return compound(rows.withColumn("bounds", F.explode(F.lit([_SAVED, *named_bounds]))))
-
-    def compound(rows: DataFrame) -> DataFrame:
-        return rows.withColumns({"model": F.col("model_id"), "model_id": F.concat("bounds", F.lit("/"), "model_id")})
-
     demand = requests.groupBy("model_id").count()
     windows = validate(requests.select("request_id", "model_id", "text_input").distinct())
-    windows = salted_join(windows, models.select("model_id", "n_lags"), ["model_id"], ["request_id"], demand=demand)
-    whole = windows.select("request_id", "model_id", F.when(F.size("x") == F.col("n_lags"), F.col("x")).alias("x"))
-    scored = score(per_variant(whole), compound(variants), ["request_id"], per_variant(demand))
-    by_bounds = F.map_from_entries(F.collect_list(F.struct("bounds", "predicted"))).alias("forecasts")
-    per_request = scored.where(F.col("predicted").isNotNull()).groupBy("model", "request_id").agg(by_bounds)
+    variants = salted_join(windows, _scaler_variants(models, named_bounds), ["model_id"], ["request_id"], demand=demand)
+    x = F.when(F.size("x") == F.col("n_lags"), scale_window("x", F.col("scaler"))).alias("x")
+    scaled = variants.select("model_id", "request_id", "bounds", F.element_at("scaler", -1).alias("label"), x)
+    scored = score(scaled, without_scaling(usable(models)), ["request_id", "bounds"], demand)
+
+    forecasts = F.map_from_entries(F.collect_list(F.struct("bounds", unscale(F.col("output"), F.col("label")))))
+    per_request = scored.dropna(subset="output").groupBy("model_id", "request_id").agg(forecasts.alias("forecasts"))
     gaps = per_request.select("*", F.explode("forecasts").alias("bounds", "fixed")).where(F.col("bounds") != _SAVED)
     gap = F.col("fixed") - F.col("forecasts")[_SAVED]
-    return gaps.groupBy(F.col("model").alias("model_id"), "bounds").agg(
+    return gaps.groupBy("model_id", "bounds").agg(
         F.count("*").alias("n_requests"),
         F.avg(gap).alias("mean_gap"),
         F.avg(F.abs(gap)).alias("mean_abs_gap"),
@@ -95,6 +86,13 @@ def model_usage(requests: DataFrame, models: DataFrame) -> DataFrame:
     return stored.join(demand, "model_id", "full").fillna({"state": "unknown", "n_requests": 0, "n_clients": 0})
 
 
+def _scaler_variants(models: DataFrame, named_bounds: dict[str, tuple[float, float]]) -> DataFrame:
+    """Each usable model's own scaler and a fixed one per pair of bounds, named in ``bounds``."""
+    fixed = [fixed_scaler("n_lags", *bounds) for bounds in named_bounds.values()]
+    scalers = F.map_from_arrays(F.lit([_SAVED, *named_bounds]), F.array(in_time_order("scaler"), *fixed))
+    return usable(models).select("model_id", "n_lags", F.explode(scalers).alias("bounds", "scaler"))
+
+
 def _answer(
     requests: DataFrame, models: DataFrame, bounds: tuple[float, float] | None, identity: str, demand: DataFrame
 ) -> DataFrame:

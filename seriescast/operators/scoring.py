@@ -73,7 +73,7 @@ def _score(
         heads = heads.withColumn(SALT, F.lit(0))
     else:
         salting = Salting.for_demand(demand, ["model_id"])
-        rows, heads = salting.scatter(rows, identity), salting.replicate(heads)
+        rows, heads = salting.scatter(rows, identity), salting.replicate(heads, heavy=True)
     function, task = partial(_score_group, horizon), key_hash(["model_id"]) + F.col(SALT)
     return map_groups(rows, heads, ["model_id", SALT], identity, function, schema, task, n_tasks)
 

@@ -13,6 +13,7 @@ from seriescast.session import SALT_ROWS, task_count
 SALT = "_salt"
 # This bounds the broadcast list of hot keys. A key left off it holds under a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
+_HEAVY_COPIES = 256
 
 
 @dataclass(frozen=True)
@@ -35,10 +36,11 @@ class Salting:
         salt = F.pmod(F.xxhash64(*identity), F.col("_salts")).cast("int")
         return self._with_salts(rows).withColumn(SALT, salt).drop("_salts")
 
-    def replicate(self, lookup: DataFrame) -> DataFrame:
-        """Copy each row for every salt of its key."""
-        salts = F.sequence(F.lit(0), F.col("_salts") - 1)
-        return self._with_salts(lookup).withColumn(SALT, F.explode(salts)).drop("_salts")
+    def replicate(self, lookup: DataFrame, heavy: bool = False) -> DataFrame:
+        """Copy each row for every salt of its key. On a large cluster, ``heavy`` rows are copied in stages."""
+        most = task_count(lookup.sparkSession)
+        fan = _HEAVY_COPIES if heavy else max(most, 2)
+        return fan_out(self._with_salts(lookup), self.keys, "_salts", SALT, most, fan).drop("_salts")
 
     def _with_salts(self, rows: DataFrame) -> DataFrame:
         # Matching by hash lets a null key be hot too.
@@ -47,6 +49,24 @@ class Salting:
         return joined.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_hot_key")
 
 
+def fan_out(rows: DataFrame, keys: Sequence[str], count: str, name: str, most: int, fan: int) -> DataFrame:
+    """Make ``count`` copies of each row, at ``most``, numbered from 0 in ``name``.
+
+    A task makes ``fan`` copies of a row at most; where more are needed, they are shuffled and copied again.
+    """
+    stride = 1
+    while stride * fan < most:
+        stride *= fan
+    copies = rows.withColumn(name, F.lit(0))
+    while stride:
+        last = F.least(F.col(name) + stride * fan, F.col(count)) - 1
+        copies = copies.withColumn(name, F.explode(F.sequence(name, last.cast("int"), F.lit(stride))))
+        stride //= fan
+        if stride:
+            copies = copies.repartition(*keys, name)
+    return copies
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
