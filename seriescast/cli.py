@@ -129,6 +129,8 @@ def _add_settings(command: ArgumentParser, defaults: dict) -> None:
         if name == "every":
             command.add_argument("--every", default=default, help='keep running at an interval such as "2 minutes"')
             command.add_argument("--drain", dest="every", action="store_const", const=None, default=default)
+        elif name == "max_delay":
+            command.add_argument("--max-delay", help='bound the state by dropping rows later than, say, "3 days"')
         elif name == "bounds":
             command.add_argument("--bounds", nargs=2, type=float, default=default, help="the values scaled to 0 and 1")
             command.add_argument("--saved-scaler", dest="bounds", action="store_const", const=None, default=default)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.functions.parsing import csv_fields, is_blank_reading, parse_date, parse_number, text_lines, unquote
+from seriescast.session import task_count
 
 #: The verdicts of lines that belong in the history.
 LOADABLE = ("ok", "missing_temp")
@@ -32,7 +33,8 @@ def parsed_lines(files: DataFrame, large_file_bytes: int = _LARGE_FILE_BYTES) ->
     The lines of a small file are parsed by the task that read it. Those of a large one are spread over all tasks.
     """
     large = F.octet_length("content") > large_file_bytes
-    lines = _data_lines(files.where(~large)).union(_data_lines(files.where(large)).repartition("file_id", "line_no"))
+    spread = _data_lines(files.where(large)).repartition(task_count(files.sparkSession), "file_id", "line_no")
+    lines = _data_lines(files.where(~large)).union(spread)
     texts = lines.withColumn("fields", csv_fields("line")).withColumns(
         {"date_text": _field_at("date_at"), "temp_text": _field_at("temp_at")}
     )

@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seriescast.functions.values import as_column
-from seriescast.session import BLOCK_ROWS
+from seriescast.session import LONG_SERIES_ROWS
 from seriescast.sources.scratch import materialize
 
-# Blocks grow with the input so that there are about this many at most, which bounds the broadcast borders.
+# Many small blocks spread evenly over the tasks. They grow with the input, which bounds the broadcast borders.
+_MIN_BLOCKS_PER_SERIES = 8
 _MAX_BLOCKS = 100_000
 _SAMPLES_PER_BLOCK = 32
 _BLOCK = "_block"
@@ -58,7 +59,10 @@ class Fold:
 
 @dataclass(frozen=True)
 class OrderedSeries:
-    """Rows grouped into series by ``keys`` and ordered within each by ``order``, which must not tie."""
+    """Rows grouped into series by ``keys`` and ordered within each by ``order``, which must not tie.
+
+    A series with a null key gives the right rows but is never cut.
+    """
 
     frame: DataFrame
     keys: tuple[str, ...]
@@ -81,14 +85,15 @@ class OrderedSeries:
         cheaper to count, typically the unfiltered input. Long series are read several times, so if there are any,
         ``costly`` rows are stored first.
         """
-        keys, order, block_rows = tuple(keys), tuple(order), BLOCK_ROWS.get(rows.sparkSession)
+        keys, order, limit = tuple(keys), tuple(order), LONG_SERIES_ROWS.get(rows.sparkSession)
         measured = rows if sized_like is None else sized_like
-        if keys and _longest(measured, keys) <= block_rows:
+        if keys and _longest(measured, keys) <= limit:
             return cls(rows.repartition(*keys).distinct() if distinct else rows, keys, order)
         if costly:
             rows = materialize(rows, "series")
-        block_rows = max(block_rows, math.ceil(measured.count() / _MAX_BLOCKS))
-        borders = materialize(_sample_borders(rows, keys, order, block_rows), "borders")
+        block_rows = math.ceil(max(limit / _MIN_BLOCKS_PER_SERIES, measured.count() / _MAX_BLOCKS))
+        borders = _sample_borders(rows, keys, order, block_rows)
+        borders = materialize(borders.where(F.col("count") >= limit) if keys else borders, "borders")
         blocked = _assign_blocks(rows, keys, order, borders)
         return cls(blocked.distinct() if distinct else blocked, keys, order, borders)
 
@@ -103,11 +108,8 @@ class OrderedSeries:
         return self.frame.drop(_BLOCK, _IS_CUT)
 
     def long_series(self) -> DataFrame | None:
-        """The keys and a low estimate of the row ``count`` of the series that were cut, or None if none was."""
-        if self.borders is None:
-            return None
-        count = (F.size("_borders") + 1).cast("bigint") * BLOCK_ROWS.get(self.frame.sparkSession)
-        return self.borders.withColumn("count", count).drop("_borders")
+        """The keys and the estimated row ``count`` of the series that were cut, or None if all are short."""
+        return None if self.borders is None else self.borders.drop("_borders")
 
     def where(self, condition: Column) -> OrderedSeries:
         return replace(self, frame=self.frame.where(condition))
@@ -224,7 +226,7 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: in
 
 def number_copies(rows: DataFrame, name: str) -> DataFrame:
     """Number the copies of each row from 0, which breaks the ties among identical rows however many there are."""
-    step = BLOCK_ROWS.get(rows.sparkSession)
+    step = LONG_SERIES_ROWS.get(rows.sparkSession)
     counted = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_last"))
     stretches = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), "_last", F.lit(step))))
     many = stretches.where(F.col("_last") >= step).repartition(*rows.columns, "_first")
@@ -238,19 +240,21 @@ def _longest(rows: DataFrame, keys: Sequence[str]) -> int:
 
 
 def _sample_borders(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int) -> DataFrame:
-    """For each long series, the sorted places at which a new block begins."""
+    """For each series of several blocks, the sorted places at which a new one begins and its estimated length."""
     per_block = min(_SAMPLES_PER_BLOCK, block_rows)
     drawn = F.pmod(F.xxhash64(*keys, *order), F.lit(math.ceil(block_rows / per_block))) == 0
     sample = rows.where(drawn).select(*keys, F.struct(*order).alias("_at")).distinct()
     ranked = sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_at")))
-    borders = ranked.where(F.col("_rank") % per_block == 0)
-    return borders.groupBy(*keys).agg(F.sort_array(F.collect_list("_at")).alias("_borders"))
+    borders = ranked.where(F.col("_rank") % per_block == 0).groupBy(*keys)
+    estimate = (F.count("*") + 1) * block_rows
+    return borders.agg(F.sort_array(F.collect_list("_at")).alias("_borders"), estimate.alias("count"))
 
 
 def _with_borders(rows: DataFrame, keys: Sequence[str], borders: DataFrame) -> DataFrame:
     if not keys:
-        return rows.withColumns({"_borders": borders.scalar(), _IS_CUT: F.lit(True)})
-    return rows.join(F.broadcast(borders), list(keys), "left").withColumn(_IS_CUT, F.col("_borders").isNotNull())
+        return rows.withColumns({"_borders": borders.select("_borders").scalar(), _IS_CUT: F.lit(True)})
+    joined = rows.join(F.broadcast(borders.drop("count")), list(keys), "left")
+    return joined.withColumn(_IS_CUT, F.col("_borders").isNotNull())
 
 
 def _assign_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], borders: DataFrame) -> DataFrame:

@@ -96,19 +96,18 @@ def numbered(series: OrderedSeries, **totals: Fold) -> OrderedSeries:
     return series.with_position(n_samples=Fold.count(), **totals)
 
 
-def scaled_samples(series: OrderedSeries, features: Features, **totals: Fold) -> OrderedSeries:
-    """Numbered samples with their series' fitted bounds, ``x_scaled`` and ``y_scaled``.
-
-    When fitting on the train split, a series without train samples gives no rows.
-    """
+def fitted_samples(series: OrderedSeries, features: Features, **totals: Fold) -> OrderedSeries:
+    """Numbered samples with their series' extremes. Fitted on the train split, a series without one gives no rows."""
     complete = samples(series, features.n_lags)
     if features.fit_on is None:
-        fitted = numbered(complete, **features.extremes(), **totals)
-    else:
-        n_train, _ = features.fit_on.points()
-        trainable = numbered(complete, **totals).where(n_train > 0)
-        fitted = trainable.with_folds({}, features.extremes(F.col("pos") < n_train))
-    return fitted.with_columns(**features.scaled())
+        return numbered(complete, **features.extremes(), **totals)
+    n_train, _ = features.fit_on.points()
+    return numbered(complete, **totals).where(n_train > 0).with_folds({}, features.extremes(F.col("pos") < n_train))
+
+
+def scaled_samples(series: OrderedSeries, features: Features) -> OrderedSeries:
+    """``fitted_samples`` with ``x_scaled`` and ``y_scaled``."""
+    return fitted_samples(series, features).with_columns(**features.scaled())
 
 
 def lag_columns(n_lags: int) -> list[Column]:

@@ -75,9 +75,10 @@ def ended_calls(log: DataFrame) -> DataFrame:
 
 def metric_windows(calls: DataFrame, seconds: int = SCRAPE_SECONDS) -> DataFrame:
     """Counts and runtimes per window, replica and client, from distinct ``ended_calls`` or a stream of them."""
-    return calls.groupBy(floor_time("end_ts", seconds).alias("window_start"), *CLIENT).agg(
+    windows = calls.groupBy(F.window("end_ts", f"{seconds} seconds"), *CLIENT).agg(
         *_call_counts(), F.avg(_runtime()).alias("mean_runtime"), F.max(_runtime()).alias("max_runtime")
     )
+    return windows.select(F.col("window.start").alias("window_start"), "*").drop("window")
 
 
 def fleet_usage(log: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from seriescast.operators.fitting import fit, shard_count, unstarted
 from seriescast.operators.learners import FullBatchTuning
 from seriescast.operators.model_store import flat_weights
 from seriescast.operators.skew import salted_join
-from seriescast.sources.scratch import materialize
+from seriescast.sources.scratch import materialize, scratch_path
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ def tune(scaled_samples: DataFrame, identity: str, models: DataFrame, tuning: Tu
     placed = salted_join(samples, run_of_model, ["model_id"], ["slot"], demand=demand).withColumns(
         {"shard": F.pmod(F.hash("slot"), F.col("n_shards")), "is_train": F.lit(True)}
     )
-    instalments = fit(placed, states, FullBatchTuning())
+    instalments = fit(placed, states, FullBatchTuning(), scratch_path(models.sparkSession, "progress"))
     return materialize(reduce(DataFrame.union, instalments, states.limit(0)), "tuned", wide=True)
 
 

@@ -14,6 +14,10 @@ _RECOMMENDED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column operation dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Epochs and micro-batches repeat their plans; these save compiling and describing them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Streams accept rows however late they come, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,7 +38,7 @@ class Setting:
 
 
 #: A series with more rows than this is cut into blocks that different tasks process.
-BLOCK_ROWS = Setting("spark.seriescast.blockRows", 50_000)
+LONG_SERIES_ROWS = Setting("spark.seriescast.longSeriesRows", 50_000)
 #: A join or model key with more rows than this is spread over several tasks.
 SALT_ROWS = Setting("spark.seriescast.saltRows", 2_000)
 #: A model with more samples than this is trained by several tasks.

@@ -50,5 +50,8 @@ class Folder:
             self._files.mkdirs(self._path)
             self._files.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")

@@ -88,7 +88,7 @@ def read_weather_files(spark: SparkSession, path: str) -> DataFrame:
 def read_request_files(spark: SparkSession, path: str, model_id: str, streamed: bool = False) -> DataFrame:
     """A folder of text files as ``request_files``, all to be answered by one model.
 
-    If ``streamed``, each file is delivered once, when its path first appears.
+    If ``streamed``, each file is delivered once, when its path first appears. Spark passes over files of zero bytes.
     """
     return _whole_files(spark, path, streamed).select(
         F.xxhash64("path", "modificationTime").alias("version_id"),

@@ -1,8 +1,9 @@
 """Result tables: folders of plain Spark output that change atomically.
 
 Spark's overwrite mode deletes before it writes, so a job that stops midway leaves nothing to read. Here each write
-goes to a new ``commit=N`` subfolder and takes effect only when its record appears in ``_commits``. Nothing is ever
-deleted: ``Table.superseded`` names the folders that a retention policy may clear. A table has one writer at a time.
+goes to a new ``commit=N`` subfolder and takes effect only when its record appears in ``_commits``. A table has one
+writer at a time. The writer clears only outdated folders of its own; ``Table.superseded`` names those that earlier runs
+left, for a retention policy to clear.
 """
 
 from __future__ import annotations
@@ -59,12 +60,13 @@ class Table:
         self.path = path
         self.layout = layout
         self._records = Folder(spark, f"{path}/_commits")
+        self._own_commits: list[int] = []
 
     def exists(self) -> bool:
         return self._record().last > 0
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, in the layout that they were written in. Later writes do not affect the result.
+        """The current rows, in the layout that they were written in and unaffected by later writes.
 
         ``matching`` lists values of some key columns; other rows are left out before versions are merged.
         """
@@ -84,9 +86,16 @@ class Table:
         return rows.select(*schema.names)
 
     def replace(self, rows: DataFrame) -> Table:
-        """Make ``rows`` the whole content."""
+        """Make ``rows`` the whole content.
+
+        The content being replaced stays for its readers. What this object wrote before that is removed, so that a
+        long run does not pile up versions.
+        """
         written = self._write(rows)
-        return self._publish(replace(written, first=written.last, abandoned=()))
+        self._publish(replace(written, first=written.last, abandoned=()))
+        while self._own_commits[0] < written.first:
+            Folder(self.spark, self._folder(self._own_commits.pop(0))).remove()
+        return self
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> Table:
         """Add rows. A ``batch_id`` that the table already holds is skipped, so a stream may replay a batch."""
@@ -116,7 +125,7 @@ class Table:
         return [self._folder(number) for number in self._record().live()]
 
     def superseded(self) -> list[str]:
-        """The folders of replaced content and of abandoned writes, which no new reader needs."""
+        """The folders of replaced content and of abandoned writes, which no new reader needs. Some may be gone."""
         record = self._record()
         return [self._folder(number) for number in (*range(1, record.first), *record.abandoned)]
 
@@ -129,6 +138,7 @@ class Table:
             number += 1
         writer = rows.write.format(self.layout.format).options(**self.layout.options)
         writer.partitionBy(*self.layout.partition_by).save(self._folder(number))
+        self._own_commits.append(number)
         described = {"schema": rows.schema.jsonValue(), "layout": asdict(self.layout)}
         return replace(record, last=number, abandoned=abandoned, **described)
 

@@ -1,6 +1,6 @@
 """Structured Streaming jobs. Each takes a stream and an output folder and returns the started query.
 
-None of them uses a watermark: a row counts however late it comes. Each keeps its offsets and state in the
-``checkpoint`` subfolder of its output and writes so that a replayed batch changes nothing, so a restart neither loses
-nor repeats results.
+A row counts however late it comes, unless a ``max_delay`` trades that for bounded state. Each job keeps its offsets and
+state in the ``checkpoint`` subfolder of its output and writes so that a replayed batch changes nothing, so a restart
+neither loses nor repeats results.
 """

@@ -11,15 +11,19 @@ from seriescast.sources.tables import Layout, Table
 from seriescast.streaming.runner import first_arrivals, keep_current
 
 
-def client_metrics(log: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def client_metrics(
+    log: DataFrame, output: str, every: str | None = None, max_delay: str | None = None
+) -> StreamingQuery:
     """Keep the usage counter and the gauges of each replica and client in ``client_metrics``."""
-    metrics = telemetry.client_metrics(first_arrivals(telemetry.counted_calls(log), "call_id"))
+    metrics = telemetry.client_metrics(first_arrivals(telemetry.counted_calls(log), "call_id", "start_ts", max_delay))
     return keep_current(metrics, Table(log.sparkSession, f"{output}/client_metrics", Layout(CLIENT)), output, every)
 
 
-def metric_windows(log: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def metric_windows(
+    log: DataFrame, output: str, every: str | None = None, max_delay: str | None = None
+) -> StreamingQuery:
     """Keep ten-second ``windows`` of calls per replica and client, correcting a window when a late call comes."""
-    windows = telemetry.metric_windows(first_arrivals(telemetry.ended_calls(log), "call_id"))
+    windows = telemetry.metric_windows(first_arrivals(telemetry.ended_calls(log), "call_id", "end_ts", max_delay))
     table = Table(log.sparkSession, f"{output}/windows", Layout(keys=["window_start", *CLIENT]))
     return keep_current(windows, table, output, every)
 

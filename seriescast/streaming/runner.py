@@ -40,9 +40,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def first_arrivals(stream: DataFrame, identity: str) -> DataFrame:
+def first_arrivals(stream: DataFrame, identity: str, event_time: str, max_delay: str | None) -> DataFrame:
     """The first row of the stream with each value of a non-null ``identity`` column.
 
+    Without a ``max_delay`` every id is remembered for good. With one, such as ``"3 days"``, ids are forgotten and rows
+    are dropped once their ``event_time`` is that far behind the newest.
+
     A stream's ``dropDuplicates`` sends all copies of a row to one task, so they are thinned out before the shuffle.
     """
 
@@ -50,4 +53,7 @@ def first_arrivals(stream: DataFrame, identity: str) -> DataFrame:
         for batch in batches:
             yield batch.take(np.unique(batch[identity].to_numpy(zero_copy_only=False), return_index=True)[1])
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([identity])
+    thinned = stream.mapInArrow(thin, stream.schema)
+    if max_delay is None:
+        return thinned.dropDuplicates([identity])
+    return thinned.withWatermark(event_time, max_delay).dropDuplicates([identity, event_time])

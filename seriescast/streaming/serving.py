@@ -30,7 +30,12 @@ def forecast_from_files(
 
 
 def serve_requests(
-    pending: DataFrame, models: DataFrame, output: str, every: str | None = None, bounds: Bounds = SERVICE_BOUNDS
+    pending: DataFrame,
+    models: DataFrame,
+    output: str,
+    every: str | None = None,
+    bounds: Bounds = SERVICE_BOUNDS,
+    max_delay: str | None = None,
 ) -> StreamingQuery:
     """Answer each request once, appending to ``answers``, the JSON ``responses`` and the ``rejected`` requests."""
     spark = pending.sparkSession
@@ -41,5 +46,4 @@ def serve_requests(
             Table(spark, f"{output}/responses", Layout(format="json")).append(responses(answers), batch_id)
             Table(spark, f"{output}/rejected").append(rejections(answers), batch_id)
 
-    asked = pending.select("request_id", "client_ip", "model_id", "text_input")
-    return start(first_arrivals(asked, "request_id"), output, handle, every)
+    return start(first_arrivals(pending, "request_id", "received_at", max_delay), output, handle, every)

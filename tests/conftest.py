@@ -9,8 +9,9 @@ from itertools import count
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from seriescast.session import BLOCK_ROWS, SALT_ROWS, build_session
+from seriescast.session import build_session
 from tests import odd_tables
+from tests.setups import AS_IF_LARGE, SETUPS
 
 
 @pytest.fixture(scope="session")
@@ -19,13 +20,14 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # A zone that is not a whole number of hours from UTC shows up any dependence on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", conf)
+    session = build_session("local[*, 2]", conf)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -60,19 +62,16 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Make small tables take the paths of large ones: blocks, salts and shuffled joins."""
-    configure(BLOCK_ROWS.key, 5)
-    configure(SALT_ROWS.key, 5)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
-
-
-@pytest.fixture(params=["given", "odd", "odd as if large"])
-def data_dir(request) -> str:
-    if request.param == "odd as if large":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue("given_dir" if request.param == "given" else "odd_dir")
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)
+
+
+@pytest.fixture(params=SETUPS)
+def data_dir(request, configure) -> str:
+    folder, settings = SETUPS[request.param]
+    for key, value in settings.items():
+        configure(key, value)
+    return request.getfixturevalue(folder)
 
 
 @pytest.fixture

@@ -4,15 +4,16 @@ import pytest
 
 from seriescast.plans.catalog import named_queries
 from tests import odd_tables
-
-QUERIES = named_queries()
+from tests.setups import side_by_side
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    return odd_tables.write_tables(tmp_path_factory.mktemp("empty"), {})
+def results(spark, tmp_path_factory):
+    empty_dir = odd_tables.write_tables(tmp_path_factory.mktemp("empty"), {})
+    with side_by_side(spark, named_queries(), empty_dir, {}) as started:
+        yield started
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_rows_in_no_rows_out(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", named_queries())
+def test_no_rows_in_no_rows_out(results, name):
+    assert results[name].result().num_rows == 0

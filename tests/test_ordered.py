@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seriescast.operators.ordered import Fold, OrderedSeries, number_copies
 from seriescast.operators.skew import SALT, Salting, salted_join
-from seriescast.session import BLOCK_ROWS, SALT_ROWS
+from seriescast.session import LONG_SERIES_ROWS, SALT_ROWS
 from tests.brute_force import grouped
 from tests.comparing import assert_same_rows
 
@@ -20,9 +20,9 @@ READINGS = st.lists(
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
-@given(readings=READINGS, block_rows=st.sampled_from([1, 2, 5, 1_000]), keyed=st.booleans())
-def test_windows_equal_list_operations(spark, configure, readings, block_rows, keyed):
-    configure(BLOCK_ROWS.key, block_rows)
+@given(readings=READINGS, limit=st.sampled_from([1, 9, 17, 1_000]), keyed=st.booleans())
+def test_windows_equal_list_operations(spark, configure, readings, limit, keyed):
+    configure(LONG_SERIES_ROWS.key, limit)
     rows = [{"key": k if keyed else 0, "time": t, "id": i, "value": v} for i, (k, t, v) in enumerate(readings)]
     frame = spark.createDataFrame(rows * 2, "key int, time int, id int, value int")
     series = OrderedSeries.of(frame, ["key"] if keyed else [], ["time", "id"], distinct=True)
@@ -40,7 +40,7 @@ def test_windows_equal_list_operations(spark, configure, readings, block_rows, k
 
 
 def test_a_hot_series_is_cut_evenly_even_if_all_its_times_tie(spark, configure):
-    configure(BLOCK_ROWS.key, 1_000)
+    configure(LONG_SERIES_ROWS.key, 8_000)
     rows = spark.range(90_000).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 500).otherwise(-1).alias("key"))
     series = OrderedSeries.of(rows.withColumn("time", F.lit(0)), ["key"], ["time", "id"])
     assert series.frame.groupBy("key", "_block").count().agg(F.max("count")).first()[0] < 2_000
@@ -53,7 +53,7 @@ def test_short_series_are_not_cut(spark):
 
 
 def test_copies_are_numbered_without_holes(spark, configure):
-    configure(BLOCK_ROWS.key, 4)
+    configure(LONG_SERIES_ROWS.key, 4)
     counts = {"a": 1, "b": 4, "c": 5, None: 13}
     rows = spark.createDataFrame([(name,) for name, count in counts.items() for _ in range(count)], "name string")
     expected = [{"name": name, "copy": copy} for name, count in counts.items() for copy in range(count)]

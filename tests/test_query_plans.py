@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from seriescast.operators.ordered import OrderedSeries
 from seriescast.plans import evaluation, experiments, features, serving, telemetry
-from seriescast.session import BLOCK_ROWS
+from seriescast.session import LONG_SERIES_ROWS
 
 LAZY_QUERIES = [
     features.block_window_sequences,
@@ -64,7 +64,7 @@ def test_top_rows_are_picked_before_the_shuffle(spark, odd_dir, explain):
 
 
 def test_the_deepest_block_search_is_planned_quickly(spark, configure, explain):
-    configure(BLOCK_ROWS.key, 1)
+    configure(LONG_SERIES_ROWS.key, 1)
     series = OrderedSeries.of(spark.range(100_000), [], ["id"]).with_previous("id", 1, "before").with_position()
     start = time.monotonic()
     explain(series.rows)

@@ -13,7 +13,7 @@ from seriescast.operators import samples
 from seriescast.operators.samples import Features
 from seriescast.operators.series import station_series
 from seriescast.plans.features import shuffled_minibatches
-from seriescast.session import BLOCK_ROWS
+from seriescast.session import LONG_SERIES_ROWS
 from seriescast.sources.readers import load
 from tests import brute_force as bf
 from tests import odd_tables
@@ -45,6 +45,12 @@ def test_an_invalid_date_fails_a_strict_series(frame):
         station_series(observations, strict=True).rows.count()
 
 
+def test_a_history_may_have_typed_dates(spark):
+    rows = [(1, 1, odd_tables.FIRST_DAY, 20.0)]
+    observations = spark.createDataFrame(rows, "obs_id bigint, station_id bigint, datetime date, temp double")
+    assert station_series(observations).rows.collect() == rows
+
+
 def test_block_windows_hold_whole_rows_newest_first(series_of):
     rows = rows_of(samples.block_windows(samples.samples(series_of(TWELVE_DAYS), 3), 3).orderBy("obs_date"))
     assert len(rows) == 6
@@ -113,5 +119,5 @@ def test_the_shuffle_depends_on_the_seed_alone(spark, odd_dir, configure):
     observations = load(spark, odd_dir, "observations")
     first = deal(observations)
     assert deal(observations, seed=1) != first
-    configure(BLOCK_ROWS.key, 40)
+    configure(LONG_SERIES_ROWS.key, 40)
     assert_same_rows(deal(observations.repartition(3)), first)

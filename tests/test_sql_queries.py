@@ -21,6 +21,7 @@ from seriescast.plans import (
 from seriescast.plans.catalog import named_queries
 from tests.brute_force import run_sql
 from tests.comparing import assert_same_table
+from tests.setups import SETUPS, side_by_side
 
 MODULES = [
     (history, history_sql),
@@ -31,16 +32,25 @@ MODULES = [
     (telemetry, telemetry_sql),
     (streams, streams_sql),
 ]
-CASES = [
-    pytest.param(query, getattr(statements, name.upper()), id=name)
+SQL = {
+    name: getattr(statements, name.upper())
     for plans, statements in MODULES
-    for name, query in named_queries(plans).items()
+    for name in named_queries(plans)
     if hasattr(statements, name.upper())
-]
+}
+
+
+@pytest.fixture(scope="module", params=SETUPS)
+def started(request, spark):
+    folder, settings = SETUPS[request.param]
+    data_dir = request.getfixturevalue(folder)
+    with side_by_side(spark, SQL, data_dir, settings) as results:
+        yield data_dir, results
 
 
-@pytest.mark.parametrize(("query", "sql"), CASES)
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    expected = run_sql(data_dir, sql)
+@pytest.mark.parametrize("name", SQL)
+def test_query_matches_its_sql(started, name):
+    data_dir, results = started
+    expected = run_sql(data_dir, SQL[name])
     assert expected.num_rows
-    assert_same_table(query(spark, data_dir).toArrow(), expected)
+    assert_same_table(results[name].result(), expected)

@@ -1,5 +1,7 @@
 """However a stream is cut into batches, and wherever it is stopped, it ends with the result of one batch."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -51,6 +53,19 @@ def test_batches_and_restarts_do_not_matter(spark, odd_dir, tmp_path, job, input
         assert not at_once.isEmpty()
 
 
+@pytest.mark.parametrize(("max_delay", "expected"), [(None, [2, 1]), ("1 hour", [1, 1])])
+def test_a_very_late_call_counts_unless_the_state_is_bounded(spark, tmp_path, output, max_delay, expected):
+    for call_id, hours in enumerate([0, 5, 0]):
+        time = odd_tables.START + timedelta(hours=hours)
+        call = {"call_id": call_id, "instance": "a", "client_ip": "192.0.2.1", "start_ts": time, "end_ts": time}
+        odd_tables.write_table(tmp_path / "inbox" / f"{call_id}.parquet", "request_log", [call, call])
+        stream = read_stream(spark, str(tmp_path / "inbox"), "request_log")
+        query = monitoring.metric_windows(stream, output, max_delay=max_delay)
+        query.awaitTermination()
+    assert [row.n_calls for row in read_table(spark, f"{output}/windows").orderBy("window_start").collect()] == expected
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == (2 if max_delay else 5)
+
+
 def test_text_files_are_answered_on_a_schedule(spark, odd_dir, tmp_path, output):
     (tmp_path / "inbox").mkdir()
     files = read_request_files(spark, str(tmp_path / "inbox"), "shared", streamed=True)

@@ -34,6 +34,14 @@ def test_replacing_leaves_earlier_readers_and_foreign_files_alone(spark, output,
     assert (table.superseded(), table.folders()) == ([f"{output}/commit=1"], [f"{output}/commit=2"])
 
 
+def test_a_writer_clears_only_its_own_outdated_commits(spark, output, rows):
+    Table(spark, output).replace(rows((1, 1, "from an earlier run")))
+    table = Table(spark, output)
+    for version in range(2, 6):
+        table.replace(rows((1, version, "own")))
+    assert sorted(path.name for path in Path(output).glob("commit=*")) == ["commit=1", "commit=4", "commit=5"]
+
+
 def test_a_failed_write_changes_nothing(spark, output, rows):
     table = Table(spark, output).replace(rows((1, 1, "old")))
     with pytest.raises(PySparkException):

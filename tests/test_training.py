@@ -10,7 +10,7 @@ from seriescast.jobs import sweeps, training, upkeep
 from seriescast.operators import experiments
 from seriescast.operators.model_store import current_models
 from seriescast.operators.runs import Recipe
-from seriescast.operators.series import station_series
+from seriescast.operators.series import station_series, table_series
 from seriescast.plans import training as plans
 from seriescast.session import SHARD_ROWS
 from seriescast.sources.readers import load_all, read_table
@@ -66,6 +66,14 @@ def test_a_model_beats_persistence_on_its_holdout(frame, output, configure, stor
     assert report["val_mae"] < 0.6 * np.abs(np.diff(temps))[-report["n_val"] :].mean()
 
 
+def test_a_table_without_keys_trains_one_model(spark, output, stored):
+    days = [(odd_tables.day(number), temp) for number, temp in enumerate(odd_tables.seasonal(97, seed=4))]
+    series = table_series(spark.createDataFrame(days, "day date, degrees double"), time="day", value="degrees")
+    (report,) = rows_of(training.fit_models(series, output, recipe=Recipe(hidden_size=2, epochs=1)))
+    expected = split_report(*stored("models"), bf.samples([{"temp": temp} for _, temp in days], 7))
+    assert bf.pick(report, *expected) == pytest.approx(expected)
+
+
 def test_train_evaluate_forecast(run, given_dir, stored):
     report, stations = run(plans.train_evaluate_forecast, given_dir), bf.stations(given_dir)
     expected = []
