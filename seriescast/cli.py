@@ -117,6 +117,7 @@ def _add_input(command: ArgumentParser, table: str, streamed: bool) -> None:
     if table in _CSV_READERS and not streamed:
         forms.add_argument(f"{flag}-csv", metavar="PATH", help="CSV files with a header")
         command.add_argument(f"{flag}-schema", metavar="DDL", help="the CSV files' columns; inferred by default")
+        command.add_argument(f"{flag}-splittable", action="store_true", help="no CSV field holds a line break")
     if table in _FOLDER_INPUTS:
         forms.add_argument("--folder", metavar="PATH", help="the files themselves")
     if table == "request_files":
@@ -165,7 +166,8 @@ def _read_input(spark: SparkSession, given: dict, table: str, streamed: bool) ->
     if given[table]:
         return readers.read_stream(spark, given[table], table) if streamed else readers.read_table(spark, given[table])
     if table in _CSV_READERS:
-        return _CSV_READERS[table](spark, given[f"{table}_csv"], given[f"{table}_schema"])
+        path, schema, splittable = (given[f"{table}_{option}"] for option in ("csv", "schema", "splittable"))
+        return _CSV_READERS[table](spark, path, schema, multiline=not splittable)
     if table == "sweep_configs":
         return sweeps.standard_configs(spark)
     if table == "weather_files":

@@ -15,9 +15,11 @@ from seriescast.functions.values import all_finite
 
 LABEL = "temp"
 LAG_PREFIX = "lag_"
-BOUNDS = ("data_min", "data_max", "lo", "hi")
+ENTRY_FIELDS = ("data_min", "data_max", "lo", "hi")
 
 Number = Column | float
+#: The two temperatures that are scaled to 0 and 1.
+Bounds = tuple[float, float]
 #: A scaler entry: a struct column, or its bounds by name.
 Entry = Column | Mapping[str, Number]
 
@@ -34,8 +36,8 @@ def feature_names(n_lags: int) -> list[str]:
 
 def scaler_entry(feature: Column | str, data_min: Number, data_max: Number, lo: Number, hi: Number) -> Column:
     """One entry of a scaler."""
-    bounds = [F.lit(bound).cast("double").alias(name) for name, bound in zip(BOUNDS, (data_min, data_max, lo, hi))]
-    return F.struct(F.lit(feature).alias("feature"), *bounds)
+    fields = zip(ENTRY_FIELDS, (data_min, data_max, lo, hi))
+    return F.struct(F.lit(feature).alias("feature"), *(F.lit(v).cast("double").alias(name) for name, v in fields))
 
 
 def fixed_scaler(n_lags: str | int, data_min: float, data_max: float) -> Column:
@@ -47,7 +49,7 @@ def is_sound(scaler: str, n_lags: str) -> Column:
     """Whether the named scaler has exactly one entry per feature, each finite and with ``lo`` below ``hi``."""
     counted = F.expr(f"{n_lags} > 0 AND size({scaler}) - 1 = {n_lags}")
     complete = F.expr(f"size(array_except({_feature_array(n_lags)}, {scaler}.feature)) = 0")
-    finite = all_finite(F.concat(*(f"{scaler}.{bound}" for bound in BOUNDS)))
+    finite = all_finite(F.concat(*(f"{scaler}.{bound}" for bound in ENTRY_FIELDS)))
     return F.when(counted, complete & finite & F.expr(f"forall({scaler}, e -> e.lo < e.hi)")).otherwise(False)
 
 

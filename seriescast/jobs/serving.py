@@ -6,18 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.functions.messages import forecast_response, on_one_line, response_member
-from seriescast.functions.parsing import first_line
+from seriescast.functions.scaling import Bounds
 from seriescast.operators import forecasting, requests
 from seriescast.operators.model_store import with_verdict, without_scaling
-from seriescast.operators.ordered import newest
 from seriescast.operators.requests import SCHEDULED_BOUNDS, SERVICE_BOUNDS
 from seriescast.operators.scoring import score
 from seriescast.operators.series import dated
 from seriescast.sources.scratch import WIDE_ROWS
 from seriescast.sources.tables import Layout, Table, save
 
-Bounds = tuple[float, float] | None
-
 _PROBE_INPUT = 0.5
 
 
@@ -28,7 +25,9 @@ def validate_requests(pending: DataFrame, output: str) -> DataFrame:
     return checked
 
 
-def serve_requests(pending: DataFrame, models: DataFrame, output: str, bounds: Bounds = SERVICE_BOUNDS) -> DataFrame:
+def serve_requests(
+    pending: DataFrame, models: DataFrame, output: str, bounds: Bounds | None = SERVICE_BOUNDS
+) -> DataFrame:
     """Answer requests, writing JSON ``responses`` and the ``rejected`` requests.
 
     With ``bounds=None`` each model's saved scaler is used, so that serving matches training.
@@ -51,14 +50,13 @@ def rejections(answers: DataFrame) -> DataFrame:
 
 
 def forecast_from_files(
-    files: DataFrame, models: DataFrame, output: str, bounds: Bounds = SCHEDULED_BOUNDS
+    files: DataFrame, models: DataFrame, output: str, bounds: Bounds | None = SCHEDULED_BOUNDS
 ) -> DataFrame:
     """Answer the latest version of each request file. Meant to be called by a scheduler, as often as it likes.
 
     Each call replaces the ``results``, the ``failed`` files and the text ``messages``, one ``path<TAB>sentence`` each.
     """
-    latest = newest(files.withColumn("content", first_line("content")), ["file_path"], ["modified_at", "version_id"])
-    results = save(requests.answer_files(latest, models, bounds), output, "results")
+    results = save(requests.answer_files(files, models, bounds, latest_only=True), output, "results")
     line = F.concat_ws("\t", on_one_line("file_path"), "message").alias("value")
     save(results.where(F.col("error").isNull()).select(line), output, "messages", Layout(format="text"))
     save(rejections(results), output, "failed")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriescast.functions.scaling import fixed_scaler, in_time_order, is_sound
+from seriescast.functions.scaling import Bounds, fixed_scaler, in_time_order, is_sound
 from seriescast.functions.values import all_finite
 from seriescast.operators.ordered import newest
 
@@ -53,7 +53,7 @@ def most_lags(models: DataFrame) -> int:
     return max(longest.n_lags, 1) if longest else 1
 
 
-def with_fixed_bounds(models: DataFrame, bounds: tuple[float, float]) -> DataFrame:
+def with_fixed_bounds(models: DataFrame, bounds: Bounds) -> DataFrame:
     """Usable models with their saved scaler overridden by one that maps ``bounds`` to 0 and 1."""
     return models.withColumn("scaler", fixed_scaler("n_lags", *bounds))
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from seriescast.functions.messages import forecast_sentence
 from seriescast.functions.parsing import first_line, parse_numbers
-from seriescast.functions.scaling import fixed_scaler, in_time_order, scale_window, unscale
+from seriescast.functions.scaling import Bounds, fixed_scaler, in_time_order, scale_window, unscale
 from seriescast.functions.values import all_present
 from seriescast.operators.model_store import usable, with_fixed_bounds, with_verdict, without_scaling
+from seriescast.operators.ordered import newest
 from seriescast.operators.scoring import score
 from seriescast.operators.skew import salted_join
 
@@ -35,7 +36,7 @@ def validate(requests: DataFrame) -> DataFrame:
     return checked.drop("_tokens")
 
 
-def answer(requests: DataFrame, models: DataFrame, bounds: tuple[float, float] | None = None) -> DataFrame:
+def answer(requests: DataFrame, models: DataFrame, bounds: Bounds | None = None) -> DataFrame:
     """Answer each request once with ``predicted`` and ``n_values``, or with an ``error``.
 
     Windows are scaled by the fixed ``bounds`` or, without them, by the scaler that was saved with the model.
@@ -43,15 +44,17 @@ def answer(requests: DataFrame, models: DataFrame, bounds: tuple[float, float] |
     return _answer(requests.distinct(), models, bounds, "request_id", requests.groupBy("model_id").count())
 
 
-def answer_files(files: DataFrame, models: DataFrame, bounds: tuple[float, float] | None) -> DataFrame:
-    """Answer the first line of each file version with ``predicted`` and a ``message``, or with an ``error``."""
-    requests = files.select("version_id", "file_path", "model_id", first_line("content").alias("text_input"))
-    answers = _answer(requests, models, bounds, "version_id", files.groupBy("model_id").count())
+def answer_files(files: DataFrame, models: DataFrame, bounds: Bounds | None, latest_only: bool = False) -> DataFrame:
+    """Answer the first line of each file version once with ``predicted`` and a ``message``, or with an ``error``."""
+    lines = files.withColumn("text_input", first_line("content")).drop("content")
+    # Spark's file stream repeats a batch's files if a name holds a pattern character such as "[".
+    versions = newest(lines, ["file_path"], ["modified_at", "version_id"]) if latest_only else lines.distinct()
+    answers = _answer(versions, models, bounds, "version_id", files.groupBy("model_id").count())
     message = forecast_sentence("predicted").alias("message")
     return answers.select("version_id", "file_path", "error", "predicted", message)
 
 
-def bounds_gap(requests: DataFrame, models: DataFrame, named_bounds: dict[str, tuple[float, float]]) -> DataFrame:
+def bounds_gap(requests: DataFrame, models: DataFrame, named_bounds: dict[str, Bounds]) -> DataFrame:
     """Per model and pair of fixed bounds, how far forecasts move from those made with the model's own scaler."""
     demand = requests.groupBy("model_id").count()
     windows = validate(requests.select("request_id", "model_id", "text_input").distinct())
@@ -86,7 +89,7 @@ def model_usage(requests: DataFrame, models: DataFrame) -> DataFrame:
     return stored.join(demand, "model_id", "full").fillna({"state": "unknown", "n_requests": 0, "n_clients": 0})
 
 
-def _scaler_variants(models: DataFrame, named_bounds: dict[str, tuple[float, float]]) -> DataFrame:
+def _scaler_variants(models: DataFrame, named_bounds: dict[str, Bounds]) -> DataFrame:
     """Each usable model's own scaler and a fixed one per pair of bounds, named in ``bounds``."""
     fixed = [fixed_scaler("n_lags", *bounds) for bounds in named_bounds.values()]
     scalers = F.map_from_arrays(F.lit([_SAVED, *named_bounds]), F.array(in_time_order("scaler"), *fixed))
@@ -94,7 +97,7 @@ def _scaler_variants(models: DataFrame, named_bounds: dict[str, tuple[float, flo
 
 
 def _answer(
-    requests: DataFrame, models: DataFrame, bounds: tuple[float, float] | None, identity: str, demand: DataFrame
+    requests: DataFrame, models: DataFrame, bounds: Bounds | None, identity: str, demand: DataFrame
 ) -> DataFrame:
     wanted = usable(models).join(demand.select("model_id"), "model_id", "left_semi")
     scorers = wanted if bounds is None else with_fixed_bounds(wanted, bounds)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StructType
 
-from seriescast.functions.scaling import BOUNDS, in_time_order
+from seriescast.functions.scaling import ENTRY_FIELDS, in_time_order
 from seriescast.operators.grouped import flat_values, key_hash, map_groups, ship_to_workers
 from seriescast.operators.lstm import Network
 from seriescast.operators.model_store import flat_weights
@@ -63,16 +63,16 @@ def _score(
         "hidden_size",
         "num_layers",
         flat_weights().alias("weights"),
-        *(F.col("scaler")[bound].alias(bound) for bound in BOUNDS),
+        *(F.col("scaler")[bound].alias(bound) for bound in ENTRY_FIELDS),
     )
     n_tasks = task_count(rows.sparkSession)
-    if demand is None:
+    salting = None if demand is None else Salting.for_demand(demand, ["model_id"])
+    if salting is None:
         # Rows without a model id need no model, so any task can take them.
         anywhere = F.pmod(F.hash(*identity), F.lit(n_tasks))
         rows = rows.withColumn(SALT, F.when(F.col("model_id").isNull(), anywhere).otherwise(0))
         heads = heads.withColumn(SALT, F.lit(0))
     else:
-        salting = Salting.for_demand(demand, ["model_id"])
         rows, heads = salting.scatter(rows, identity), salting.replicate(heads, heavy=True)
     function, task = partial(_score_group, horizon), key_hash(["model_id"]) + F.col(SALT)
     return map_groups(rows, heads, ["model_id", SALT], identity, function, schema, task, n_tasks)
@@ -99,7 +99,7 @@ def _score_group(horizon: int, model: dict | None, chunks: Iterator[pa.Table]) -
 def _fits(model: dict | None, lengths: np.ndarray) -> np.ndarray:
     if model is None:
         return np.zeros(len(lengths), bool)
-    entries_alike = all((model[bound] == model[bound][0]).all() for bound in BOUNDS)
+    entries_alike = all((model[bound] == model[bound][0]).all() for bound in ENTRY_FIELDS)
     return lengths > 0 if entries_alike else lengths == len(model["lo"]) - 1
 
 

@@ -2,51 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.session import SALT_ROWS, task_count
 
 SALT = "_salt"
-# This bounds the broadcast list of hot keys. A key left off it holds under a ten-thousandth of the rows.
+# This bounds the list of hot keys that is collected and broadcast. A key left off it has under 0.01% of the rows.
 _MAX_HOT_KEYS = 10_000
 _HEAVY_COPIES = 256
 
 
 @dataclass(frozen=True)
 class Salting:
-    """The number of salts of each hot key. All other keys have one."""
+    """The number of salts of each hot key, by the key's hash so that null can be hot too. Other keys have one."""
 
     keys: tuple[str, ...]
-    hot: DataFrame
+    salts: Mapping[int, int]
 
     @classmethod
-    def for_demand(cls, demand: DataFrame, keys: Sequence[str]) -> Salting:
-        """Plan from a table of ``keys`` and ``count``. An estimate will do: it affects balance, never results."""
-        spark = demand.sparkSession
-        salts = F.least(F.ceil(F.col("count") / SALT_ROWS.get(spark)), F.lit(task_count(spark)))
-        busiest = demand.where(salts > 1).orderBy(F.desc("count"), *keys).limit(_MAX_HOT_KEYS)
-        return cls(tuple(keys), busiest.select(F.xxhash64(*keys).alias("_hot_key"), salts.cast("int").alias("_salts")))
+    def for_demand(cls, demand: DataFrame, keys: Sequence[str]) -> Salting | None:
+        """Plan from a table of ``keys`` and ``count``; None if no key is hot.
+
+        An estimate will do: it affects balance, never results.
+        """
+        per_salt, most = SALT_ROWS.get(demand.sparkSession), task_count(demand.sparkSession)
+        hot = demand.where(F.col("count") > per_salt).select(F.xxhash64(*keys), "count")
+        busiest = hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+        salts = {key: min(math.ceil(count / per_salt), most) for key, count in busiest}
+        return cls(tuple(keys), salts) if salts else None
 
     def scatter(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Give each row one of its key's salts, chosen by the columns that tell the rows apart."""
         salt = F.pmod(F.xxhash64(*identity), F.col("_salts")).cast("int")
-        return self._with_salts(rows).withColumn(SALT, salt).drop("_salts")
+        return self._with_salts(rows).select(*rows.columns, salt.alias(SALT))
 
     def replicate(self, lookup: DataFrame, heavy: bool = False) -> DataFrame:
-        """Copy each row for every salt of its key. On a large cluster, ``heavy`` rows are copied in stages."""
-        most = task_count(lookup.sparkSession)
+        """Copy each row for every salt of its key. Very many copies of ``heavy`` rows are made in stages."""
+        most = max(self.salts.values())
         fan = _HEAVY_COPIES if heavy else max(most, 2)
         return fan_out(self._with_salts(lookup), self.keys, "_salts", SALT, most, fan).drop("_salts")
 
     def _with_salts(self, rows: DataFrame) -> DataFrame:
-        # Matching by hash lets a null key be hot too.
-        hot = F.broadcast(self.hot.groupBy("_hot_key").agg(F.max("_salts").alias("_salts")))
-        joined = rows.withColumn("_hot_key", F.xxhash64(*self.keys)).join(hot, "_hot_key", "left")
-        return joined.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_hot_key")
+        hot = rows.sparkSession.createDataFrame(pa.table({"_key": [*self.salts], "_salts": [*self.salts.values()]}))
+        joined = rows.join(F.broadcast(hot), F.xxhash64(*self.keys) == F.col("_key"), "left")
+        return joined.select(*rows.columns, F.coalesce("_salts", F.lit(1)).alias("_salts"))
 
 
 def fan_out(rows: DataFrame, keys: Sequence[str], count: str, name: str, most: int, fan: int) -> DataFrame:
@@ -80,4 +85,6 @@ def salted_join(
     Where ``rows`` are costly to compute twice, ``demand`` gives an estimate of their count per key.
     """
     salting = Salting.for_demand(rows.groupBy(*keys).count() if demand is None else demand, keys)
+    if salting is None:
+        return rows.join(lookup, list(keys), how)
     return salting.scatter(rows, identity).join(salting.replicate(lookup), [*keys, SALT], how).drop(SALT)

@@ -14,9 +14,8 @@ from seriescast.sources.schemas import SCHEMAS
 from seriescast.sources.scratch import materialize
 from seriescast.sources.tables import Table
 
-# Exports double their quotes and may break lines inside a quoted remark. A file whose header differs from the
-# schema fails the read instead of being matched by position.
-_CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"}
+# Exports double their quotes. A file whose header differs from the schema fails instead of being read by position.
+_CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
 _WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -51,22 +50,31 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return table.read() if table.exists() else spark.read.parquet(path)
 
 
-def read_history_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_history_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = True
+) -> DataFrame:
     """CSV exports with a header as ``observations``. Without a ``schema`` it is inferred.
 
     Only ``datetime`` and ``temp`` are required. The station comes from a column or folders named ``station_id``;
     failing that, a single file is station 0 and each of several files is a station known by the file's name. Without
     ``obs_id`` the order of the lines decides between rows of one day.
+
+    Line breaks inside quoted fields keep Spark from splitting a file among tasks. Turn ``multiline`` off for very
+    large files that have none.
     """
-    return _read_csv(spark, path, schema, "obs_id", {})
+    return _numbered(_read_csv(spark, path, schema, multiline), "obs_id")
 
 
-def read_downloads_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_downloads_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = True
+) -> DataFrame:
     """CSV exports with a header as ``recent_observations``, on the terms of ``read_history_csv``.
 
     Without ``fetched_at`` a download counts as fetched when its file was last modified.
     """
-    return _read_csv(spark, path, schema, "line_id", {"fetched_at": F.col("_metadata.file_modification_time")})
+    rows = _read_csv(spark, path, schema, multiline)
+    fetched_at = _column_or(rows, "fetched_at", F.col("_metadata.file_modification_time"))
+    return _numbered(rows.withColumn("fetched_at", fetched_at.cast("timestamp")), "line_id")
 
 
 def read_weather_files(spark: SparkSession, path: str) -> DataFrame:
@@ -121,21 +129,25 @@ def _file_key() -> Column:
     return F.xxhash64("_metadata.file_name")
 
 
-def _read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None, line_id: str, defaults: dict[str, Column]
-) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, schema: StructType | str | None, multiline: bool) -> DataFrame:
+    options = {**_CSV_OPTIONS, "multiLine": multiline}
     if schema is None:
-        inferred = spark.read.options(**_CSV_OPTIONS).csv(path, inferSchema=True).schema
         # These stay as written, because inference would let lenient forms such as 2024-1-5 and 21.5f pass.
         as_text = {name: StructField(name, StringType()) for name in ("datetime", "temp")}
+        inferred = spark.read.csv(path, inferSchema=True, **options).schema
         schema = StructType([as_text.get(field.name, field) for field in inferred])
-    rows = spark.read.options(**_CSV_OPTIONS).csv(path, schema=schema)
+    rows = spark.read.csv(path, schema=schema, **options)
+    station = _column_or(rows, "station_id", F.lit(0) if Folder(spark, path).is_file() else _file_key())
     temp = parse_number("temp") if dict(rows.dtypes)["temp"] == "string" else F.col("temp").cast("double")
-    defaults = {"station_id": F.lit(0) if Folder(spark, path).is_file() else _file_key(), **defaults}
-    rows = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
-    rows = rows.withColumns(
-        {"station_id": F.col("station_id").cast("bigint"), "datetime": F.col("datetime").cast("string"), "temp": temp}
-    )
-    numbering = F.col(line_id).cast("bigint") if line_id in rows.columns else F.monotonically_increasing_id()
+    typed = {"station_id": station.cast("bigint"), "datetime": F.col("datetime").cast("string"), "temp": temp}
+    return rows.withColumns(typed)
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
     # Writing the rows once fixes their numbers and spares later steps from parsing the text again.
-    return materialize(rows.withColumn(line_id, numbering), "csv")
+    numbers = _column_or(rows, name, F.monotonically_increasing_id())
+    return materialize(rows.withColumn(name, numbers.cast("bigint")), "csv")
+
+
+def _column_or(rows: DataFrame, name: str, default: Column) -> Column:
+    return F.col(name) if name in rows.columns else default

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from seriescast.functions.parsing import first_line
-from seriescast.jobs.serving import Bounds, rejections, responses
+from seriescast.functions.scaling import Bounds
+from seriescast.jobs.serving import rejections, responses
 from seriescast.operators import requests
 from seriescast.operators.requests import SCHEDULED_BOUNDS, SERVICE_BOUNDS
 from seriescast.sources.tables import Layout, Table
@@ -16,15 +16,17 @@ SCHEDULE = "2 minutes"
 
 
 def forecast_from_files(
-    files: DataFrame, models: DataFrame, output: str, every: str | None = SCHEDULE, bounds: Bounds = SCHEDULED_BOUNDS
+    files: DataFrame,
+    models: DataFrame,
+    output: str,
+    every: str | None = SCHEDULE,
+    bounds: Bounds | None = SCHEDULED_BOUNDS,
 ) -> StreamingQuery:
     """Append the answer to every new version of a request file to ``results``."""
     results = Table(files.sparkSession, f"{output}/results")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Spark's file source reads a batch's files several times if a name holds a pattern character such as "[".
-        versions = batch.withColumn("content", first_line("content")).distinct()
-        results.append(requests.answer_files(versions, models, bounds), batch_id)
+        results.append(requests.answer_files(batch, models, bounds), batch_id)
 
     return start(files, output, handle, every)
 
@@ -34,7 +36,7 @@ def serve_requests(
     models: DataFrame,
     output: str,
     every: str | None = None,
-    bounds: Bounds = SERVICE_BOUNDS,
+    bounds: Bounds | None = SERVICE_BOUNDS,
     max_delay: str | None = None,
 ) -> StreamingQuery:
     """Answer each request once, appending to ``answers``, the JSON ``responses`` and the ``rejected`` requests."""

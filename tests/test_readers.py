@@ -32,6 +32,14 @@ def test_files_without_keys_are_stations_in_line_order(spark, tmp_path):
     assert sorted(temps) == [[2, 1, 3], [30]]
 
 
+def test_a_file_that_several_tasks_read_keeps_its_line_order(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 1_000)
+    (tmp_path / "long.csv").write_text("datetime,temp\n" + "".join(f"2024-01-01,{n}\n" for n in range(300)))
+    observations = readers.read_history_csv(spark, str(tmp_path / "long.csv"), multiline=False)
+    assert len(observations.inputFiles()) > 1
+    assert [row.temp for row in observations.orderBy("obs_id").collect()] == list(range(300))
+
+
 def test_a_history_file_and_a_download_file_are_one_station(spark, tmp_path):
     for name in ("history.csv", "last 30 days.csv"):
         (tmp_path / name).write_text("datetime,temp\n2024-01-01,20.5\n")
