@@ -132,10 +132,12 @@ def compare_on_downloads(downloads: DataFrame, models: DataFrame) -> DataFrame:
     windows = common.select(*STATION_MODEL, "is_current", "line_id", F.col("y").alias("actual"), own_lags)
     demand = candidates.groupBy("model_id").agg(F.sum("count").alias("count"))
     scored = score(windows, usable(models), ["line_id"], demand)
-    errors = scored.groupBy(*STATION_MODEL, "is_current").agg(F.count("*").alias("n_samples"), _exact_mae())
-    ranked = OrderedSeries.of(errors, STATION, ["mae", "model_id"], sized_like=candidates, costly=True).with_position()
+    errors = scored.groupBy(*STATION_MODEL, "is_current").agg(F.count("*").alias("n_samples"), mae(residual()))
+    # Equal models must tie, although the order of summation shows in the last digits of their errors.
+    errors = errors.withColumn("_level", F.round("mae", 10))
+    ranking = OrderedSeries.of(errors, STATION, ["_level", "model_id"], sized_like=candidates, costly=True)
     place = (F.col("pos") + 1).cast("int").alias("place")
-    return ranked.rows.select(*STATION_MODEL, "n_samples", "mae", place, "is_current")
+    return ranking.with_position().rows.select(*STATION_MODEL, "n_samples", "mae", place, "is_current")
 
 
 def _candidates(stations: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -157,14 +159,6 @@ def _candidates(stations: DataFrame, catalog: DataFrame) -> DataFrame:
     return candidates.withColumn("is_current", F.col("model_id").eqNullSafe(F.col("current_id"))).drop("current_id")
 
 
-def _exact_mae() -> Column:
-    """The mean absolute error summed in decimals, so that equal models tie however their rows were partitioned."""
-    errors = F.abs(residual())
-    exact = errors.try_cast("decimal(26,13)")
-    total = F.when(F.count(exact) == F.count("*"), F.try_sum(exact).cast("double"))
-    return F.coalesce(total / F.count("*"), F.avg(errors)).alias("mae")
-
-
 def _split_samples(lagged: OrderedSeries, cuts: Cuts) -> DataFrame:
     """The samples of rows that were lagged for the longest model, each taking its own ``n_lags`` nearest lags."""
     complete = lagged.with_columns(x=last_values("x", "n_lags")).where(is_complete())

@@ -1,5 +1,6 @@
 """The training jobs learn, and what they report is what their saved models give."""
 
+from collections import Counter
 from datetime import timedelta
 from statistics import median
 
@@ -87,7 +88,9 @@ def test_train_evaluate_forecast(run, given_dir, stored):
     assert len(report) == sum(len(bf.samples(rows, 7)) > 1 for rows in stations.values())
     assert_most_learned({row["station_id"]: row["train_mae"] for row in report}, stations, (0.9, 0.95))
     assert len(stored("loss_history")) == 50 * len(report)
-    assert len(stored("predictions")) == sum(row[f"n_{name}"] for row in report for name in SPLITS)
+    sizes = {name: sum(row[f"n_{name}"] for row in report) for name in SPLITS}
+    sizes["next"] = sum(row["next_temp"] is not None for row in report)
+    assert Counter(row["split"] for row in stored("predictions")) == sizes
 
 
 def test_train_and_score_downloads(run, given_dir, stored):
