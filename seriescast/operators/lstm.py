@@ -21,6 +21,8 @@ _MAX_PARAMETERS = 80_000_000
 _TILE_CELLS = 8_192
 _UPDATE_CHUNK = 32_768
 _CACHE_LINE_BYTES = 64
+# From this many samples on, it pays to copy a matrix into the order in which products read it.
+_WIDE_BATCH = 64
 
 
 class Network:
@@ -180,8 +182,9 @@ class _Tape:
 
     def _backward(self, depth: int) -> None:
         """Turn ``d_hidden`` of this layer into the layer's gradient and ``d_hidden`` of the layer below."""
-        size, layer = len(self.d_cell), self.layers[depth]
-        to_earlier, to_below = _panels(layer[:, -size:].T, size), _panels(layer[:, _BIASES:-size].T, size)
+        (size, width), layer = self.d_cell.shape, self.layers[depth]
+        transposed = np.ascontiguousarray(layer.T) if width >= _WIDE_BATCH else layer.T
+        to_earlier, to_below = _panels(transposed[-size:], size), _panels(transposed[_BIASES:-size], size)
         d_hidden, d_earlier = list(self.d_hidden), _panels(self.d_earlier, size)
         self.d_cell[...] = 0
         for time, step in reversed(list(enumerate(self.steps[depth]))):

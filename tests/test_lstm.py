@@ -53,18 +53,20 @@ def test_stored_weights_survive_a_round_trip():
 def test_gradient_is_exact(hidden_size, num_layers, length):
     network, weights = random_network(hidden_size, num_layers)
     draw = np.random.default_rng(1)
-    for _ in range(2):
-        windows, labels = draw.random((5, length)), draw.random(5)
+    for count in (9, 5, 64):
+        windows, labels = draw.random((count, length)), draw.random(count)
         slopes = Network(hidden_size, num_layers, np.float64)
         loss, slopes.values[:] = network.loss_and_gradient(windows, labels)
         assert loss == pytest.approx(bf.loss(weights, windows, labels), abs=1e-12)
         assert slopes.stored() == pytest.approx(end_to_end(bf.gradient(weights, windows, labels)), abs=1e-12)
 
 
-def test_gradient_of_a_wide_network_matches_finite_differences():
+@pytest.mark.parametrize(("hidden_size", "count"), [(80, 9), (136, 64)])
+def test_gradient_of_a_wide_network_matches_finite_differences(hidden_size, count):
     draw = np.random.default_rng(2)
-    network = Network(80, 2, np.float64).randomize(draw)
-    windows, labels, direction = draw.random((9, 5)), draw.random(9), draw.normal(size=len(network.values)) * 1e-6
+    network = Network(hidden_size, 2, np.float64).randomize(draw)
+    windows, labels = draw.random((count, 5)), draw.random(count)
+    direction = draw.normal(size=len(network.values)) * 1e-6
     slope = network.loss_and_gradient(windows, labels)[1] @ direction
     losses = []
     for move in (direction, -2 * direction):
