@@ -46,7 +46,7 @@ SHARD_ROWS = Setting("spark.seriescast.shardRows", 8_192)
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings; ``conf`` takes precedence over them."""
+    """Start a session with the recommended settings. They override the launcher's, and ``conf`` overrides them."""
     settings = SparkConf().setAppName("seriescast").setAll(list({**_RECOMMENDED, **(conf or {})}.items()))
     if master:
         settings.setMaster(master)

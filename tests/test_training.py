@@ -109,6 +109,18 @@ def test_train_and_score_downloads(run, given_dir, stored):
     assert model_error <= 3 * persistence_error
 
 
+def test_blocks_and_salts_change_no_download_prediction(spark, odd_dir, tmp_path, request):
+    def predict(name: str) -> list[dict]:
+        inputs = load_all(spark, odd_dir, "observations", "recent_observations")
+        recipe = Recipe(hidden_size=2, epochs=1)
+        return rows_of(training.train_and_score_downloads(*inputs, str(tmp_path / name), recipe=recipe))
+
+    plain = predict("plain")
+    assert len(plain) == sum(len(bf.download_samples(odd_dir, station, 5)) for station in (1, 2, 3, 4, 6, 9))
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(predict("spread"), plain)
+
+
 def test_a_sweep_tracks_every_valid_run_once(spark, run, odd_dir, output, stored):
     report = run(plans.tracked_sweep, odd_dir)
     tables = {name: stored(name) for name in ("runs", "metrics", "models")}
