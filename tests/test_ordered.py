@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from seriescast.operators.ordered import Fold, OrderedSeries, number_copies
-from seriescast.operators.skew import SALT, Salting, salted_join
+from seriescast.operators.skew import SALT, Salting, fan_out, salted_join
 from seriescast.session import LONG_SERIES_ROWS, SALT_ROWS
 from tests.brute_force import grouped
 from tests.comparing import assert_same_rows
@@ -60,6 +60,12 @@ def test_copies_are_numbered_without_holes(spark, configure):
     assert_same_rows(number_copies(rows, "copy"), expected)
 
 
+def test_copies_made_in_stages_are_numbered_without_holes(spark):
+    rows = spark.createDataFrame([(count,) for count in (1, 3, 4, 9, 10, 28)], "count int")
+    expected = [{"count": row["count"], "copy": copy} for row in rows.collect() for copy in range(row["count"])]
+    assert_same_rows(fan_out(rows, ["count"], "count", "copy", most=28, fan=3), expected)
+
+
 def test_salting_spreads_hot_keys_and_keeps_the_join(spark, configure):
     configure(SALT_ROWS.key, 50)
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))

@@ -66,6 +66,17 @@ def test_a_very_late_call_counts_unless_the_state_is_bounded(spark, tmp_path, ou
     assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == (2 if max_delay else 5)
 
 
+@pytest.mark.parametrize(("job", "inputs", "results"), JOBS[1:3], ids=[job.__name__ for job, _, _ in JOBS[1:3]])
+def test_a_generous_delay_changes_nothing(spark, odd_dir, tmp_path, job, inputs, results):
+    rows, static = odd_tables.build()[inputs[0]], load_all(spark, odd_dir, *inputs[1:])
+    for part in range(2):
+        odd_tables.write_table(tmp_path / "inbox" / f"{part}.parquet", inputs[0], rows[part::2])
+    for name, max_delay in {"unbounded": None, "bounded": "7 days"}.items():
+        stream = read_stream(spark, str(tmp_path / "inbox"), inputs[0], max_files_per_batch=1)
+        job(stream, *static, str(tmp_path / name), max_delay=max_delay).awaitTermination()
+    assert_same_rows(*(read_table(spark, f"{tmp_path}/{name}/{results[0]}") for name in ("unbounded", "bounded")))
+
+
 def test_text_files_are_answered_on_a_schedule(spark, odd_dir, tmp_path, output):
     (tmp_path / "inbox").mkdir()
     files = read_request_files(spark, str(tmp_path / "inbox"), "shared", streamed=True)
