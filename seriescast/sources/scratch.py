@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seriescast.session import overridden
 from seriescast.sources.folders import Folder
 
 #: Parquet options for rows that carry model weights. Small row groups keep a reader's batch small.
@@ -29,7 +30,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str, wide: bool = False) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which cuts their lineage and outlives any executor."""
     path = scratch_path(rows.sparkSession, label)
-    rows.write.options(**(WIDE_ROWS if wide else {})).parquet(path)
+    # Nothing reads the shuffle files behind a written table, yet they would stay until a garbage collection.
+    with overridden(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.options(**(WIDE_ROWS if wide else {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
