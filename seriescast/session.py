@@ -61,7 +61,7 @@ def task_count(spark: SparkSession) -> int:
 
 @contextmanager
 def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of a block."""
+    """Change a session setting for the length of a block. Of overlapping blocks, only the first changes it back."""
     before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
@@ -69,5 +69,5 @@ def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     finally:
         if before is None:
             spark.conf.unset(key)
-        else:
+        elif before != value:
             spark.conf.set(key, before)
