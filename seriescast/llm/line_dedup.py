@@ -34,7 +34,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     occurrences = salted_join(windows, repeated, _WINDOW_KEY, ["doc_id", "first"], demand=repeated)
     later = occurrences.where(place != F.col("origin"))
     merged = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
-    removals = later.groupBy("doc_id", "version").agg(merged.alias("covered"))
+    removals = later.groupBy("doc_id", "version").agg(merged.alias("covered")).hint("shuffle_hash")
 
     text, covered = F.col("row.text"), F.col("covered")
     rewritten = (
