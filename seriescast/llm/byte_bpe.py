@@ -69,7 +69,7 @@ class Vocabulary:
 
         @F.arrow_udf("array<int>")
         def token_ids(texts: pa.Array) -> pa.Array:
-            shares = [self._encode(texts[rows]) for rows in arrays.slices_by_size(texts, _SHARE_BYTES)]
+            shares = [self.encode_batch(texts[rows]) for rows in arrays.slices_by_size(texts, _SHARE_BYTES)]
             return pa.chunked_array(shares, pa.list_(pa.int32())).combine_chunks()
 
         # The mark keeps the optimizer from encoding again for each use of the ids.
@@ -103,7 +103,8 @@ class Vocabulary:
         found = np.searchsorted(self.pairs, codes)
         return np.where(self.pairs[found] == codes, self.merged[found], _NONE)
 
-    def _encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode_batch(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of several texts, from one replay over their distinct words."""
         chunks, chunk_offsets = _chunks(texts)
         chunks = chunks.dictionary_encode()
         words, word_offsets = _words(chunks.dictionary)

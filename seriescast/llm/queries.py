@@ -13,6 +13,7 @@ from seriescast.llm.arrays import from_lists
 from seriescast.llm.byte_bpe import Vocabulary
 from seriescast.llm.embedding_dedup import embedding_components
 from seriescast.llm.jaccard_join import jaccard_components
+from seriescast.llm.licences import LicenceModel
 from seriescast.llm.line_dedup import remove_repeated_lines
 from seriescast.llm.mixing import document_sizes, plan_mix
 from seriescast.llm.permutation_index import PermutationIndex
@@ -48,6 +49,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.classify(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def licence_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, with the paragraphs that state them."""
+    docs = load(spark, data_dir, "documents")
+    return LicenceModel.train(docs).scan(docs)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document, with three copies at most."""
     sizes = document_sizes(load(spark, data_dir, "documents"))
@@ -73,7 +80,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier 50-word passages, with a digest of the words that stay."""
-    cut = remove_repeated_passages(load(spark, data_dir, "documents"))
+    cut = remove_repeated_passages(load(spark, data_dir, "documents")).fillna("", "text")
     kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
