@@ -49,7 +49,8 @@ def jaccard_components(docs: DataFrame, n_words: int = 5, threshold: float = 0.8
     candidates = distinct.join(own_couples(texts, n_words, exact), "id", "left").where(may_link)
     candidates = materialize(candidates.select("id", "version", "copies", "size"), "candidates")
 
-    chosen = texts.join(candidates, ["id", "version"]).dropDuplicates(["id", "version"])
+    # Hashing the narrow side spares sorting the texts.
+    chosen = texts.join(candidates.hint("shuffle_hash"), ["id", "version"]).dropDuplicates(["id", "version"])
     sets = materialize(_sets(chosen.select("id", "copies", "size", "text"), n_words), "shingles", wide=True)
     regions = neighbourhoods(sets, exact).withColumnRenamed("component", "region")
     linked = with_components(documents, VoronoiJoin(exact, **tuning).links(sets, regions))

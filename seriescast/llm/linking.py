@@ -54,7 +54,7 @@ def link_within_groups(members: DataFrame, points: DataFrame, comparison: Compar
     own = F.array("mask", F.pmod(F.xxhash64("id"), F.col("blocks")[F.col("mask")]))
     facing = F.map_filter("blocks", lambda mask, _: mask.bitwiseAND(F.col("mask")) == 0)
     placed = placed.withColumns({"own": own, "blocks": facing}).where(F.size("blocks") > 0).drop("mask", "load")
-    loaded = placed.join(points, "id").select("*", F.explode("blocks").alias("mask", "n"))
+    loaded = placed.hint("shuffle_hash").join(points, "id").select("*", F.explode("blocks").alias("mask", "n"))
     paired = loaded.withColumn("n", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
     own, other = F.col("own"), F.array("mask", "n")
     tile = {"tile": F.xxhash64(F.least(own, other), F.greatest(own, other)), "is_right": own > other}

@@ -86,7 +86,7 @@ class VoronoiJoin:
         n_pieces = F.ceil("total_load")
         own, sampled = F.pmod(F.xxhash64(draw), n_pieces), F.pmod(draw, F.col("count")) < self.pivot_sample
         pieces = F.when(sampled, F.sequence(F.lit(0), n_pieces - 1)).otherwise(F.array(own))
-        placed = salted_join(members, regions, ["region"], ["id"], demand=regions)
+        placed = salted_join(members, regions, ["region"], ["id"], demand=regions).hint("shuffle_hash")
         loaded = placed.join(sets.select("id", "shingles"), "id").withColumn("piece", F.explode(pieces))
         flags = [sampled.alias("is_sample"), (F.col("piece") == own).alias("is_member")]
         rows = loaded.select("region", "piece", "id", "copies", "load", "mask", "total_load", "shingles", *flags)
