@@ -34,13 +34,16 @@ THRESHOLD = 0.3
 # Puts A to Z in lower case and turns ASCII punctuation into spaces.
 _LETTERS = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else ord(" ") for byte in LOWER_CASE)
 _WINDOW_WORDS = 28
+# A long text is judged by its worst run of this many windows, so that length cannot dilute a toxic passage.
+_SECTION_WINDOWS = 128
 # Zeros after a window make it compressible, or zstandard would store it raw and hide a single match.
 _FILLER_WORDS = 4
 # A smaller difference between two lengths is rounding.
 _LEAST_SAVING = 2
 _FOLDS = 4
 _N_MEASURES = 5
-_RIDGE = 0.1
+# The penalty on each weight. The intercept is nearly free, or the length of a text would stand in for it.
+_RIDGE = np.array([0.1] * _N_MEASURES + [0.001])
 
 
 @dataclass(frozen=True)
@@ -51,8 +54,8 @@ class Dictionaries:
     ordinary: bytes
 
     def measures(self, texts: pa.Array) -> np.ndarray:
-        """For each text, logarithms of: its number of windows, the bytes that the toxic dictionary saves in all, at
-        most and per hundred windows, and the bytes that the ordinary dictionary saves per hundred windows.
+        """For each text, logarithms of: the windows in a section, the bytes that the toxic dictionary saves in the
+        best section and the best window, and the bytes that each dictionary saves per hundred windows at best.
         """
         toxic, ordinary = _compressor(self.toxic), _compressor(self.ordinary)
         measures = np.zeros((len(texts), _N_MEASURES))
@@ -60,9 +63,9 @@ class Dictionaries:
             windows, offsets = _coded_windows(texts[rows])
             savings = _compressed_lengths(ordinary, windows) - _compressed_lengths(toxic, windows)
             savings[np.abs(savings) < _LEAST_SAVING] = 0
-            gains, counts = np.maximum(savings, 0), np.diff(offsets)
-            gained, lost = arrays.sums(gains, offsets), arrays.sums(gains - savings, offsets)
-            best = np.maximum.reduceat(gains, offsets[:-1])
+            gains, counts = np.maximum(savings, 0), np.minimum(np.diff(offsets), _SECTION_WINDOWS)
+            gained, lost = (_best_run(saved, offsets, _SECTION_WINDOWS) for saved in (gains, gains - savings))
+            best = _best_run(gains, offsets, 1)
             measures[rows] = np.column_stack([counts, gained, best, 100 * gained / counts, 100 * lost / counts])
         return np.log1p(measures)
 
@@ -131,6 +134,13 @@ def _coded_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.pad(codes, [(0, 0), (0, _FILLER_WORDS)]), offsets
 
 
+def _best_run(values: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+    """For each text, the greatest sum of up to ``length`` consecutive values."""
+    totals = arrays.offsets_of(values)
+    stops = np.minimum(np.arange(len(values)) + length, offsets[1:][arrays.owners_of(offsets)])
+    return np.maximum.reduceat(totals[stops] - totals[:-1], offsets[:-1])
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY, min_match=6, window_log=18, hash_log=17, chain_log=17, search_log=4
@@ -214,7 +224,7 @@ def _calibrate(measures: np.ndarray, targets: np.ndarray, counts: np.ndarray) ->
     weights = np.zeros(_N_MEASURES + 1)
     for _ in range(100):
         scores = _sigmoid(inputs @ weights)
-        curvature = (inputs.T * counts * scores * (1 - scores)) @ inputs + _RIDGE * np.eye(len(weights))
+        curvature = (inputs.T * counts * scores * (1 - scores)) @ inputs + np.diag(_RIDGE)
         step = np.linalg.solve(curvature, inputs.T @ (counts * (scores - targets)) + _RIDGE * weights)
         weights -= step / max(np.abs(step).max(), 1)
     return tuple(weights.tolist())
