@@ -29,7 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 # The merges are replayed once for this much text.
-_SHARE_BYTES = 16 << 20
+_SHARE_BYTES = 4 << 20
+_IDS_AT_ONCE = 1 << 18
 _NONE = -1
 
 
@@ -80,23 +81,26 @@ class Vocabulary:
 
         The result is null for null, and for an array with a null or unknown id.
         """
-        tokens = self.tokens
 
         @F.arrow_udf("binary")
         def decoded(ids: pa.Array) -> pa.Array:
-            values, offsets = arrays.from_lists(ids)
-            parts = []
-            for rows in arrays.runs(offsets[:-1] // arrays.SLICE_BYTES):
-                bounds = offsets[rows.start : rows.stop + 1]
-                some = values[bounds[0] : bounds[-1]]
-                known = (some >= 0) & (some < len(tokens))
-                pieces = tokens.take(pa.array(np.where(known, some, 0).astype(np.int32), mask=~known))
-                parts.append(pc.binary_join(arrays.to_lists(pieces, bounds - bounds[0]), pa.scalar(b"", tokens.type)))
-            joined = pa.chunked_array(parts, tokens.type).combine_chunks().cast(pa.binary())
-            return pc.if_else(ids.is_valid(), joined, None)
+            return self.decode_batch(ids)
 
         return decoded(token_ids)
 
+    def decode_batch(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of several arrays of ids."""
+        values, offsets = arrays.from_lists(ids)
+        parts, nothing = [], pa.scalar(b"", self.tokens.type)
+        for rows in arrays.runs(offsets[:-1] // _IDS_AT_ONCE):
+            bounds = offsets[rows.start : rows.stop + 1]
+            some = values[bounds[0] : bounds[-1]]
+            known = (some >= 0) & (some < len(self.tokens))
+            pieces = self.tokens.take(pa.array(np.where(known, some, 0).astype(np.int32), mask=~known))
+            joined = pc.binary_join(arrays.to_lists(pieces, bounds - bounds[0]), nothing)
+            parts.append(pc.if_else(ids[rows].is_valid(), joined, None).cast(pa.binary()))
+        return pa.chunked_array(parts, pa.binary()).combine_chunks()
+
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair merges into, or -1."""
         codes = _pair_codes(left, right)
@@ -131,7 +135,7 @@ class _Replay:
         self.ranks = np.full(len(positions), _NONE, np.int32)
         self.index: dict[int, list[np.ndarray]] = {}
         self.due: list[int] = []
-        for some in np.array_split(positions[:-1], 1 + len(positions) // (1 << 18)):
+        for some in np.array_split(positions[:-1], 1 + len(positions) // _IDS_AT_ONCE):
             self._post(some)
 
     def run(self, one_per_word: bool = False) -> pa.ListArray:

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import hashlib
-import itertools
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seriescast.llm.arrays import from_lists
 from seriescast.llm.byte_bpe import Vocabulary
 from seriescast.llm.embedding_dedup import embedding_components
 from seriescast.llm.jaccard_join import jaccard_components
@@ -69,13 +67,17 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     vocabulary = Vocabulary.load()
-    encoded = load(spark, data_dir, "documents").select("doc_id", vocabulary.encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        _ids_digest("ids").alias("ids_sha256"),
-        F.sha2(vocabulary.decode("ids"), 256).alias("decoded_sha256"),
-    )
+
+    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digests(ids: pa.Array) -> pa.Array:
+        little_endian = (row.values.to_numpy().astype("<u4") for row in ids)
+        decoded = (row.as_py() for row in vocabulary.decode_batch(ids))
+        hashes = ([hashlib.sha256(data).hexdigest() for data in side] for side in (little_endian, decoded))
+        columns = [ids.value_lengths().cast(pa.int64()), *(pa.array(side, pa.string()) for side in hashes)]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    docs = load(spark, data_dir, "documents")
+    return docs.select("doc_id", digests(vocabulary.encode("text")).alias("digests")).select("doc_id", "digests.*")
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,15 +92,3 @@ def weights_in_turn(rows: DataFrame) -> DataFrame:
     turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     weight = F.lit(list(SOURCE_WEIGHTS))[turn % len(SOURCE_WEIGHTS)]
     return rows.select("source").distinct().withColumn("weight", weight)
-
-
-def _ids_digest(token_ids: str) -> Column:
-    """The SHA-256 of ids as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("string")
-    def digest(ids: pa.Array) -> pa.Array:
-        values, offsets = from_lists(ids)
-        parts = (values[start:stop].astype("<u4") for start, stop in itertools.pairwise(offsets))
-        return pa.array([hashlib.sha256(part).hexdigest() for part in parts], pa.string())
-
-    return digest(token_ids)
