@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from seriescast.llm import arrays
 from seriescast.llm.frames import bounded_sample
+from seriescast.llm.shingles import ShingleSets
 from seriescast.llm.words import LOWER_CASE, Words
 from seriescast.operators.grouped import ship_to_workers
 from seriescast.sources.scratch import materialize
@@ -40,7 +41,10 @@ _SECTION_WINDOWS = 128
 _FILLER_WORDS = 4
 # A smaller difference between two lengths is rounding.
 _LEAST_SAVING = 2
+_SKETCH_WORDS, _SKETCH_SIZE = 3, 12
 _FOLDS = 4
+# The lowest and the highest grade of a word's evidence.
+_LEAST_EVIDENCE, _SURE_EVIDENCE = 5, 20
 _N_MEASURES = 5
 # The penalty on each weight. The intercept is nearly free, or the length of a text would stand in for it.
 _RIDGE = np.array([0.1] * _N_MEASURES + [0.001])
@@ -79,29 +83,24 @@ class ToxicityModel:
 
     @classmethod
     def train(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        max_examples: int = 50_000,
-        max_words: int = 8_192,
-        least_evidence: float = 6.0,
+        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_words: int = 8_192
     ) -> ToxicityModel:
         """Learn from the ``text`` of ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-        At most ``max_examples`` labels of each class are used. A dictionary holds at most ``max_words``, each with a
-        log-likelihood ratio of at least ``least_evidence`` for its class. Other labels, rows without an id and other
-        columns are ignored, and an id with both labels is toxic. Without labelled documents every text scores low.
+        At most ``max_examples`` labels of each class are used, and a dictionary holds at most ``max_words``. Other
+        labels, rows without an id and other columns are ignored, and an id with both labels is toxic. Without
+        labelled documents every text scores low.
         """
         known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
         known = materialize(known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")), "labels")
         classes = [known.where(F.col("toxic") == label) for label in (0, 1)]
         ordinary, toxic = (bounded_sample(rows, max_examples, "doc_id") for rows in classes)
-        chosen = F.broadcast(materialize(ordinary.union(toxic), "examples"))
-        # Copies of a text fall in one fold, so none is calibrated on a dictionary that has seen it.
+        texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+        chosen = materialize(_originals(texts.join(F.broadcast(ordinary.union(toxic)), "doc_id")), "examples")
         fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).cast("int").alias("fold")
-        examples = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic", fold)
+        examples = texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic", fold)
 
-        *held_out, complete = _train_dictionaries(examples, max_words, least_evidence)
+        *held_out, complete = _train_dictionaries(examples, max_words)
         measured = examples.mapInArrow(partial(_measure, held_out), "toxic int, measures array<double>").toArrow()
         measures = arrays.from_lists(measured["measures"].combine_chunks())[0].reshape(-1, _N_MEASURES)
         stands_for = np.array([max(rows.count() / max_examples, 1) for rows in classes])
@@ -156,37 +155,54 @@ def _compressed_lengths(compressor: zstandard.ZstdCompressor, windows: np.ndarra
     return np.fromiter(map(len, map(compressor.compress, windows)), np.int64, len(windows))
 
 
-def _train_dictionaries(examples: DataFrame, max_words: int, least_evidence: float) -> list[Dictionaries]:
+def _originals(examples: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``toxic`` of the examples that are not near copies of earlier ones of their class.
+
+    Many copies of one toxic text would make all its rare words look toxic. A near copy is known by a min-hash
+    sketch: earlier examples have more than half of its smallest shingles.
+    """
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.text_slices(batches):
+            sets = ShingleSets.of_texts(batch["text"], _SKETCH_WORDS)
+            sizes = np.minimum(sets.sizes, _SKETCH_SIZE)
+            smallest = arrays.to_lists(sets.values[arrays.ranges(sets.offsets[:-1], sizes)], arrays.offsets_of(sizes))
+            yield batch.select(["doc_id", "toxic"]).append_column("smallest", smallest)
+
+    sketches = examples.mapInArrow(sketch, "doc_id bigint, toxic int, smallest array<bigint>")
+    shingles = sketches.select("doc_id", "toxic", F.explode_outer("smallest").alias("shingle"))
+    seen = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("toxic", "shingle"))
+    shares = shingles.withColumn("seen", seen.cast("int")).groupBy("doc_id", "toxic").agg(F.avg("seen").alias("seen"))
+    return shares.where(F.col("seen") <= 0.5).drop("seen")
+
+
+def _train_dictionaries(examples: DataFrame, max_words: int) -> list[Dictionaries]:
     """A pair of dictionaries without each fold, and last the pair from all examples."""
     counts = examples.mapInArrow(_word_counts, "word bigint, toxic int, fold int, n bigint")
 
-    def documents(label: int, left_out: int) -> Column:
-        return F.sum(F.when((F.col("toxic") == label) & (F.col("fold") != left_out), F.col("n")).otherwise(0))
+    def documents(label: int, folds: Column) -> Column:
+        return F.sum(F.when((F.col("toxic") == label) & folds, F.col("n")).otherwise(0))
 
     sides = [
         F.struct(
             F.lit(left_out).alias("left_out"),
             F.lit(label).alias("label"),
-            documents(label, left_out).alias("own"),
-            documents(1 - label, left_out).alias("other"),
+            documents(label, F.col("fold") != left_out).alias("own"),
+            documents(1 - label, F.col("fold") != left_out).alias("other"),
+            documents(label, F.col("fold") == left_out).alias("unseen_own"),
+            documents(1 - label, F.col("fold") == left_out).alias("unseen_other"),
         )
         for left_out in range(_FOLDS + 1)
         for label in (0, 1)
     ]
     words = materialize(counts.groupBy("word").agg(F.array(*sides).alias("sides")), "word-counts")
-    words = words.select("word", F.inline("sides")).where(F.col("own") > 0)
-    own, other, key = F.col("own"), F.col("other"), ["left_out", "label"]
+    words, key = words.select("word", F.inline("sides")).where(F.col("own") > 0), ["left_out", "label"]
     totals = words.groupBy(*key).agg(F.sum("own").alias("total"))
     usual = F.col("total") / F.sum("total").over(Window.partitionBy("left_out"))
-    rated = words.join(F.broadcast(totals.select(*key, usual.alias("usual"))), key)
-
-    # A word sets its class apart if it at least halves the other class's usual share of a word's documents.
-    share, usual = own / (own + other), F.col("usual")
-    against = F.when(other > 0, other * F.log((1 - share) / (1 - usual))).otherwise(0)
-    telling = rated.where(1 - share < (1 - usual) / 2).withColumn("evidence", own * F.log(share / usual) + against)
+    telling = _telling(words.join(F.broadcast(totals.select(*key, usual.alias("usual"))), key))
     rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("evidence"), "word"))
-    best = telling.where(F.col("evidence") >= least_evidence).select(*key, "word", rank.alias("rank"))
-    best = best.where(F.col("rank") <= max_words).toArrow().sort_by([("rank", "descending")])
+    best = telling.select(*key, "word", rank.alias("rank")).where(F.col("rank") <= max_words)
+    best = best.toArrow().sort_by([("rank", "descending")])
 
     def content(left_out: int, label: int) -> bytes:
         chosen = best.filter((pc.field("left_out") == left_out) & (pc.field("label") == label))
@@ -195,6 +211,28 @@ def _train_dictionaries(examples: DataFrame, max_words: int, least_evidence: flo
     return [Dictionaries(content(left_out, 1), content(left_out, 0)) for left_out in range(_FOLDS + 1)]
 
 
+def _telling(words: DataFrame) -> DataFrame:
+    """The words that set their class apart, with the log-likelihood ratio of that as ``evidence``.
+
+    Among many rare words some look telling by chance. So the words of each grade of evidence must, taken together,
+    set their class apart in the documents that were left out of their counts as well.
+    """
+    own, other, usual = F.col("own"), F.col("other"), F.col("usual")
+
+    def sets_apart(own: Column, other: Column, usual: Column) -> Column:
+        """Whether the other class has at most half its usual share of the documents."""
+        return 2 * other <= (1 - usual) * (own + other)
+
+    share = own / (own + other)
+    evidence = own * F.log(share / usual) + F.when(other > 0, other * F.log((1 - share) / (1 - usual))).otherwise(0)
+    graded = words.withColumns({"evidence": evidence, "grade": F.least(F.floor(evidence), F.lit(_SURE_EVIDENCE))})
+    graded = materialize(graded.where(sets_apart(own, other, usual) & (evidence >= _LEAST_EVIDENCE)), "words")
+    grades = graded.groupBy("label", "grade").agg(
+        sets_apart(F.sum("unseen_own"), F.sum("unseen_other"), F.max("usual")).alias("holds")
+    )
+    return graded.join(F.broadcast(grades.where("holds")), ["label", "grade"])
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many documents of each class and fold each word occurs."""
     for batch in arrays.text_slices(batches):
