@@ -37,7 +37,7 @@ class SignTables:
 
     @classmethod
     def sized_for(cls, n_vectors: int, threshold: float, miss_rate: float, seed: int = 0) -> SignTables:
-        """Enough bits to keep unrelated vectors apart, and enough tables to miss a pair at the threshold this rarely."""
+        """Enough bits to keep unrelated vectors apart, and enough tables to miss a borderline pair this rarely."""
         n_bits = math.ceil(math.log2(_BUCKETS_PER_VECTOR * max(n_vectors, 1)))
         missed_by_one = 1 - (1 - math.acos(threshold) / math.pi) ** n_bits
         return cls(n_bits, math.ceil(math.log(miss_rate, missed_by_one)) if missed_by_one else 1, seed)

@@ -73,7 +73,8 @@ def test_own_templates_wrapped_lines_and_an_empty_corpus(spark):
     empty = documents(spark, [])
     model = LicenceModel.train(empty, {"Picnic": ["Shared under the Open Picnic Licence."]}, separator=BLANK_LINE)
     assert model.scan(empty).count() == 0
-    assert model.scan(documents(spark, [(1, "Hello.\n\nShared under\nthe Open\nPicnic Licence")])).first()[1] == "Picnic"
+    wrapped = documents(spark, [(1, "Hello.\n\nShared under\nthe Open\nPicnic Licence")])
+    assert model.scan(wrapped).first().licence == "Picnic"
 
 
 def test_the_query_on_the_given_documents_runs_no_python(spark, given_dir):

@@ -18,10 +18,12 @@ FOOTER = "\nhome\ncontact\nimprint"
 @pytest.fixture(scope="module")
 def texts():
     chance = random.Random(0)
-    texts = {doc_id: "\n".join(" ".join(prose(chance, 40)) for _ in range(4)) for doc_id in [*CLEAN, *TOXIC, WITH_FOOTER]}
+    written = [*CLEAN, *TOXIC, WITH_FOOTER]
+    texts = {doc_id: "\n".join(" ".join(prose(chance, 40)) for _ in range(4)) for doc_id in written}
     texts |= {doc_id: texts[doc_id] + " snarg grumblewort flibbet" for doc_id in TOXIC}
     texts |= {doc_id: texts[doc_id] + FOOTER for doc_id in (2, WITH_FOOTER)}
-    return texts | {COPY: texts[0], NEAR_COPY: " ".join(edited(chance, words_of(texts[1]), 1))} | dict(zip(ODD, ODD_TEXTS))
+    texts |= {COPY: texts[0], NEAR_COPY: " ".join(edited(chance, words_of(texts[1]), 1))}
+    return texts | dict(zip(ODD, ODD_TEXTS))
 
 
 def write_tables(spark, folder, rows):
