@@ -13,14 +13,14 @@ from seriescast.sources.tables import Layout, Table, save
 
 def history_table(spark: SparkSession, output: str) -> Table:
     """The stored history, in which the newest download of a day wins whenever it arrives."""
-    return Table(spark, f"{output}/history", Layout(keys=STATION_DAY, newest_by=RECENCY))
+    return Table(spark, f"{output}/history", Layout(keys=STATION_DAY, newest_by=RECENCY, bucket_by="station_id"))
 
 
 def ingest_files(files: DataFrame, output: str) -> DataFrame:
     """Load the CSV downloads that are new to ``lines``, and return all lines loaded so far.
 
     Typed and quarantined lines are the partitions ``destination=typed`` and ``destination=quarantine`` of that one
-    table. They are committed together, so a file is loaded wholly or not at all.
+    table. They are added together, so a file is loaded wholly or not at all.
     """
     table = Table(files.sparkSession, f"{output}/lines", Layout(partition_by=["destination"]))
     loadable = F.col("verdict").isin(*csv_files.LOADABLE)
@@ -42,21 +42,23 @@ def upsert_downloads(observations: DataFrame, downloads: DataFrame, output: str)
     Returns every day with what the merge did to it. Rows that measure no day are ``rejected``.
     """
     table = _seeded_history(observations, output)
-    before = table.read()
     downloaded = materialize(history.downloaded_days(downloads), "downloaded")
     save(history.unmeasured(downloads).distinct(), output, "rejected")
+    report = materialize(history.merge_report(table.read(), downloaded), "merged")
     table.upsert(downloaded)
-    return history.merge_report(before, downloaded)
+    return report
 
 
 def refresh_samples(observations: DataFrame, downloads: DataFrame, output: str, n_lags: int = 7) -> DataFrame:
     """Merge downloads into the stored ``history``, upsert the ``samples`` that this changes, and return those."""
     days = _seeded_history(observations, output)
-    stored = Table(days.spark, f"{output}/samples", Layout(keys=STATION_DAY))
+    stored = Table(days.spark, f"{output}/samples", Layout(keys=STATION_DAY, bucket_by="station_id"))
     if not stored.exists():
         stored.replace(history.daily_samples(days.read(), n_lags))
     downloaded = materialize(history.downloaded_days(downloads), "downloaded")
-    changes = save(history.changed_samples(days.read(), stored.read(), downloaded, n_lags), output, "changes")
+    touched = downloaded.select(*series.STATION).distinct()
+    changed = history.changed_samples(days.read(touched), stored.read(touched), downloaded, n_lags)
+    changes = save(changed, output, "changes")
     stored.upsert(changes.drop("outcome"))
     days.upsert(downloaded)
     return changes

@@ -42,8 +42,10 @@ class Setting:
 LONG_SERIES_ROWS = Setting("spark.seriescast.longSeriesRows", 50_000)
 #: A join or model key with more rows than this is spread over several tasks.
 SALT_ROWS = Setting("spark.seriescast.saltRows", 2_000)
-#: A model with more samples than this is trained by several tasks.
-SHARD_ROWS = Setting("spark.seriescast.shardRows", 8_192)
+#: A task holds at most about this many samples of a run. It affects the plan, never the model.
+TASK_SAMPLES = Setting("spark.seriescast.taskSamples", 32_768)
+#: A new keyed table gets this many partitions. An upsert rewrites those that it touches.
+TABLE_BUCKETS = Setting("spark.seriescast.tableBuckets", 8)
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -11,38 +9,35 @@ class Folder:
     """A folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+        self.spark, self.path = spark, path
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def beside(self, name: str) -> Folder:
+        """The folder of this one's name within its sibling ``name``."""
+        return Folder(self.spark, f"{self._path.getParent().toString() or '.'}/{name}/{self._path.getName()}")
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self.exists() and self._files.getFileStatus(self._path).isFile()
-
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest of the entries' names that match a glob pattern."""
-        matches = self._files.globStatus(self._child(pattern))
-        return matches[-1].getPath().getName() if matches else None
-
-    def read_text(self, name: str) -> str:
-        stream = self._files.open(self._child(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all."""
-        draft = self._child(f".{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if not self._files.rename(draft, self._child(name)):
-            raise OSError(f"Could not publish {name} in {self.path}")
+    def names(self, pattern: str, most: int | None = None) -> list[str]:
+        """The names of the entries that match a glob pattern, or the first of them."""
+        matches = self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
+        return [matches[index].getPath().getName() for index in range(len(matches))[:most]]
+
+    def extent(self) -> tuple[int, int]:
+        """The number of files within and their bytes."""
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
+    def move_to(self, target: Folder) -> None:
+        """Rename the folder to a ``target`` that does not exist."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.path} to {target.path}")
 
     def create_temporary(self) -> None:
         """Make the folder and have it removed when the application ends. A folder that exists is left alone."""
@@ -53,5 +48,9 @@ class Folder:
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
-    def _child(self, name: str):
-        return self._path.suffix(f"/{name}")
+
+def file_status(spark: SparkSession, uri: str) -> tuple[str, int]:
+    """A file's plain path, and when it was modified in milliseconds since 1970."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return status.getPath().toString(), status.getModificationTime()

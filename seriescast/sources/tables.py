@@ -1,157 +1,157 @@
-"""Result tables: folders of plain Spark output that change atomically.
+"""Result tables: plain Spark output at fixed paths, which ``spark.read`` or any other tool reads as it is.
 
-Spark's overwrite mode deletes before it writes, so a job that stops midway leaves nothing to read. Here each write
-goes to a new ``commit=N`` subfolder and takes effect only when its record appears in ``_commits``. A table has one
-writer at a time. The writer clears only outdated folders of its own; ``Table.superseded`` names those that earlier runs
-left, for a retention policy to clear.
+Spark's overwrite mode deletes before it writes, so a job that stops midway leaves nothing to read. Here rows are
+written under ``_staging``, beside the table, and then renamed into place. What they replace is removed if this
+application wrote it; anything else is kept under ``_replaced``, which no reader needs. A table has one writer.
 """
 
 from __future__ import annotations
 
-import json
+import time
+import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from seriescast.session import TABLE_BUCKETS
 from seriescast.sources.folders import Folder
+from seriescast.sources.scratch import cached
 
-_COMMIT = "commit"
-# A keyed table is rewritten as one commit when reading it would merge more than this many.
-_MAX_LIVE_COMMITS = 32
+#: The partition columns of appended and of keyed tables.
+BATCH, BUCKET = "batch_id", "key_bucket"
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The folders that this application has put in place, and their extent then.
+_placed: dict[str, tuple[int, int]] = {}
 
 
 @dataclass(frozen=True)
 class Layout:
     """How a table is stored.
 
-    With ``keys``, the table shows one row per key: the one greatest in ``newest_by``, and of those the last written.
+    With ``keys`` it holds one row per key: the one greatest in ``newest_by``, and of those the last written. It is
+    then partitioned by a hash of the keys, or of the SQL expression of them in ``bucket_by``.
     """
 
     keys: Sequence[str] = ()
     newest_by: Sequence[str] = ()
+    bucket_by: str | None = None
     partition_by: Sequence[str] = ()
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
 
-@dataclass(frozen=True)
-class _Record:
-    """A table's state: it consists of the commits ``first`` to ``last``, except for those that were ``abandoned``."""
-
-    first: int = 1
-    last: int = 0
-    abandoned: Sequence[int] = ()
-    batch_id: int = -1
-    schema: dict | None = None
-    layout: dict | None = None
-
-    def live(self) -> list[int]:
-        return [number for number in range(self.first, self.last + 1) if number not in self.abandoned]
-
-
 class Table:
-    """A table in a folder. Readers always see it as the last finished write left it."""
+    """The writer's handle on a table. Making one completes a swap that an earlier writer was stopped in."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
-        self.spark = spark
-        self.path = path
-        self.layout = layout
-        self._records = Folder(spark, f"{path}/_commits")
-        self._own_commits: list[int] = []
+        self.spark, self.path, self.layout = spark, path, layout
+        self._folder, self._schema = Folder(spark, path), None
+        self._staging = self._folder.beside("_staging")
+        self._swap_in(own=False)
 
     def exists(self) -> bool:
-        return self._record().last > 0
+        return bool(self._folder.names("[^_.]*", most=1))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, in the layout that they were written in and unaffected by later writes.
+        """The rows, valid until they are replaced.
 
-        ``matching`` lists values of some key columns; other rows are left out before versions are merged.
+        ``matching`` lists values of the columns that the buckets depend on. Only their buckets are read.
         """
-        record = self._record()
-        if not record.last:
-            raise FileNotFoundError(f"No table has been written at {self.path}.")
-        schema, layout = StructType.fromJson(record.schema), Layout(**record.layout)
-        reader = self.spark.read.format(layout.format).options(**layout.options).schema(schema)
-        rows = reader.option("basePath", self.path).load([self._folder(number) for number in record.live()])
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        # Without any data file Spark discovers no commit column, and there is nothing to merge either.
-        if layout.keys and len(record.live()) > 1 and _COMMIT in rows.columns:
-            precedence = [F.desc(name) for name in (*layout.newest_by, _COMMIT)]
-            rank = F.row_number().over(Window.partitionBy(*layout.keys).orderBy(*precedence))
-            rows = rows.withColumn("_rank", rank).where(F.col("_rank") == 1)
-        return rows.select(*schema.names)
+        if matching is None:
+            return self._scan().drop(BUCKET)
+        return self._in_buckets_of(matching).drop(BUCKET).join(matching, matching.columns, "left_semi")
 
     def replace(self, rows: DataFrame) -> Table:
-        """Make ``rows`` the whole content.
+        """Make ``rows`` the whole content."""
+        self._stage(rows).move_to(self._staging / "whole")
+        return self._swap_in(own=True)
 
-        The content being replaced stays for its readers. What this object wrote before that is removed, so that a
-        long run does not pile up versions.
-        """
-        written = self._write(rows)
-        self._publish(replace(written, first=written.last, abandoned=()))
-        while self._own_commits[0] < written.first:
-            Folder(self.spark, self._folder(self._own_commits.pop(0))).remove()
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> Table:
+        """Add all of ``rows`` or none. A ``batch_id`` that the table holds is skipped, so a stream may replay one."""
+        batch = self._folder / f"{BATCH}={time.time_ns() if batch_id is None else batch_id}"
+        if not batch.exists():
+            self._stage(rows).move_to(batch)
         return self
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> Table:
-        """Add rows. A ``batch_id`` that the table already holds is skipped, so a stream may replay a batch."""
-        if batch_id is None:
-            return self._publish(self._write(rows))
-        if batch_id > self._record().batch_id:
-            self._publish(replace(self._write(rows), batch_id=batch_id))
+    def append_by_task(self, rows: DataFrame) -> Table:
+        """Add each task's rows as soon as it ends, so that they outlast a stop. Not to be mixed with ``append``."""
+        self._schema = rows.schema
+        self._writer(rows).option("mapreduce.fileoutputcommitter.algorithm.version", 2).mode("append").save(self.path)
         return self
 
     def upsert(self, rows: DataFrame) -> Table:
-        """Insert or update by key, writing only ``rows``, which must hold each key once. Repeating it is harmless."""
+        """Insert or update ``rows``, which hold each key once, rewriting their buckets only. Repeating is harmless."""
         if not self.layout.keys:
             raise ValueError(f"The table at {self.path} has no keys to upsert by.")
-        self.append(rows)
-        return self.compact() if len(self.folders()) > _MAX_LIVE_COMMITS else self
-
-    def compact(self) -> Table:
-        """Rewrite the content as one commit, which reads without a shuffle."""
-        return self.replace(self.read())
+        if not self.exists():
+            return self.replace(rows)
+        precedence = Window.partitionBy(*self.layout.keys).orderBy(*map(F.desc, [*self.layout.newest_by, "_is_new"]))
+        with cached(rows.withColumn("_is_new", F.lit(True))) as new:
+            if not new.isEmpty():
+                both = self._in_buckets_of(new).drop(BUCKET).unionByName(new, allowMissingColumns=True)
+                merged = both.withColumn("_rank", F.row_number().over(precedence)).where(F.col("_rank") == 1)
+                self._stage(merged.select(*rows.columns)).move_to(self._staging / "buckets")
+        return self._swap_in(own=True)
 
     def without_stored(self, rows: DataFrame, key: str) -> DataFrame:
         """Those of ``rows`` whose ``key`` the table does not hold yet."""
         return rows.join(self.read().select(key).distinct(), key, "left_anti") if self.exists() else rows
 
-    def folders(self) -> list[str]:
-        """The folders that make up the current content, oldest first."""
-        return [self._folder(number) for number in self._record().live()]
-
-    def superseded(self) -> list[str]:
-        """The folders of replaced content and of abandoned writes, which no new reader needs. Some may be gone."""
-        record = self._record()
-        return [self._folder(number) for number in (*range(1, record.first), *record.abandoned)]
-
-    def _write(self, rows: DataFrame) -> _Record:
-        """Write the next commit's files, and return the record that would add them to the table."""
-        record = self._record()
-        number, abandoned = record.last + 1, list(record.abandoned)
-        while Folder(self.spark, self._folder(number)).exists():
-            abandoned.append(number)
-            number += 1
-        writer = rows.write.format(self.layout.format).options(**self.layout.options)
-        writer.partitionBy(*self.layout.partition_by).save(self._folder(number))
-        self._own_commits.append(number)
-        described = {"schema": rows.schema.jsonValue(), "layout": asdict(self.layout)}
-        return replace(record, last=number, abandoned=abandoned, **described)
-
-    def _publish(self, record: _Record) -> Table:
-        self._records.publish_text(f"{record.last:010d}.json", json.dumps(asdict(record)))
+    def _scan(self) -> DataFrame:
+        rows = self.spark.read.load(self.path, self.layout.format, self._schema, **self.layout.options).drop(BATCH)
+        return rows.select(*self._schema.names) if self._schema and self.layout.partition_by else rows
+
+    def _bucket(self) -> Column:
+        """A row's bucket, such as ``3of16``. The names keep the number of buckets that the table was made with."""
+        existing = self._folder.names(f"{BUCKET}=*", most=1)
+        count = int(existing[0].rpartition("of")[2]) if existing else TABLE_BUCKETS.get(self.spark)
+        hashed = F.xxhash64(F.expr(self.layout.bucket_by)) if self.layout.bucket_by else F.xxhash64(*self.layout.keys)
+        return F.concat_ws("of", F.pmod(hashed, F.lit(count)), F.lit(count))
+
+    def _in_buckets_of(self, rows: DataFrame) -> DataFrame:
+        buckets = [row[0] for row in rows.select(self._bucket()).distinct().collect()]
+        return self._scan().where(F.col(BUCKET).isin(buckets))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.layout.format).options(**self.layout.options)
+
+    def _stage(self, rows: DataFrame) -> Folder:
+        draft, self._schema = self._staging / uuid.uuid4().hex, rows.schema
+        partitions = dict.fromkeys(self.layout.partition_by, _NULL_PARTITION)
+        if self.layout.keys:
+            rows = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
+            partitions = {BUCKET: f"0of{TABLE_BUCKETS.get(self.spark)}"}
+        self._writer(rows).partitionBy(*partitions).save(draft.path)
+        if partitions and not draft.names("*=*", most=1):
+            # An empty file keeps the schema readable.
+            empty = draft / "/".join(map("=".join, partitions.items()))
+            self._writer(rows.drop(*partitions).limit(0)).save(empty.path)
+        return draft
+
+    def _swap_in(self, own: bool) -> Table:
+        """Put in place what is staged in full: the whole table, or some of its buckets."""
+        whole, buckets = self._staging / "whole", self._staging / "buckets"
+        moves = [(whole, self._folder)] if whole.exists() else []
+        for staged, target in moves + [(buckets / name, self._folder / name) for name in buckets.names("*=*")]:
+            self._retire(target, own=target.exists() and _placed.pop(target.path, None) == target.extent())
+            staged.move_to(target)
+            if own:
+                self._note_as_placed(target)
+        self._retire(buckets, own)
         return self
 
-    def _record(self) -> _Record:
-        name = self._records.last_name("*.json")
-        return _Record(**json.loads(self._records.read_text(name))) if name else _Record()
+    def _note_as_placed(self, folder: Folder) -> None:
+        for placed in (folder, *(folder / name for name in folder.names(f"{BUCKET}=*"))):
+            _placed[placed.path] = placed.extent()
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{_COMMIT}={number}"
+    def _retire(self, folder: Folder, own: bool) -> None:
+        if own:
+            folder.remove()
+        elif folder.exists():
+            folder.move_to(self._folder.beside("_replaced") / uuid.uuid4().hex)
 
 
 def save(rows: DataFrame, output: str, name: str, layout: Layout = Layout()) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from seriescast.functions.times import SECONDS_PER_DAY
 from seriescast.operators import experiments, telemetry
 from seriescast.operators.telemetry import CLIENT
 from seriescast.sources.tables import Layout, Table
@@ -24,7 +25,8 @@ def metric_windows(
 ) -> StreamingQuery:
     """Keep ten-second ``windows`` of calls per replica and client, correcting a window when a late call comes."""
     windows = telemetry.metric_windows(first_arrivals(telemetry.ended_calls(log), "call_id", "end_ts", max_delay))
-    table = Table(log.sparkSession, f"{output}/windows", Layout(keys=["window_start", *CLIENT]))
+    by_day = Layout(keys=["window_start", *CLIENT], bucket_by=f"unix_seconds(window_start) div {SECONDS_PER_DAY}")
+    table = Table(log.sparkSession, f"{output}/windows", by_day)
     return keep_current(windows, table, output, every)
 
 

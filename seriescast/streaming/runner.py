@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from seriescast.sources.tables import Table
@@ -27,17 +26,9 @@ def keep_current(aggregate: DataFrame, table: Table, output: str, every: str | N
     return start(aggregate, output, lambda changed, _: table.upsert(changed), every, "update")
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows of a micro-batch once for several writes.
-
-    They are computed even if every write is skipped as a replay, because only that commits the stream's state.
-    """
-    rows.persist().count()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream of one row per trigger, for jobs that look for their work themselves."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
 
 
 def first_arrivals(stream: DataFrame, identity: str, event_time: str, max_delay: str | None) -> DataFrame:

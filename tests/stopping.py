@@ -1,9 +1,10 @@
-"""Stopping a job at the worst moment: when a table's files are written but the write is not yet recorded."""
+"""Stopping a job at the worst moment: when a table's files are written but not yet in place."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 from unittest.mock import patch
 
@@ -15,14 +16,19 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_before_commit(table: str, after: int = 0) -> Iterator[None]:
-    """Let ``after`` writes to the named table succeed, and stop the next."""
-    publish, writes = Folder.publish_text, count()
+def stop_before_move(source: str, after: int = 0) -> Iterator[None]:
+    """Let ``after`` renames of folders whose path matches a pattern succeed, and stop the next."""
+    move, moves = Folder.move_to, count()
 
-    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
-        if folder.path.endswith(f"/{table}/_commits") and next(writes) == after:
-            raise Stopped(table)
-        publish(folder, name, text)
+    def move_or_stop(folder: Folder, target: Folder) -> None:
+        if re.search(source, folder.path) and next(moves) == after:
+            raise Stopped(folder.path)
+        move(folder, target)
 
-    with patch.object(Folder, "publish_text", publish_or_stop):
+    with patch.object(Folder, "move_to", move_or_stop):
         yield
+
+
+def stop_before_commit(table: str, after: int = 0) -> AbstractContextManager:
+    """Let ``after`` writes to the named table succeed, and stop the next."""
+    return stop_before_move(f"/_staging/{table}/[0-9a-f]+$", after)

@@ -9,7 +9,6 @@ from seriescast.jobs import datasets, history, reporting, serving
 from seriescast.operators.history import daily_samples, measured_days
 from seriescast.operators.series import station_series
 from seriescast.sources.readers import load, read_history_csv, read_request_files, read_table
-from seriescast.sources.tables import Table
 from tests import brute_force as bf
 from tests import odd_tables
 from tests.comparing import assert_same_rows, rows_of
@@ -84,8 +83,7 @@ def test_refreshed_samples_equal_a_rebuild_whatever_the_order_of_downloads(odd,
 
 def test_rolled_up_readings_read_back_as_a_history(spark, odd, output):
     daily = history.roll_up_readings(odd("sensor_readings"), output)
-    (folder,) = Table(spark, f"{output}/export").folders()
-    series = station_series(read_history_csv(spark, folder)).rows.drop("obs_id")
+    series = station_series(read_history_csv(spark, f"{output}/export")).rows.drop("obs_id")
     assert_same_rows(series, daily.select(F.col("sensor_id").alias("station_id"), "obs_date", "temp"))
 
 
@@ -93,7 +91,8 @@ def test_a_training_set_is_replaced_and_readable_by_split(spark, odd, odd_dir, o
     datasets.prepare_training_set(odd("observations").where("station_id = 1"), output)
     samples = datasets.prepare_training_set(odd("observations"), output)
     expected = [row for rows in bf.stations(odd_dir).values() for row in bf.samples(rows, 7, (0.9, 0.95))]
-    (folder,) = Table(spark, f"{output}/samples").folders()
+    folder = f"{output}/samples"
+    assert spark.read.parquet(folder).count() == len(expected)
     for split, rows in bf.grouped(expected, "split").items():
         assert ids(spark.read.parquet(f"{folder}/split={split}"), "obs_id") == sorted(row["obs_id"] for row in rows)
     bounds = ["station_id", "data_min", "data_max"]
@@ -110,7 +109,7 @@ def test_rejected_requests_are_quarantined_with_their_text(odd, output, stored):
 
 def test_each_request_gets_a_json_response_or_a_rejection(spark, odd, output, stored):
     answers = serving.serve_requests(odd("forecast_requests"), odd("saved_models"), output)
-    responses = spark.read.json(Table(spark, f"{output}/responses").folders())
+    responses = spark.read.json(f"{output}/responses")
     assert responses.dtypes == [("predicted_temperature", "string"), ("request_id", "bigint")]
     read_back = responses.select("request_id", F.col("predicted_temperature").cast("double").alias("predicted"))
     assert_same_rows(read_back, answers.where("error IS NULL").select("request_id", "predicted"))
@@ -128,18 +127,19 @@ def test_each_scheduled_run_leaves_one_result_per_file(spark, odd, odd_dir, outp
     run(north="20,21\nignored", south="25")
     with pytest.raises(Stopped), stop_before_commit("messages"):
         run(north="22,23", south="warm")
-    run()
-    (line,) = spark.read.text(Table(spark, f"{output}/messages").folders()).collect()
+    run(west="")
+    (line,) = spark.read.text(f"{output}/messages").collect()
     path, sentence = line.value.split("\t")
     predicted = bf.forecast_with_bounds(bf.usable_models(odd_dir)["shared"], [22, 23], 18.4, 32.2)
     assert path.endswith("north") and float(sentence.split()[3]) == pytest.approx(predicted)
-    assert [(row.file_path[-5:], row.error) for row in stored("failed").collect()] == [("south", "bad_input")]
+    failed = {row.file_path.rpartition("/")[2]: row.error for row in stored("failed").collect()}
+    assert failed == {"south": "bad_input", "west": "bad_input"}
 
 
-def test_a_path_with_line_breaks_stays_on_its_line(frame, odd, output, stored):
+def test_a_path_with_line_breaks_stays_on_its_line(spark, frame, odd, output):
     files = frame("request_files", [{"version_id": 1, "file_path": "a\tb\n\\", "model_id": "shared", "content": "20"}])
     serving.forecast_from_files(files, odd("saved_models"), output)
-    assert [row.value.split("\t")[0] for row in stored("messages").collect()] == [r"a\tb\n\\"]
+    assert [row.value.split("\t")[0] for row in spark.read.text(f"{output}/messages").collect()] == [r"a\tb\n\\"]
 
 
 def test_stations_without_a_model_are_reported(odd, output, stored):
@@ -149,10 +149,10 @@ def test_stations_without_a_model_are_reported(odd, output, stored):
 
 def test_a_forecast_replaces_only_that_of_the_same_day(frame, odd, output, stored):
     runs = [
-        serving.forecast_next_day(frame("observations", odd_tables.history({3: temps})), odd("saved_models"), output)
-        for temps in ([20.0], [20.0, 21.0], [20.0, 28.0])
+        rows_of(serving.forecast_next_day(frame("observations", history), odd("saved_models"), output).drop("error"))
+        for history in (odd_tables.history({3: temps}) for temps in ([20.0], [20.0, 21.0], [20.0, 28.0]))
     ]
-    assert_same_rows(stored("forecasts"), runs[0].union(runs[2]).drop("error"))
+    assert_same_rows(stored("forecasts"), runs[0] + runs[2])
 
 
 def test_published_models_keep_their_values(odd, odd_dir, output, stored):
@@ -174,14 +174,14 @@ def test_one_experiment_can_be_read_from_a_rewritten_ledger(spark, odd, output):
         assert ids(entries, "entry_id") == ids(metrics.join(own, "run_id"), "entry_id")
 
 
-def test_a_second_promotion_changes_nothing(spark, odd, output, stored):
+def test_a_second_promotion_changes_nothing(odd, output, stored):
     inputs = odd("saved_models"), odd("training_runs"), odd("run_metrics")
     decisions = reporting.promote_models(*inputs, output)
     assert ids(decisions.where("promoted"), "model_id") == ["one-2"]
-    folders = Table(spark, f"{output}/serving").folders()
+    files, decided = stored("serving").inputFiles(), rows_of(decisions.select("station_id", "model_id"))
     reporting.promote_models(*inputs, output)
-    assert Table(spark, f"{output}/serving").folders() == folders
-    assert_same_rows(stored("serving"), decisions.select("station_id", "model_id"))
+    assert stored("serving").inputFiles() == files
+    assert_same_rows(stored("serving"), decided)
 
 
 def test_a_metrics_snapshot_replaces_the_earlier_one(odd, output, stored):

@@ -1,16 +1,19 @@
-"""Result tables change atomically, and scratch space follows the session's setting."""
+"""Result tables are plain folders that survive a stop, and scratch space follows the session's setting."""
 
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from seriescast.sources import tables
-from seriescast.sources.readers import read_table
+from seriescast.session import TABLE_BUCKETS
 from seriescast.sources.scratch import materialize, scratch_path
-from seriescast.sources.tables import Layout, Table
+from seriescast.sources.tables import Layout, Table, save
+from tests.stopping import Stopped, stop_before_move
+
+KEYED = Layout(keys=["key"], newest_by=["version"])
 
 
 @pytest.fixture
@@ -18,66 +21,91 @@ def rows(spark):
     return lambda *values: spark.createDataFrame(list(values), "key int, version int, text string").coalesce(1)
 
 
-def content(table: Table) -> list[tuple]:
-    return sorted(map(tuple, read_table(table.spark, table.path).collect()))
+@pytest.fixture
+def path(output) -> str:
+    return f"{output}/table"
+
+
+def content(path: str) -> list[tuple]:
+    """What a reader that knows nothing of this library sees."""
+    return sorted(tuple(row.values()) for row in pq.read_table(path, columns=["key", "version", "text"]).to_pylist())
+
 
+def data_files(folder: str) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
 
-def test_replacing_leaves_earlier_readers_and_foreign_files_alone(spark, output, rows):
-    table = Table(spark, output)
-    assert not table.exists()
-    earlier = table.replace(rows((1, 1, "old"))).read()
-    Path(output, "notes.txt").write_text("kept")
-    table.replace(rows((2, 1, "new")))
-    assert content(table) == [(2, 1, "new")]
-    assert [row.text for row in earlier.collect()] == ["old"]
-    assert Path(output, "notes.txt").exists()
-    assert (table.superseded(), table.folders()) == ([f"{output}/commit=1"], [f"{output}/commit=2"])
 
+def test_after_three_writes_only_the_last_is_left(output, path, rows):
+    for version in range(3):
+        save(rows((1, version, "row")), output, "table")
+    assert content(path) == [(1, 2, "row")]
+    assert len(data_files(output)) == 1
 
-def test_a_writer_clears_only_its_own_outdated_commits(spark, output, rows):
-    Table(spark, output).replace(rows((1, 1, "from an earlier run")))
-    table = Table(spark, output)
-    for version in range(2, 6):
-        table.replace(rows((1, version, "own")))
-    assert sorted(path.name for path in Path(output).glob("commit=*")) == ["commit=1", "commit=4", "commit=5"]
 
+def test_what_this_application_did_not_write_is_set_aside(output, path, rows):
+    rows((1, 1, "from an earlier run")).write.parquet(path)
+    save(rows((1, 2, "own")), output, "table")
+    Path(path, "notes.txt").write_text("kept")
+    save(rows((1, 3, "own")), output, "table")
+    assert content(path) == [(1, 3, "own")]
+    assert len(data_files(f"{output}/_replaced")) == 2 and any(Path(output, "_replaced").rglob("notes.txt"))
 
-def test_a_failed_write_changes_nothing(spark, output, rows):
-    table = Table(spark, output).replace(rows((1, 1, "old")))
+
+def test_a_failed_write_changes_nothing(spark, path, rows):
+    table = Table(spark, path).replace(rows((1, 1, "old")))
     with pytest.raises(PySparkException):
         table.replace(rows((2, 1, "lost")).withColumn("text", F.raise_error("text").cast("string")))
-    rows((3, 1, "written but never recorded")).write.parquet(f"{output}/commit=3")
-    assert content(table) == [(1, 1, "old")]
-    assert content(table.append(rows((4, 1, "new")))) == [(1, 1, "old"), (4, 1, "new")]
+    assert content(path) == [(1, 1, "old")]
 
 
-def test_the_newest_version_wins_across_compactions(spark, output, rows, monkeypatch):
-    monkeypatch.setattr(tables, "_MAX_LIVE_COMMITS", 2)
-    table = Table(spark, output, Layout(keys=["key"], newest_by=["version"]))
+def test_the_newest_version_wins(spark, output, path, rows):
+    table = Table(spark, path, KEYED)
     for row in [(1, 5, "newest"), (2, None, "unversioned"), (2, 1, "first"), (1, 4, "late"), (2, 1, "second")]:
         table.upsert(rows(row))
-        assert len(table.folders()) <= 2
-    assert content(table) == [(1, 5, "newest"), (2, 1, "second")]
+    assert content(path) == [(1, 5, "newest"), (2, 1, "second")]
+    assert data_files(output) == data_files(path)
+
+
+def test_an_upsert_rewrites_and_a_lookup_reads_only_their_buckets(spark, path, rows, configure):
+    Table(spark, path, KEYED).upsert(rows(*((key, 1, "old") for key in range(100))))
+    before = data_files(path)
+    configure(TABLE_BUCKETS.key, 3)
+    table = Table(spark, path, KEYED).upsert(rows((7, 2, "new")))
+    assert (len(before), len(before - data_files(path)), len(content(path))) == (TABLE_BUCKETS.default, 1, 100)
+    found = table.read(rows((7, 0, "")).select("key"))
+    assert found.collect() == [(7, 2, "new")] and "(key_bucket" in found._jdf.queryExecution().toString()
+
+
+def test_a_stop_between_two_renames_is_completed_by_the_next_writer(spark, path, rows):
+    old, new = ([(key, version, "row") for key in range(20)] for version in (1, 2))
+    table = Table(spark, path, KEYED).upsert(rows(*old))
+    with pytest.raises(Stopped), stop_before_move("/buckets/", after=2):
+        table.upsert(rows(*new))
+    assert set(content(path)) < {*old, *new}
+    Table(spark, path, KEYED)
+    assert content(path) == new
 
 
-def test_a_replayed_batch_is_appended_once(spark, output, rows):
-    table = Table(spark, output, Layout(format="json"))
+def test_a_replayed_batch_is_appended_once(spark, path, rows):
+    table = Table(spark, path)
     for batch_id in (0, 0, 1, 1):
         table.append(rows((batch_id, 1, "row")), batch_id)
-    assert content(table) == [(0, 1, "row"), (1, 1, "row")]
+    assert content(path) == [(0, 1, "row"), (1, 1, "row")]
 
 
-def test_an_empty_partitioned_table_keeps_its_schema(spark, output, rows):
-    table = Table(spark, output, Layout(keys=["key"], partition_by=["version"])).upsert(rows()).upsert(rows())
-    assert (table.read().dtypes, content(table)) == (rows().dtypes, [])
-    assert content(table.upsert(rows((1, 2, "row")))) == [(1, 2, "row")]
+def test_an_empty_table_keeps_its_schema(spark, output, path, rows):
+    assert save(rows(), output, "parts", Layout(partition_by=["version"])).dtypes == rows().dtypes
+    assert spark.read.parquet(f"{output}/parts").count() == 0
+    Table(spark, path, KEYED).upsert(rows()).upsert(rows())
+    table = Table(spark, path, KEYED)
+    assert (table.read().dtypes, content(path)) == (rows().dtypes, [])
+    table.upsert(rows((1, 2, "row")))
+    assert content(path) == [(1, 2, "row")]
 
 
-def test_misuse_is_reported(spark, output, rows):
-    with pytest.raises(FileNotFoundError):
-        Table(spark, output).read()
+def test_an_upsert_needs_keys(spark, path, rows):
     with pytest.raises(ValueError, match="no keys"):
-        Table(spark, output).upsert(rows())
+        Table(spark, path).upsert(rows())
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
