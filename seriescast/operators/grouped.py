@@ -82,6 +82,15 @@ def flat_values(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return arrays.flatten().to_numpy(zero_copy_only=False), arrays.value_lengths().fill_null(0).to_numpy()
 
 
+def plain_values(row: pa.StructScalar) -> dict:
+    """A struct as Python values. Arrays of floats become NumPy arrays without a copy."""
+    values = {}
+    for name, value in row.items():
+        numeric = value.is_valid and pa.types.is_list(value.type) and pa.types.is_floating(value.type.value_type)
+        values[name] = value.values.to_numpy() if numeric else value.as_py()
+    return values
+
+
 def _blank(head: StructType) -> Column:
     """A filler with empty arrays. Spark's Arrow writer takes quadratic time over a long run of null arrays."""
     values = ", ".join("array()" if isinstance(field.dataType, ArrayType) else "null" for field in head)
@@ -98,14 +107,9 @@ def _stretches(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[t
 
 
 def _head(piece: pa.RecordBatch, keys: list[str]) -> dict | None:
-    """The head as Python values. Arrays of doubles become NumPy arrays without a copy."""
     if piece["_row"][0].is_valid:
         return None
-    values = {key: piece[key][0].as_py() for key in keys}
-    for name, value in piece["_head"][0].items():
-        numeric = value.is_valid and pa.types.is_list(value.type) and pa.types.is_floating(value.type.value_type)
-        values[name] = value.values.to_numpy() if numeric else value.as_py()
-    return values
+    return {key: piece[key][0].as_py() for key in keys} | plain_values(piece["_head"][0])
 
 
 def _chunks(pieces: Iterator[pa.RecordBatch], keys: list[str], size: int) -> Iterator[pa.Table]:

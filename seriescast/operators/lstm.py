@@ -9,14 +9,13 @@ forget, candidate, output.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 
 from seriescast.operators.grouped import ship_to_workers
 
 _BIASES = 2
-# Weights and both Adam moments travel as doubles in one row, and Spark's rows end at 2 GiB.
-_MAX_PARAMETERS = 80_000_000
 # Work is cut into pieces that stay in cache: this many (unit, sample) pairs scored, or parameters updated.
 _TILE_CELLS = 8_192
 _UPDATE_CHUNK = 32_768
@@ -31,8 +30,6 @@ class Network:
     def __init__(self, hidden_size: int, num_layers: int, dtype: np.dtype):
         widths = [_BIASES + (hidden_size if layer else 1) + hidden_size for layer in range(num_layers)]
         count = 4 * hidden_size * sum(widths) + hidden_size + 1
-        if count > _MAX_PARAMETERS:
-            raise MemoryError(f"a table row cannot hold {count} parameters")
         self.hidden_size, self.values = hidden_size, _zeros(dtype, count)
         *layers, self.head = np.split(self.values, 4 * hidden_size * np.cumsum(widths))
         self.layers = [layer.reshape(4 * hidden_size, -1) for layer in layers]
@@ -235,7 +232,8 @@ def _columns(dtype: np.dtype, *shape: int) -> np.ndarray:
 def _zeros(dtype: np.dtype, *shape: int) -> np.ndarray:
     """Zeros that start on a cache line, so that vector loads do not straddle two."""
     size = math.prod(shape) * np.dtype(dtype).itemsize
-    memory = np.zeros(size + _CACHE_LINE_BYTES, np.uint8)
+    # NumPy reports a size beyond the address space as a bad value rather than as a lack of memory.
+    memory = np.zeros(min(size + _CACHE_LINE_BYTES, sys.maxsize), np.uint8)
     return np.ndarray(shape, dtype, memory, -memory.ctypes.data % _CACHE_LINE_BYTES)
 
 

@@ -16,6 +16,7 @@ SALT = "_salt"
 # This bounds the list of hot keys that is collected and broadcast. A key left off it has under 0.01% of the rows.
 _MAX_HOT_KEYS = 10_000
 _HEAVY_COPIES = 256
+_PAGE_ROWS = 1_000
 
 
 @dataclass(frozen=True)
@@ -88,3 +89,16 @@ def salted_join(
     if salting is None:
         return rows.join(lookup, list(keys), how)
     return salting.scatter(rows, identity).join(salting.replicate(lookup), [*keys, SALT], how).drop(SALT)
+
+
+def with_every(rows: DataFrame, others: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Each row once with each of the narrow rows ``others``, of which there may be any number.
+
+    They are listed on pages of bounded size, and every row looks up every page. A single page is broadcast.
+    """
+    n_pages = others.count() // _PAGE_ROWS + 1
+    pages = others.withColumn("_page", F.pmod(F.hash(*others.columns), F.lit(n_pages)))
+    readers = rows.withColumn("_page", F.explode(F.sequence(F.lit(0), F.lit(n_pages - 1))))
+    if n_pages == 1:
+        return readers.join(F.broadcast(pages), "_page").drop("_page")
+    return salted_join(readers, pages, ["_page"], identity).drop("_page")

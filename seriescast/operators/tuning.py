@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriescast.operators.fitting import fit, shard_count, unstarted
+from seriescast.operators.fitting import all_passes, fit_by_shards, fit_whole, unstarted
 from seriescast.operators.learners import FullBatchTuning
 from seriescast.operators.model_store import flat_weights
 from seriescast.operators.skew import salted_join
-from seriescast.sources.scratch import materialize, scratch_path
+from seriescast.session import TASK_SAMPLES
+from seriescast.sources.scratch import WIDE_ROWS, materialize, scratch_path
+from seriescast.sources.tables import Layout, Table
 
 
 @dataclass(frozen=True)
@@ -35,10 +37,13 @@ def tune(scaled_samples: DataFrame, identity: str, models: DataFrame, tuning: Tu
     demand = states.select("model_id", F.col("n_train").alias("count"))
     run_of_model = states.select("model_id", "run_id", "n_shards")
     placed = salted_join(samples, run_of_model, ["model_id"], ["slot"], demand=demand).withColumns(
-        {"shard": F.pmod(F.hash("slot"), F.col("n_shards")), "is_train": F.lit(True)}
+        {"shard": F.pmod(F.hash("slot"), F.col("n_shards")), "is_test": F.lit(False)}
     )
-    instalments = fit(placed, states, FullBatchTuning(), scratch_path(models.sparkSession, "progress"))
-    return materialize(reduce(DataFrame.union, instalments, states.limit(0)), "tuned", wide=True)
+    spark, learner, single = models.sparkSession, FullBatchTuning(), F.col("n_shards") == 1
+    progress = Table(spark, scratch_path(spark, "progress"), Layout(options=WIDE_ROWS))
+    small = fit_whole(placed.where(single), states.where(single), partial(all_passes, learner))
+    large = fit_by_shards(placed.where(~single), states.where(~single), learner, progress)
+    return materialize(small.union(large), "tuned", wide=True)
 
 
 def tuning_report(states: DataFrame, tuning: Tuning) -> DataFrame:
@@ -58,7 +63,7 @@ def _initial_states(samples: DataFrame, models: DataFrame, tuning: Tuning) -> Da
     runs = samples.groupBy("model_id").agg(
         F.md5(F.concat_ws("/", "model_id", digest, F.lit(repr(tuning)))).alias("run_id"),
         F.count("*").alias("n_train"),
-        shard_count(samples.sparkSession, F.count("*")).alias("n_shards"),
+        F.ceil(F.count("*") / TASK_SAMPLES.get(samples.sparkSession)).cast("int").alias("n_shards"),
     )
     saved = models.select(
         "model_id",

@@ -6,18 +6,23 @@ from statistics import median
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from seriescast.jobs import sweeps, training, upkeep
-from seriescast.operators import experiments
+from seriescast.jobs.trainer import TrainingPlan
+from seriescast.operators import experiments, runs
 from seriescast.operators.model_store import current_models
 from seriescast.operators.runs import Recipe
-from seriescast.operators.series import station_series, table_series
+from seriescast.operators.samples import Features
+from seriescast.operators.series import sensor_series, station_series, table_series
 from seriescast.plans import training as plans
-from seriescast.session import SHARD_ROWS
-from seriescast.sources.readers import load_all, read_table
+from seriescast.session import TASK_SAMPLES
+from seriescast.sources.readers import load_all, read_downloads_csv, read_history_csv, read_stream, read_table
+from seriescast.streaming import monitoring
 from tests import brute_force as bf
 from tests import odd_tables
 from tests.comparing import assert_same_rows, rows_of
+from tests.stopping import Stopped, stop_before_commit
 
 SPLITS = ("train", "test", "val")
 
@@ -55,15 +60,13 @@ def assert_most_learned(errors: dict[int, float], series: dict, cuts=(0.7, 0.85)
     assert bf.mean(errors[key] < 0.7 * spread for key, spread in long.items()) >= 0.5
 
 
-@pytest.mark.parametrize("n_shards", [1, 3])
-def test_a_model_beats_persistence_on_its_holdout(frame, output, configure, stored, n_shards):
-    # An epoch advances a model by the steps of one shard, so each shard gets a whole series' worth of days.
-    configure(SHARD_ROWS.key, 897)
-    temps = odd_tables.seasonal(897 * n_shards, seed=3)
+@pytest.mark.parametrize("task_samples", [TASK_SAMPLES.default, 400])
+def test_a_model_beats_persistence_on_its_holdout(frame, output, configure, task_samples):
+    configure(TASK_SAMPLES.key, task_samples)
+    temps = odd_tables.seasonal(897, seed=3)
     series = station_series(frame("observations", odd_tables.history({1: temps})))
     recipe = Recipe(hidden_size=16, lr=0.02, epochs=10, batch_size=8)
     (report,) = rows_of(training.fit_models(series, output, recipe=recipe))
-    assert [state["n_shards"] for state in stored("states")] == [n_shards]
     assert report["val_mae"] < 0.6 * np.abs(np.diff(temps))[-report["n_val"] :].mean()
 
 
@@ -121,6 +124,63 @@ def test_blocks_and_salts_change_no_download_prediction(spark, odd_dir, tmp_path
     assert_same_rows(predict("spread"), plain)
 
 
+def test_two_csv_folders_without_stations_give_predictions(spark, tmp_path, output, stored):
+    for name, days in {"history": range(60), "last30": range(60, 90)}.items():
+        (tmp_path / name).mkdir()
+        lines = (f"{odd_tables.day(number)},{20 + number % 7}" for number in days)
+        (tmp_path / name / f"{name}.csv").write_text("\n".join(["datetime,temp", *lines]))
+    (tmp_path / "last30" / "elsewhere.csv").write_text("temp,station_id,datetime\n20,5,2024-01-01\n")
+    inputs = read_history_csv(spark, f"{tmp_path}/history"), read_downloads_csv(spark, f"{tmp_path}/last30")
+    assert training.train_and_score_downloads(*inputs, output, recipe=Recipe(hidden_size=2, epochs=1)).count() == 25
+    assert stored("stations_without_model") == [{"station_id": 5, "n_rows": 1}]
+
+
+def test_a_sweep_learns(run, given_dir):
+    tried = bf.grouped((row for row in run(plans.tracked_sweep, given_dir) if row["n_train"] >= 500), "station_id")
+
+    def has_learned(row: dict) -> bool:
+        labels = np.array([sample["actual"] for sample in bf.samples(bf.stations(given_dir)[row["station_id"]], 7)])
+        train = labels[: row["n_train"]]
+        return row["train_mae"] < 0.7 * np.abs(train - train.mean()).mean()
+
+    assert bf.mean(any(map(has_learned, rows)) for rows in tried.values()) >= 0.5
+
+
+def test_a_sweep_takes_any_number_of_configurations(spark, frame):
+    settings = {"hidden_size": F.lit(1), "lr": F.lit(0.1), "epochs": F.lit(1), "cut1": F.lit(0.5), "cut2": F.lit(0.7)}
+    configs = spark.range(10_500).select(F.col("id").cast("string").alias("config_name")).withColumns(settings)
+    series = station_series(frame("observations", odd_tables.history({1: odd_tables.seasonal(12, 1)})))
+    plan = TrainingPlan.per_series(series, Features(), runs.recipes_of(configs))
+    assert plan.planned.select("run_id").distinct().count() == 10_500 and plan.samples.count() == 5 * 10_500
+
+
+def test_a_live_sweep_can_be_followed_and_logs_each_entry_once(spark, frame, output, tmp_path, stored):
+    observations = frame("observations", odd_tables.history({1: odd_tables.seasonal(19_997, 1), 2: [20.0] * 9}))
+    settings = {"hidden_size": 2, "lr": 0.01, "cut1": 0.8, "cut2": 0.9}
+    configs = frame("sweep_configs", [settings | {"config_name": str(epochs), "epochs": epochs} for epochs in (1, 3)])
+    with pytest.raises(Stopped), stop_before_commit("progress", after=1):
+        sweeps.live_sweep(observations, configs, output)
+    assert {(row["run_name"], row["status"]) for row in stored("runs")} == {("1", "FINISHED"), ("3", "RUNNING")}
+    so_far = read_stream(spark, f"{output}/metrics", "run_metrics")
+    monitoring.run_progress(so_far, f"{tmp_path}/live").awaitTermination()
+    assert read_table(spark, f"{tmp_path}/live/progress").groupBy().sum("n_entries").first()[0] == 2 * (251 + 1) + 2
+
+    log = sweeps.live_sweep(observations, configs, output)
+    entries = rows_of(log.where("station_id = 1 AND config_name = '3'").orderBy("entry_no"))
+    epoch = [*(("Batch Loss", n, 64) for n in range(249)), ("Batch Loss", 249, 56), ("Validation Loss", None, 1_999)]
+    expected = [*((step, *entry) for step in range(3) for entry in epoch), (0, "Error", None, 1_999)]
+    assert [(row["step"], row["metric"], row["batch_no"], row["n_samples"]) for row in entries] == expected
+    assert [row["entry_no"] for row in entries] == list(range(len(expected)))
+    assert [row["logged_at"] for row in entries] == sorted({row["logged_at"] for row in entries})
+    assert {row["status"] for row in stored("runs")} == {"FINISHED"}
+
+    blocks = bf.grouped(stored("running_loss"), "run_id", "epoch")[entries[0]["run_id"], 0]
+    means = {number: bf.mean(row["metric_value"] for row in entries[100 * number :][:100]) for number in (0, 1)}
+    assert {row["block_no"]: row["mean_loss"] for row in blocks} == pytest.approx(means)
+    sweeps.tracked_sweep(observations, configs, straight := f"{tmp_path}/straight")
+    assert_same_rows(*(read_table(spark, f"{path}/metrics").drop("logged_at") for path in (output, straight)))
+
+
 def test_a_sweep_tracks_every_valid_run_once(spark, run, odd_dir, output, stored):
     report = run(plans.tracked_sweep, odd_dir)
     tables = {name: stored(name) for name in ("runs", "metrics", "models")}
@@ -214,6 +274,23 @@ def test_every_sensor_gets_a_model(run, given_dir):
     sizes = {sensor: len(train_deviations(bf.samples(rows, 7))) for sensor, rows in sensors.items()}
     assert {sensor: row["n_train"] for sensor, row in report.items()} == {s: n for s, n in sizes.items() if n}
     assert_most_learned({sensor: row["train_mae"] for sensor, row in report.items()}, sensors, min_labels=1_000)
+    longest = max(sizes, key=sizes.get)
+    assert report[longest]["train_mae"] < 0.7 * bf.mean(train_deviations(bf.samples(sensors[longest], 7)))
+
+
+def test_a_sensor_and_a_pool_of_several_shards_are_learned(spark, frame, tmp_path):
+    temps = odd_tables.seasonal(26_000, seed=5)
+    times = (odd_tables.START + timedelta(minutes=number) for number in range(len(temps)))
+    readings = [{"reading_id": n, "sensor_id": 1, "read_at": at, "temp": temps[n]} for n, at in enumerate(times)]
+    (sensor,) = rows_of(training.fit_models(sensor_series(frame("sensor_readings", readings)), f"{tmp_path}/sensor"))
+    assert sensor["train_mae"] < 0.7 * bf.mean(train_deviations(bf.samples(readings, 7)))
+
+    days = odd_tables.history({station: temps[station * 1_000 :][:1_000] for station in range(26)})
+    pooled = training.fit_shared_model(station_series(frame("observations", days)), f"{tmp_path}/pool")
+    stations = bf.series(days, "obs_id", "station_id").values()
+    spread = sum(sum(train_deviations(bf.samples(rows, 7))) for rows in stations)
+    assert sum(row.mae * row.n_samples for row in pooled.where("split = 'train'").collect()) < 0.7 * spread
+    assert [read_table(spark, f"{tmp_path}/{name}/states").first().n_shards for name in ("sensor", "pool")] == [3, 3]
 
 
 def test_resumed_training_records_each_epoch_once(run, given_dir):
@@ -229,7 +306,7 @@ def test_resumed_training_records_each_epoch_once(run, given_dir):
 
 @pytest.mark.parametrize("shard_rows", [1_000, 30])
 def test_fine_tuning_takes_exact_steps_on_any_number_of_shards(run, odd_dir, stored, configure, shard_rows):
-    configure(SHARD_ROWS.key, shard_rows)
+    configure(TASK_SAMPLES.key, shard_rows)
     report = run(plans.fine_tune_saved_models, odd_dir)
     tuned, expected = bf.grouped(stored("models"), "station_id"), []
     for station, model in bf.current_models(odd_dir).items():
