@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seriescast.functions.messages import forecast_response, on_one_line, response_member
 from seriescast.functions.scaling import Bounds
 from seriescast.operators import forecasting, requests
-from seriescast.operators.model_store import with_verdict, without_scaling
+from seriescast.operators.model_store import CurrentModels, with_verdict, without_scaling
 from seriescast.operators.requests import SCHEDULED_BOUNDS, SERVICE_BOUNDS
 from seriescast.operators.scoring import score
 from seriescast.operators.series import dated
@@ -57,22 +57,29 @@ def forecast_from_files(
     Each call replaces the ``results``, the ``failed`` files and the text ``messages``, one ``path<TAB>sentence`` each.
     """
     results = save(requests.answer_files(files, models, bounds, latest_only=True), output, "results")
-    line = F.concat_ws("\t", on_one_line("file_path"), "message").alias("value")
-    save(results.where(F.col("error").isNull()).select(line), output, "messages", Layout(format="text"))
+    publish_messages(results, output)
     save(rejections(results), output, "failed")
     return results
 
 
+def publish_messages(results: DataFrame, output: str) -> None:
+    """Replace the text ``messages`` by one line ``path<TAB>sentence`` for each result that has a message."""
+    line = F.concat_ws("\t", on_one_line("file_path"), "message").alias("value")
+    save(results.where(F.col("message").isNotNull()).select(line), output, "messages", Layout(format="text"))
+
+
 def score_downloads(downloads: DataFrame, models: DataFrame, output: str) -> DataFrame:
     """Write the current models' ``predictions`` for new downloads, and the ``stations_without_model``."""
-    save(forecasting.stations_without_model(downloads, models), output, "stations_without_model")
-    return save(forecasting.score_downloads(downloads, models), output, "predictions")
+    current = CurrentModels.of(models)
+    save(forecasting.stations_without_model(downloads, current.catalog), output, "stations_without_model")
+    return save(forecasting.score_downloads(downloads, current), output, "predictions")
 
 
 def forecast_next_day(observations: DataFrame, models: DataFrame, output: str) -> DataFrame:
     """Forecast each station's next day as ``latest``, and upsert the successes into all ``forecasts`` so far."""
     latest = save(forecasting.next_day(dated(observations), models), output, "latest")
-    forecasts = Table(latest.sparkSession, f"{output}/forecasts", Layout(keys=["station_id", "target_date"]))
+    layout = Layout(keys=["station_id", "target_date"], bucket_by="target_date")
+    forecasts = Table(latest.sparkSession, f"{output}/forecasts", layout)
     forecasts.upsert(latest.where(F.col("error").isNull()).drop("error"))
     return latest
 

@@ -9,7 +9,7 @@ from seriescast.functions.splits import Cuts
 from seriescast.jobs.trainer import TrainingPlan, store_models
 from seriescast.operators import degradation, forecasting, history, runs
 from seriescast.operators.history import STATION_DAY
-from seriescast.operators.model_store import station_models
+from seriescast.operators.model_store import CurrentModels
 from seriescast.operators.runs import Recipe
 from seriescast.operators.samples import Features
 from seriescast.operators.series import STATION
@@ -28,9 +28,9 @@ def fine_tune(downloads: DataFrame, models: DataFrame, output: str, steps: int =
 
     The tuned ``models`` keep their scalers and get new ids. The ``report`` has the loss before and after.
     """
-    tuning = Tuning(steps, lr)
-    samples = forecasting.with_saved_scaling(forecasting.download_samples(downloads, models))
-    states = tune(samples, "line_id", station_models(models), tuning)
+    tuning, current = Tuning(steps, lr), CurrentModels.of(models)
+    samples = forecasting.with_saved_scaling(forecasting.download_samples(downloads, current.catalog))
+    states = tune(samples, "line_id", current.with_weights(), tuning)
     store_models(runs.as_models(states.where(F.col("failure").isNull()), STATION), output)
     return save(tuning_report(states, tuning), output, "report")
 

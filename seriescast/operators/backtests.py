@@ -2,35 +2,36 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.functions.errors import bias, mae, mse, residual
 from seriescast.functions.scaling import LABEL, scale
 from seriescast.functions.splits import LONG_HOLDOUT, TEST, VAL, Cuts
-from seriescast.functions.values import all_present, array_mean, last_values, quotient
-from seriescast.operators.model_store import current_models, most_lags, station_models, usable
+from seriescast.functions.values import array_mean, quotient
+from seriescast.operators.forecasting import download_samples, lagged_parts
+from seriescast.operators.model_store import CurrentModels, station_models, usable
 from seriescast.operators.ordered import OrderedSeries
-from seriescast.operators.samples import is_complete, numbered, samples, with_lags
+from seriescast.operators.samples import is_complete, numbered, own_lags, samples
 from seriescast.operators.scoring import score, score_ahead, station_demand
-from seriescast.operators.series import STATION, download_series
-from seriescast.operators.skew import salted_join
+from seriescast.operators.series import STATION
+from seriescast.operators.skew import salted_join, with_every
 from seriescast.sources.scratch import materialize
 
 STATION_MODEL = ["station_id", "model_id"]
 
-_MODELS_PER_PAGE = 1_000
-
 
-def current_samples(series: OrderedSeries, models: DataFrame, cuts: Cuts) -> DataFrame:
+def current_samples(series: OrderedSeries, current: CurrentModels, cuts: Cuts) -> DataFrame:
     """Each station's samples for its current model, numbered and with their ``split``."""
-    current = current_models(models).select(*STATION_MODEL, "n_lags", _label_entry())
-    return _split_samples(with_lags(series, most_lags(models)).join(current), cuts)
+    return _split_samples(series, current.catalog.select(*STATION_MODEL, "n_lags", _label_entry()), cuts)
 
 
 def predictions(series: OrderedSeries, models: DataFrame, cuts: Cuts = LONG_HOLDOUT) -> DataFrame:
     """Every sample's one-step forecast by the station's current model, from true lags."""
-    scored = _score(series, current_samples(series, models, cuts), models, "split", "actual")
+    current = CurrentModels.of(models)
+    scored = _score(series, current_samples(series, current, cuts), current, "split", "actual")
     return scored.drop("has_model", "output").withColumn("residual", residual())
 
 
@@ -41,10 +42,10 @@ def errors_by_split(series: OrderedSeries, models: DataFrame, cuts: Cuts = LONG_
     """
     shape = ["station_id", "n_lags"]
     catalog = materialize(station_models(models).select(*shape, "model_id", _label_entry()), "catalog")
-    lagged = with_lags(series, most_lags(models)).join(catalog.select(*shape).distinct()).subdivide("n_lags")
+    shared_samples = _split_samples(series, catalog.select(*shape).distinct(), cuts, "n_lags")
     demand = catalog.join(series.rows.groupBy(*STATION).count(), "station_id")
     work = demand.groupBy(*shape).agg(F.sum("count").alias("count"))
-    pairs = salted_join(_split_samples(lagged, cuts), catalog, shape, ["pos"], demand=work)
+    pairs = salted_join(shared_samples, catalog, shape, ["pos"], demand=work)
     windows = pairs.select(*STATION_MODEL, "pos", "split", "actual", _scaled_label(), "x")
     scored = score(windows, station_models(models), ["pos"], demand)
     return scored.groupBy("model_id", "split", "station_id").agg(
@@ -59,10 +60,11 @@ def validation_loss(
     series: OrderedSeries, models: DataFrame, cuts: Cuts = LONG_HOLDOUT, batch_size: int = 64
 ) -> DataFrame:
     """The test split's loss as training reports it, where a short last batch weighs fully, beside the true mean."""
-    test = current_samples(series, models, cuts).where(F.col("split") == TEST)
+    current = CurrentModels.of(models)
+    test = current_samples(series, current, cuts).where(F.col("split") == TEST)
     batch_no = quotient(cuts.position_in_split(), batch_size).alias("batch_no")
     batches = (
-        _score(series, test, models, batch_no, _scaled_label())
+        _score(series, test, current, batch_no, _scaled_label())
         .groupBy(*STATION_MODEL, "batch_no")
         .agg(F.count("*").alias("size"), mse(residual("output", "y_scaled")).alias("loss"))
     )
@@ -93,9 +95,10 @@ def baseline_errors(series: OrderedSeries, n_lags: int = 7, cuts: Cuts = LONG_HO
 
 def skill(series: OrderedSeries, models: DataFrame, cuts: Cuts = LONG_HOLDOUT) -> DataFrame:
     """The holdout error of each current model beside the baselines'. Positive ``skill`` beats persistence."""
-    holdout = current_samples(series, models, cuts).where(F.col("split") == VAL)
+    current = CurrentModels.of(models)
+    holdout = current_samples(series, current, cuts).where(F.col("split") == VAL)
     baselines = baseline_forecasts()
-    scored = _score(series, holdout, models, "actual", *(forecast.alias(name) for name, forecast in baselines.items()))
+    scored = _score(series, holdout, current, "actual", *(value.alias(name) for name, value in baselines.items()))
     errors = scored.groupBy(*STATION_MODEL).agg(
         F.count("*").alias("n_samples"),
         mae(residual()).alias("model_mae"),
@@ -108,10 +111,11 @@ def errors_by_horizon(
     series: OrderedSeries, models: DataFrame, horizon: int = 7, cuts: Cuts = LONG_HOLDOUT
 ) -> DataFrame:
     """How the error grows along recursive forecasts that start from every sample of the holdout."""
-    ahead = series.with_following("temp", horizon, "following")
-    holdout = current_samples(ahead, models, cuts).where(F.col("split") == VAL)
+    ahead, current = series.with_following("temp", horizon, "following"), CurrentModels.of(models)
+    holdout = current_samples(ahead, current, cuts).where(F.col("split") == VAL)
     starts = holdout.select(*STATION_MODEL, "pos", F.array_prepend("following", F.col("y")).alias("actuals"), "x")
-    steps = score_ahead(starts, station_models(models), ["pos"], horizon, station_demand(models, series.long_series()))
+    demand = station_demand(current.catalog, series.long_series())
+    steps = score_ahead(starts, current.with_weights(), ["pos"], horizon, demand)
     pairs = steps.withColumn("actual", F.element_at("actuals", F.col("horizon"))).where(F.col("actual").isNotNull())
     return pairs.groupBy("station_id", "horizon", "model_id").agg(
         F.count("*").alias("n_pairs"), mae(residual()), bias(residual())
@@ -124,12 +128,10 @@ def compare_on_downloads(downloads: DataFrame, models: DataFrame) -> DataFrame:
     lines = downloads.groupBy(*STATION).count()
     candidates = materialize(_candidates(lines, catalog), "candidates")
 
-    lagged = with_lags(download_series(downloads), most_lags(models)).rows.where(F.col("y").isNotNull())
+    common = download_samples(downloads, candidates.select(*STATION, F.col("common_lags").alias("n_lags")).distinct())
     work = candidates.groupBy(*STATION).agg(F.sum("count").alias("count"))
-    pairs = salted_join(lagged, candidates, STATION, ["line_id"], demand=work)
-    common = pairs.where(all_present(last_values("x", "common_lags")))
-    own_lags = last_values("x", "n_lags").alias("x")
-    windows = common.select(*STATION_MODEL, "is_current", "line_id", F.col("y").alias("actual"), own_lags)
+    pairs = salted_join(common.drop("n_lags"), candidates, STATION, ["line_id"], demand=work)
+    windows = pairs.select(*STATION_MODEL, "is_current", "line_id", F.col("y").alias("actual"), own_lags().alias("x"))
     demand = candidates.groupBy("model_id").agg(F.sum("count").alias("count"))
     scored = score(windows, usable(models), ["line_id"], demand)
     errors = scored.groupBy(*STATION_MODEL, "is_current").agg(F.count("*").alias("n_samples"), mae(residual()))
@@ -143,26 +145,21 @@ def compare_on_downloads(downloads: DataFrame, models: DataFrame) -> DataFrame:
 def _candidates(stations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each station's own and shared models, with ``is_current`` and the ``common_lags`` that suffice for them all."""
     own, shared = catalog.where(F.col("station_id").isNotNull()), catalog.where(F.col("station_id").isNull())
-    n_shared, shared_lags = shared.agg(F.count("*"), F.max("n_lags")).first()
+    (shared_lags,) = shared.agg(F.max("n_lags")).first()
     summary = own.groupBy(*STATION).agg(
         F.max("n_lags").alias("own_lags"), F.max(F.struct("saved_at", "model_id"))["model_id"].alias("current_id")
     )
     common_lags = F.greatest("own_lags", F.lit(shared_lags)).alias("common_lags")
     stations = stations.join(summary, "station_id", "left").select(*stations.columns, "current_id", common_lags)
-
-    # The shared models are listed on pages of bounded size, and every station looks up every page.
-    n_pages = n_shared // _MODELS_PER_PAGE + 1
-    pages = shared.select("model_id", "n_lags", F.pmod(F.hash("model_id"), F.lit(n_pages)).alias("page"))
-    readers = stations.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(n_pages - 1))))
-    with_shared = salted_join(readers, pages, ["page"], STATION).drop("page")
+    with_shared = with_every(stations, shared.select("model_id", "n_lags"), STATION)
     candidates = with_shared.unionByName(stations.join(own.drop("saved_at"), "station_id"))
     return candidates.withColumn("is_current", F.col("model_id").eqNullSafe(F.col("current_id"))).drop("current_id")
 
 
-def _split_samples(lagged: OrderedSeries, cuts: Cuts) -> DataFrame:
-    """The samples of rows that were lagged for the longest model, each taking its own ``n_lags`` nearest lags."""
-    complete = lagged.with_columns(x=last_values("x", "n_lags")).where(is_complete())
-    return numbered(complete).rows.withColumns({"split": cuts.split(), "actual": F.col("y")})
+def _split_samples(series: OrderedSeries, catalog: DataFrame, cuts: Cuts, *subkeys: str) -> DataFrame:
+    """The samples for each row of a catalog, with its ``n_lags``. ``subkeys`` tell a station's rows apart."""
+    parts = (numbered(part.subdivide(*subkeys).where(is_complete())).rows for part in lagged_parts(series, catalog))
+    return reduce(DataFrame.unionByName, parts).withColumns({"split": cuts.split(), "actual": F.col("y")})
 
 
 def _label_entry() -> Column:
@@ -173,6 +170,6 @@ def _scaled_label() -> Column:
     return scale(F.col("y"), F.col("label_entry")).alias("y_scaled")
 
 
-def _score(series: OrderedSeries, replayed: DataFrame, models: DataFrame, *kept: Column | str) -> DataFrame:
+def _score(series: OrderedSeries, replayed: DataFrame, current: CurrentModels, *kept: Column | str) -> DataFrame:
     windows = replayed.select(*STATION_MODEL, *series.order, *kept, "x")
-    return score(windows, station_models(models), series.order, station_demand(models, series.long_series()))
+    return score(windows, current.with_weights(), series.order, station_demand(current.catalog, series.long_series()))

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriescast.functions.scaling import scale, scale_window
-from seriescast.functions.values import all_present, finite, last_values
+from seriescast.functions.values import all_present, finite
 from seriescast.operators.history import downloaded_days
-from seriescast.operators.model_store import current_models, most_lags, station_models
-from seriescast.operators.samples import is_complete, with_lags
-from seriescast.operators.scoring import score, score_ahead, station_demand
+from seriescast.operators.model_store import CurrentModels, current_models, lag_classes
+from seriescast.operators.ordered import OrderedSeries, newest
+from seriescast.operators.samples import is_complete, own_lags, with_lags
+from seriescast.operators.scoring import score, score_ahead, score_paths, station_demand
 from seriescast.operators.series import STATION, STATION_ORDER, download_series, latest_windows
 from seriescast.operators.skew import salted_join
+from seriescast.sources.scratch import materialize
 
 
-def next_day(days: DataFrame, models: DataFrame, order: Sequence[str] = STATION_ORDER) -> DataFrame:
+def next_day(days: DataFrame, models: DataFrame | CurrentModels, order: Sequence[str] = STATION_ORDER) -> DataFrame:
     """For each station with dated rows, the forecast for the day after its last, or the ``error`` that prevents it."""
-    scored = score(_current_windows(days, models, order), station_models(models), STATION)
+    current = CurrentModels.of(models)
+    scored = score(_current_windows(days, current.catalog, order), current.with_weights(), STATION)
     error = F.when(~F.col("has_model"), "no_model").when(F.col("predicted").isNull(), "no_window")
     target_date = F.date_add("last_date", 1).alias("target_date")
     return scored.select("station_id", target_date, "model_id", error.alias("error"), "predicted")
@@ -27,7 +31,9 @@ def next_day(days: DataFrame, models: DataFrame, order: Sequence[str] = STATION_
 
 def days_ahead(days: DataFrame, models: DataFrame, horizon: int = 7) -> DataFrame:
     """Recursive forecasts for the ``horizon`` days after the last, for stations with a model and a whole window."""
-    steps = score_ahead(_current_windows(days, models, STATION_ORDER), station_models(models), STATION, horizon)
+    current = CurrentModels.of(models)
+    windows = _current_windows(days, current.catalog, STATION_ORDER)
+    steps = score_ahead(windows, current.with_weights(), STATION, horizon)
     target_date = F.date_add("last_date", F.col("horizon")).alias("target_date")
     return steps.select("station_id", "horizon", target_date, "model_id", "predicted")
 
@@ -39,12 +45,50 @@ def extended_series(days: DataFrame, models: DataFrame, horizon: int = 7) -> Dat
     return measured.unionByName(ahead.drop("horizon").withColumn("is_forecast", F.lit(True)), allowMissingColumns=True)
 
 
-def download_samples(downloads: DataFrame, models: DataFrame) -> DataFrame:
-    """The samples of every download, with as many lags as its station's current model takes and that model's scaler."""
-    lagged = with_lags(download_series(downloads), most_lags(models)).rows
-    demand = downloads.groupBy(*STATION).count()
-    matched = salted_join(lagged, current_models(models), STATION, ["line_id"], demand=demand)
-    return matched.withColumn("x", last_values("x", "n_lags")).where(is_complete())
+def for_dates(questions: DataFrame, series: OrderedSeries, models: DataFrame, horizon: int = 7) -> DataFrame:
+    """Answer each distinct ``station_id``, ``as_of_date`` and ``target_date`` from the history up to the first date.
+
+    The forecast runs day by day from that history's ``last_date``. The ``error`` is ``no_model``, ``no_window`` if the
+    history does not end in a whole one, or ``out_of_range`` unless the target is 1 to ``horizon`` days after it.
+    """
+    current, asked = CurrentModels.of(models), questions.select(*STATION, "as_of_date", "target_date").distinct()
+    dated = asked.join(_last_dates(asked, series.rows), [*STATION, "as_of_date"])
+    models_of_stations = current.catalog.select(*STATION, "model_id")
+    dated = salted_join(materialize(dated, "questions"), models_of_stations, STATION, asked.columns, "left")
+
+    start = [*STATION, "last_date"]
+    lagged = reduce(DataFrame.unionByName, (part.rows for part in lagged_parts(series, current.catalog)))
+    day_ends = newest(lagged.withColumnRenamed("obs_date", "last_date"), start, ["obs_id"])
+    wanted = day_ends.join(dated.select(*start).distinct(), start).withColumn("x", F.array_append("x", F.col("y")))
+    windows = wanted.select(*start, "model_id", _whole_window().alias("x"))
+    paths = score_paths(windows, current.with_weights(), start, horizon).where(F.size("path") > 0)
+
+    step = F.datediff("target_date", "last_date")
+    error = (
+        F.when(F.col("model_id").isNull(), "no_model")
+        .when(F.col("path").isNull(), "no_window")
+        .when(~step.between(1, horizon), "out_of_range")
+    )
+    answers = dated.join(paths.select(*start, "path"), start, "left")
+    predicted = F.get("path", step - 1).alias("predicted")
+    return answers.select(*asked.columns, "last_date", "model_id", error.alias("error"), predicted)
+
+
+def lagged_parts(series: OrderedSeries, catalog: DataFrame) -> Iterator[OrderedSeries]:
+    """Station series joined with a catalog and lagged by its ``n_lags``, complete or not, in parts of like width."""
+    for width, part, stations in lag_classes(catalog):
+        concerned = series if stations is None else series.join(stations)
+        yield with_lags(concerned, width).join(part).with_columns(x=own_lags())
+
+
+def download_samples(downloads: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The samples of every download, with its station's row of a catalog and as many lags as that has ``n_lags``."""
+    demand, parts = downloads.groupBy(*STATION).count(), []
+    for width, part, stations in lag_classes(catalog):
+        lines = downloads if stations is None else salted_join(downloads, stations, STATION, ["line_id"], demand=demand)
+        lagged = with_lags(download_series(lines), width).rows
+        parts.append(salted_join(lagged, part, STATION, ["line_id"], demand=demand))
+    return reduce(DataFrame.unionByName, parts).withColumn("x", own_lags()).where(is_complete())
 
 
 def with_saved_scaling(samples: DataFrame) -> DataFrame:
@@ -53,18 +97,18 @@ def with_saved_scaling(samples: DataFrame) -> DataFrame:
     return samples.withColumns({"x": scale_window("x", scaler), "y": scale(F.col("y"), F.element_at(scaler, -1))})
 
 
-def score_downloads(downloads: DataFrame, models: DataFrame) -> DataFrame:
+def score_downloads(downloads: DataFrame, models: DataFrame | CurrentModels) -> DataFrame:
     """Each sample of each download with its ``actual`` temperature and the current model's ``predicted`` one."""
-    columns = ["line_id", "station_id", "fetched_at", "obs_date", "model_id"]
-    windows = download_samples(downloads, models).select(*columns, F.col("y").alias("actual"), "x")
-    demand = station_demand(models, downloads.groupBy(*STATION).count())
-    return score(windows, station_models(models), ["line_id"], demand).select(*columns, "actual", "predicted")
+    columns, current = ["line_id", "station_id", "fetched_at", "obs_date", "model_id"], CurrentModels.of(models)
+    windows = download_samples(downloads, current.catalog).select(*columns, F.col("y").alias("actual"), "x")
+    demand = station_demand(current.catalog, downloads.groupBy(*STATION).count())
+    return score(windows, current.with_weights(), ["line_id"], demand).select(*columns, "actual", "predicted")
 
 
-def stations_without_model(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """The stations that have rows but no usable model, with their ``n_rows``."""
+def stations_without_model(rows: DataFrame, usable_models: DataFrame) -> DataFrame:
+    """The stations that have rows but none of the models, with their ``n_rows``."""
     stations = rows.groupBy(*STATION).agg(F.count("*").alias("n_rows"))
-    return stations.join(station_models(models).select(*STATION).distinct(), "station_id", "left_anti")
+    return stations.join(usable_models.select(*STATION).distinct(), "station_id", "left_anti")
 
 
 def range_drift(downloads: DataFrame, models: DataFrame) -> DataFrame:
@@ -89,9 +133,27 @@ def range_drift(downloads: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
-def _current_windows(days: DataFrame, models: DataFrame, order: Sequence[str]) -> DataFrame:
+def _current_windows(days: DataFrame, catalog: DataFrame, order: Sequence[str]) -> DataFrame:
     """Each station's ``last_date``, its model, and its latest window if that is whole."""
-    windows = latest_windows(days, most_lags(models), order).join(current_models(models), "station_id", "left")
-    x = last_values("x", "n_lags")
-    whole = F.when((F.size(x) == F.col("n_lags")) & all_present(x), x)
-    return windows.select("station_id", "last_date", "model_id", whole.alias("x"))
+    parts = []
+    for width, part, stations in lag_classes(catalog):
+        if stations is None:
+            windows = latest_windows(days, width, order).join(catalog, "station_id", "left")
+            parts.append(windows.where(F.col("n_lags").isNull() | (F.col("n_lags") <= width)))
+        else:
+            concerned = salted_join(days, stations, STATION, order)
+            parts.append(latest_windows(concerned, width, order).join(part, "station_id"))
+    return reduce(DataFrame.unionByName, parts).select(*STATION, "last_date", "model_id", _whole_window().alias("x"))
+
+
+def _whole_window() -> Column:
+    x = own_lags()
+    return F.when((F.size(x) == F.col("n_lags")) & all_present(x), x)
+
+
+def _last_dates(questions: DataFrame, days: DataFrame) -> DataFrame:
+    """For each station and ``as_of_date``, its ``last_date`` up to then. The calendar bounds a station's rows here."""
+    observed = days.select(*STATION, F.col("obs_date").alias("as_of_date"), F.col("obs_date").alias("last_date"))
+    dates = observed.unionByName(questions.select(*STATION, "as_of_date"), allowMissingColumns=True)
+    dates = dates.groupBy(*STATION, "as_of_date").agg(F.max("last_date").alias("last_date"))
+    return dates.withColumn("last_date", F.max("last_date").over(Window.partitionBy(*STATION).orderBy("as_of_date")))

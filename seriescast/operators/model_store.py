@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import itertools
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.functions.scaling import Bounds, fixed_scaler, in_time_order, is_sound
 from seriescast.functions.values import all_finite
 from seriescast.operators.ordered import newest
+from seriescast.sources.scratch import materialize
 
+# Windows up to this length are cheap enough to be built alike.
+_NARROW_LAGS = 16
 # The names and lengths of a model's tensors, in the order of ``Network.tensors``. The lengths are doubles, because a
 # nonsensical hidden size must fail the check rather than overflow.
 _TENSOR_NAMES = """
@@ -46,11 +52,43 @@ def current_models(models: DataFrame) -> DataFrame:
     return current.withColumn("scaler", in_time_order("scaler")).drop("saved_at")
 
 
-def most_lags(models: DataFrame) -> int:
-    """A window length that suffices for every usable model, found without reading any weights."""
-    plausible = models.where(F.size("scaler") - 1 == F.col("n_lags"))
-    longest = plausible.select("n_lags").orderBy(F.desc("n_lags")).first()
-    return max(longest.n_lags, 1) if longest else 1
+class LagClass(NamedTuple):
+    """The part of a ``catalog`` whose windows fit in ``width`` lags.
+
+    ``stations`` lists the stations concerned, except in the narrowest class, where lagging every row costs less.
+    """
+
+    width: int
+    catalog: DataFrame
+    stations: DataFrame | None
+
+
+def lag_classes(catalog: DataFrame, lags: str = "n_lags") -> list[LagClass]:
+    """Group rows about stations by their ``lags``, so that a model with very many widens no other station's rows."""
+    size = F.ceil(F.log2(F.greatest(lags, F.lit(_NARROW_LAGS))))
+    widths = sorted(row[1] for row in catalog.groupBy(size).agg(F.max(lags)).collect()) or [1]
+    classes = []
+    for narrower, width in itertools.pairwise([0, *widths]):
+        part = catalog.where(F.col(lags).between(narrower + 1, width))
+        classes.append(LagClass(width, part, part.select("station_id").distinct() if narrower else None))
+    return classes
+
+
+class CurrentModels(NamedTuple):
+    """The ``current_models`` of a ``store``, checked and picked once."""
+
+    catalog: DataFrame
+    store: DataFrame
+
+    @classmethod
+    def of(cls, models: DataFrame | CurrentModels) -> CurrentModels:
+        return models if isinstance(models, cls) else cls(materialize(current_models(models), "catalog"), models)
+
+    def of_stations(self, stations: DataFrame) -> CurrentModels:
+        return self._replace(catalog=self.catalog.join(stations, "station_id", "left_semi"))
+
+    def with_weights(self) -> DataFrame:
+        return self.store.join(self.catalog.select("model_id"), "model_id", "left_semi")
 
 
 def with_fixed_bounds(models: DataFrame, bounds: Bounds) -> DataFrame:

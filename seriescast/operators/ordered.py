@@ -23,6 +23,8 @@ from seriescast.sources.scratch import materialize
 _MIN_BLOCKS_PER_SERIES = 8
 _MAX_BLOCKS = 100_000
 _SAMPLES_PER_BLOCK = 32
+# A few lags are fastest as an expression each. Many are faster, to plan above all, as one window frame.
+_MOST_LAG_EXPRESSIONS = 16
 _BLOCK = "_block"
 _IS_CUT = "_is_cut"
 
@@ -174,7 +176,12 @@ class OrderedSeries:
 
     def _with_neighbours(self, column: str, count: int, name: str, way: Callable[[str], Column]) -> OrderedSeries:
         within = Window.partitionBy(*self._parts).orderBy(*map(way, self.order))
-        local = F.array(*(F.lag(column, distance).over(within) for distance in range(count, 0, -1)))
+        if count <= _MOST_LAG_EXPRESSIONS:
+            local = F.array(*(F.lag(column, distance).over(within) for distance in range(count, 0, -1)))
+        else:
+            # The struct keeps nulls in the list.
+            gathered = F.collect_list(F.struct(column)).over(within.rowsBetween(-count, -1))[column]
+            local = F.slice(F.concat(F.array_repeat(F.lit(None), count), gathered), -count, count)
         if self.borders is None:
             return self.with_columns(**{name: local})
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seriescast.functions.scaling import LABEL, Entry, feature_names, lag_names, scale, scaler_entry, unscale
 from seriescast.functions.splits import TRAIN, Cuts
-from seriescast.functions.values import all_present, quotient
+from seriescast.functions.values import all_present, last_values, quotient
 from seriescast.operators.ordered import Fold, OrderedSeries
 
 #: The usual window: one week of daily values.
@@ -81,6 +81,11 @@ def with_lags(series: OrderedSeries, n_lags: int) -> OrderedSeries:
     return series.with_previous("temp", n_lags, "x").with_columns(y=F.col("temp"))
 
 
+def own_lags(lags: str = "n_lags") -> Column:
+    """The nearest of the lags ``x``, as many as a column says."""
+    return last_values("x", lags)
+
+
 def is_complete() -> Column:
     """Whether the label and all lags are present."""
     return F.col("y").isNotNull() & all_present("x")

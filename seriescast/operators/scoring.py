@@ -33,7 +33,7 @@ def score(rows: DataFrame, models: DataFrame, identity: Sequence[str], demand: D
     ``identity`` tells a model's rows apart. ``demand`` estimates the ``count`` of rows per ``model_id``; it may be
     left out only where no model can have many.
     """
-    scored = _score(rows, models, identity, demand, horizon=1)
+    scored = score_paths(rows, models, identity, 1, demand)
     return scored.withColumn("predicted", F.get("path", 0)).drop("path")
 
 
@@ -41,7 +41,7 @@ def score_ahead(
     rows: DataFrame, models: DataFrame, identity: Sequence[str], horizon: int, demand: DataFrame | None = None
 ) -> DataFrame:
     """Like ``score``, but feed each prediction back in, giving a row per ``horizon`` for each window that fits."""
-    scored = _score(rows, models, identity, demand, horizon)
+    scored = score_paths(rows, models, identity, horizon, demand)
     steps = scored.select("*", F.posexplode("path").alias("horizon", "predicted"))
     return steps.withColumn("horizon", F.col("horizon") + 1).drop("has_model", "output", "path")
 
@@ -53,9 +53,10 @@ def station_demand(models: DataFrame, station_counts: DataFrame | None) -> DataF
     return models.select("model_id", "station_id").join(station_counts, "station_id")
 
 
-def _score(
-    rows: DataFrame, models: DataFrame, identity: Sequence[str], demand: DataFrame | None, horizon: int
+def score_paths(
+    rows: DataFrame, models: DataFrame, identity: Sequence[str], horizon: int, demand: DataFrame | None = None
 ) -> DataFrame:
+    """Like ``score_ahead``, but with a row's predictions as one array ``path``, which is empty if it has none."""
     schema = StructType([field for field in rows.schema if field.name != "x"])
     schema.add("has_model", BooleanType()).add("output", DoubleType()).add("path", ArrayType(DoubleType()))
     heads = models.withColumn("scaler", in_time_order("scaler")).select(

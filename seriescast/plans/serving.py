@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seriescast.functions.times import utc_date
 from seriescast.jobs import serving as jobs
 from seriescast.jobs.history import ingest_files
 from seriescast.operators import forecasting, requests
 from seriescast.operators.csv_files import as_downloads
-from seriescast.operators.series import dated
+from seriescast.operators.model_store import CurrentModels
+from seriescast.operators.series import dated, station_series
 from seriescast.sources.readers import load, load_all
 from seriescast.sources.scratch import scratch_path
 
@@ -59,7 +61,8 @@ def model_store_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_saved_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent downloads as model-ready samples, scaled by each station's stored scaler."""
-    samples = forecasting.download_samples(*load_all(spark, data_dir, "recent_observations", "saved_models"))
+    downloads, models = load_all(spark, data_dir, "recent_observations", "saved_models")
+    samples = forecasting.download_samples(downloads, CurrentModels.of(models).catalog)
     return forecasting.with_saved_scaling(samples).select("line_id", "station_id", "model_id", "x", "y")
 
 
@@ -94,6 +97,13 @@ def recursive_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.days_ahead(dated(observations), models, horizon=7)
 
 
+def forecast_for_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that bulletins were issued for, forecast by the current models from what was known at the time."""
+    issued, observations, models = load_all(spark, data_dir, "issued_forecasts", "observations", "saved_models")
+    questions = issued.withColumn("as_of_date", utc_date("issued_at"))
+    return forecasting.for_dates(questions, station_series(observations), models)
+
+
 def series_with_week_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's series continued by its own model's next seven days, as one flagged series to plot."""
     observations, models = load_all(spark, data_dir, "observations", "saved_models")

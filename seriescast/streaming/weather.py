@@ -13,11 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from seriescast.jobs.history import history_table
 from seriescast.operators import bulletins, forecasting, history, live_sensors
 from seriescast.operators.history import RECENCY
-from seriescast.operators.model_store import most_lags
-from seriescast.operators.ordered import newest
+from seriescast.operators.model_store import CurrentModels
+from seriescast.operators.samples import N_LAGS
 from seriescast.operators.series import STATION
+from seriescast.operators.skew import salted_join
+from seriescast.sources.scratch import cached
 from seriescast.sources.tables import Layout, Table
-from seriescast.streaming.runner import cached, start
+from seriescast.streaming.runner import start
 
 
 def upsert_downloads(downloads: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -38,18 +40,21 @@ def next_day_forecasts(
     """Keep each station's ``latest_days`` and, from them, its next-day forecast in ``forecasts``."""
     latest_days = Table(downloads.sparkSession, f"{output}/latest_days", Layout(keys=STATION))
     forecasts = Table(downloads.sparkSession, f"{output}/forecasts", Layout(keys=STATION))
-    length = most_lags(models)
+    current = CurrentModels.of(models)
 
     def handle(batch: DataFrame, _: int) -> None:
         touched, days = batch.select(*STATION).distinct(), history.downloaded_days(batch)
         if latest_days.exists():
             days = history.merge_days(latest_days.read(touched).select(*STATION, F.inline("days")), days)
-        latest = newest(days, STATION, ["obs_date"], length).groupBy(*STATION)
-        with cached(latest.agg(F.collect_list(F.struct("obs_date", "temp", *RECENCY)).alias("days"))) as stations:
-            latest_days.upsert(stations)
-            own_models = models.join(touched, "station_id", "left_semi")
-            refreshed = forecasting.next_day(stations.select(*STATION, F.inline("days")), own_models, ["obs_date"])
+        # With one row per day, the calendar bounds a station's list before it is cut to its model's window.
+        newest_first = F.sort_array(F.collect_list(F.struct("obs_date", "temp", *RECENCY)), asc=False)
+        listed = days.groupBy(*STATION).agg(newest_first.alias("days")).join(current.catalog, "station_id", "left")
+        window = F.slice("days", 1, F.greatest("n_lags", F.lit(N_LAGS))).alias("days")
+        with cached(listed.select(*STATION, window)) as stations:
+            windows = stations.select(*STATION, F.inline("days"))
+            refreshed = forecasting.next_day(windows, current.of_stations(touched), ["obs_date"])
             forecasts.upsert(refreshed.where(F.col("error").isNull()).drop("error"))
+            latest_days.upsert(stations)
 
     return start(downloads, output, handle, every)
 
@@ -59,12 +64,13 @@ def forecast_errors(
 ) -> StreamingQuery:
     """Keep the ``history`` and each forecaster's ``errors`` per station, rescoring the stations of each batch."""
     days = history_table(downloads.sparkSession, output)
-    errors = Table(downloads.sparkSession, f"{output}/errors", Layout(keys=["station_id", "model_name"]))
+    layout = Layout(keys=["station_id", "model_name"], bucket_by="station_id")
+    errors = Table(downloads.sparkSession, f"{output}/errors", layout)
 
     def handle(batch: DataFrame, _: int) -> None:
         touched = batch.select(*STATION).distinct()
         days.upsert(history.downloaded_days(batch))
-        paired = bulletins.with_actuals(forecasts.join(touched, "station_id", "left_semi"), days.read(touched))
+        paired = bulletins.with_actuals(salted_join(forecasts, touched, STATION, ["forecast_id"]), days.read(touched))
         errors.upsert(bulletins.errors_by_station(paired))
 
     return start(downloads, output, handle, every)
