@@ -39,6 +39,7 @@ COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "train-sensors": (training.fit_models, ["sensor_readings"]),
     "train-smallest": (sweeps.fit_smallest, ["observations", "sweep_configs"]),
     "sweep": (sweeps.tracked_sweep, ["observations", "sweep_configs"]),
+    "live-sweep": (sweeps.live_sweep, ["observations", "sweep_configs"]),
     "select": (sweeps.select_and_forecast, ["observations", "sweep_configs"]),
     "fine-tune": (upkeep.fine_tune, ["recent_observations", "saved_models"]),
     "retrain": (upkeep.retrain_degraded, ["observations", "recent_observations", "saved_models"]),
@@ -52,6 +53,7 @@ COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "promote": (reporting.promote_models, ["saved_models", "training_runs", "run_metrics"]),
     "client-metrics": (reporting.export_client_metrics, ["request_log"]),
     "stream-files": (live_serving.forecast_from_files, ["request_files", "saved_models"]),
+    "stream-messages": (live_serving.follow_files, ["request_files", "saved_models"]),
     "stream-requests": (live_serving.serve_requests, ["forecast_requests", "saved_models"]),
     "stream-client-metrics": (monitoring.client_metrics, ["request_log"]),
     "stream-windows": (monitoring.metric_windows, ["request_log"]),
@@ -63,9 +65,11 @@ COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
 }
 
 _CSV_READERS = {"observations": readers.read_history_csv, "recent_observations": readers.read_downloads_csv}
+_CSV_OPTIONS = ("csv", "schema", "splittable", "by_file")
 _FOLDER_INPUTS = ("weather_files", "request_files")
 _SERIES = {"observations": station_series, "sensor_readings": sensor_series}
-_RECIPE_OPTIONS = {"hidden_size": int, "num_layers": int, "lr": float, "epochs": int, "batch_size": int, "seed": int}
+_WHOLE_RECIPE_OPTIONS = ("hidden_size", "num_layers", "epochs", "batch_size", "seed", "steps_between_averages")
+_RECIPE_OPTIONS = {"lr": float} | dict.fromkeys(_WHOLE_RECIPE_OPTIONS, int)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -104,7 +108,8 @@ def build_parser() -> ArgumentParser:
 
     show = commands.add_parser("show", help="Print the first rows of a table.")
     show.add_argument("path")
-    show.set_defaults(run=lambda spark, options: readers.read_table(spark, options.path))
+    show.add_argument("--format", default="parquet")
+    show.set_defaults(run=lambda spark, options: readers.read_table(spark, options.path, options.format))
     return parser
 
 
@@ -118,6 +123,7 @@ def _add_input(command: ArgumentParser, table: str, streamed: bool) -> None:
         forms.add_argument(f"{flag}-csv", metavar="PATH", help="CSV files with a header")
         command.add_argument(f"{flag}-schema", metavar="DDL", help="the CSV files' columns; inferred by default")
         command.add_argument(f"{flag}-splittable", action="store_true", help="no CSV field holds a line break")
+        command.add_argument(f"{flag}-by-file", action="store_true", help="each file without a station_id is a station")
     if table in _FOLDER_INPUTS:
         forms.add_argument("--folder", metavar="PATH", help="the files themselves")
     if table == "request_files":
@@ -162,19 +168,20 @@ def _run_job(
     return job(*inputs, options.output, **settings)
 
 
-def _read_input(spark: SparkSession, given: dict, table: str, streamed: bool) -> DataFrame:
+def _read_input(spark: SparkSession, given: dict, table: str, streamed: bool) -> live_serving.FileVersions:
     if given[table]:
         return readers.read_stream(spark, given[table], table) if streamed else readers.read_table(spark, given[table])
     if table in _CSV_READERS:
-        path, schema, splittable = (given[f"{table}_{option}"] for option in ("csv", "schema", "splittable"))
-        return _CSV_READERS[table](spark, path, schema, multiline=not splittable)
+        path, schema, splittable, by_file = (given[f"{table}_{option}"] for option in _CSV_OPTIONS)
+        return _CSV_READERS[table](spark, path, schema, multiline=not splittable, station_per_file=by_file)
     if table == "sweep_configs":
         return sweeps.standard_configs(spark)
     if table == "weather_files":
         return readers.read_weather_files(spark, given["folder"])
     if given["model_id"] is None:
         raise SystemExit("--folder needs --model-id")
-    return readers.read_request_files(spark, given["folder"], given["model_id"], streamed)
+    present_files = partial(readers.read_request_files, spark, given["folder"], given["model_id"])
+    return present_files if streamed else present_files()
 
 
 def _setting(name: str, default: object, given: dict) -> object:

@@ -63,6 +63,7 @@ def as_downloads(lines: DataFrame) -> DataFrame:
     """The loadable ``parsed_lines`` as ``recent_observations``, with the pair of file and line as their ``line_id``."""
     return lines.where(F.col("verdict").isin(*LOADABLE)).select(
         F.struct("file_id", "line_no").alias("line_id"),
+        "file_id",
         "station_id",
         "fetched_at",
         F.col("obs_date").cast("string").alias("datetime"),

@@ -51,16 +51,25 @@ def answer_files(files: DataFrame, models: DataFrame, bounds: Bounds | None, lat
     versions = newest(lines, ["file_path"], ["modified_at", "version_id"]) if latest_only else lines.distinct()
     answers = _answer(versions, models, bounds, "version_id", files.groupBy("model_id").count())
     message = forecast_sentence("predicted").alias("message")
-    return answers.select("version_id", "file_path", "error", "predicted", message)
+    return answers.select("version_id", "file_path", "modified_at", "error", "predicted", message)
+
+
+def standing_answers(known: DataFrame | None, answers: DataFrame) -> DataFrame:
+    """Each file's ``latest`` version and its latest ``answered`` one, from those ``known`` and further ``answers``."""
+    version = ("modified_at", "version_id")
+    answered = F.when(F.col("error").isNull(), F.struct(*version, "predicted", "message"))
+    rows = answers.select("file_path", F.struct(*version, "error").alias("latest"), answered.alias("answered"))
+    both = rows if known is None else rows.unionByName(known)
+    return both.groupBy("file_path").agg(F.max("latest").alias("latest"), F.max("answered").alias("answered"))
 
 
 def bounds_gap(requests: DataFrame, models: DataFrame, named_bounds: dict[str, Bounds]) -> DataFrame:
     """Per model and pair of fixed bounds, how far forecasts move from those made with the model's own scaler."""
     demand = requests.groupBy("model_id").count()
-    windows = validate(requests.select("request_id", "model_id", "text_input").distinct())
+    windows = validate(requests.select("request_id", "model_id", "text_input").distinct()).dropna(subset="x")
     variants = salted_join(windows, _scaler_variants(models, named_bounds), ["model_id"], ["request_id"], demand=demand)
-    x = F.when(F.size("x") == F.col("n_lags"), scale_window("x", F.col("scaler"))).alias("x")
-    scaled = variants.select("model_id", "request_id", "bounds", F.element_at("scaler", -1).alias("label"), x)
+    fitting, x = variants.where(F.size("x") == F.col("n_lags")), scale_window("x", F.col("scaler")).alias("x")
+    scaled = fitting.select("model_id", "request_id", "bounds", F.element_at("scaler", -1).alias("label"), x)
     scored = score(scaled, without_scaling(usable(models)), ["request_id", "bounds"], demand)
 
     forecasts = F.map_from_entries(F.collect_list(F.struct("bounds", unscale(F.col("output"), F.col("label")))))

@@ -41,8 +41,11 @@ def station_series(observations: DataFrame, strict: bool = False) -> OrderedSeri
 
 
 def download_series(downloads: DataFrame) -> OrderedSeries:
-    """Each download as a series of its own, by date and then line. Repeated rows count once."""
-    keys = ("station_id", "fetched_at")
+    """Each download as a series of its own, by date and then line. Repeated rows count once.
+
+    Where the rows name their ``file_id``, two files are two downloads even if they were fetched at the same time.
+    """
+    keys = [name for name in ("station_id", "fetched_at", "file_id") if name in downloads.columns]
     rows = dated(downloads).select("line_id", *keys, "obs_date", finite("temp").alias("temp"))
     return OrderedSeries.of(rows, keys, ("obs_date", "line_id"), distinct=True, sized_like=downloads)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seriescast.sources.readers import load_all, load_stream, read_table
@@ -14,7 +15,20 @@ from seriescast.streaming import monitoring, serving, weather
 
 def stream_file_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast sentence for every version of every request file."""
-    return _drain(spark, data_dir, serving.forecast_from_files, "results", "request_files", "saved_models")
+    results = _drain(spark, data_dir, serving.forecast_from_files, "results", "request_files", "saved_models")
+    return results.drop("modified_at")
+
+
+def follow_request_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request file's latest version, and the sentence of its latest version that could be answered."""
+    return _drain(spark, data_dir, serving.follow_files, "files", "request_files", "saved_models").select(
+        "file_path",
+        "latest.version_id",
+        "latest.error",
+        F.col("answered.version_id").alias("answered_version_id"),
+        "answered.predicted",
+        "answered.message",
+    )
 
 
 def stream_request_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

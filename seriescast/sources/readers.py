@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
-from seriescast.functions.parsing import parse_number
-from seriescast.sources.folders import Folder
+from seriescast.functions.parsing import csv_fields, parse_number, unquote
+from seriescast.sources.folders import file_status
 from seriescast.sources.schemas import SCHEMAS
 from seriescast.sources.scratch import materialize
-from seriescast.sources.tables import Table
+from seriescast.sources.tables import BATCH, BUCKET
 
-# Exports double their quotes. A file whose header differs from the schema fails instead of being read by position.
-_CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
 _WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_REQUIRED_COLUMNS = ("datetime", "temp")
+# By default Spark's file stream passes over files that are a week older than the newest.
+_STREAM_OPTIONS = {"maxFileAge": "365000d", "recursiveFileLookup": True}
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,73 +39,80 @@ def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files as they arrive in a folder, with the declared schema of the input table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Parquet files as they arrive in a folder, however old their dates, with the schema of the table ``name``."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**_STREAM_OPTIONS)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A table that one of the jobs wrote, or plain Parquet."""
-    table = Table(spark, path)
-    return table.read() if table.exists() else spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
+    """A table, without the partition columns that the jobs add for their own use."""
+    return spark.read.load(path, format).drop(BATCH, BUCKET)
 
 
 def read_history_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    multiline: bool = True,
+    station_per_file: bool = False,
 ) -> DataFrame:
-    """CSV exports with a header as ``observations``. Without a ``schema`` it is inferred.
+    """CSV exports as ``observations``. Each file is read by its own header, which must name ``datetime`` and ``temp``.
 
-    Only ``datetime`` and ``temp`` are required. The station comes from a column or folders named ``station_id``;
-    failing that, a single file is station 0 and each of several files is a station known by the file's name. Without
-    ``obs_id`` the order of the lines decides between rows of one day.
+    Without a ``schema`` the columns are inferred from the headers: those of ``observations`` get its types, and others
+    are text. The station comes from a column or folders named ``station_id``. Failing that, all rows are station 0 or,
+    with ``station_per_file``, each file is a station known by its name. Without ``obs_id`` the order of the lines
+    decides between rows of one day.
 
     Line breaks inside quoted fields keep Spark from splitting a file among tasks. Turn ``multiline`` off for very
     large files that have none.
     """
-    return _numbered(_read_csv(spark, path, schema, multiline), "obs_id")
+    rows = _read_csv(spark, path, schema, SCHEMAS["observations"], multiline, station_per_file)
+    return _numbered(rows, "obs_id")
 
 
 def read_downloads_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    multiline: bool = True,
+    station_per_file: bool = False,
 ) -> DataFrame:
-    """CSV exports with a header as ``recent_observations``, on the terms of ``read_history_csv``.
+    """CSV exports as ``recent_observations``, on the terms of ``read_history_csv``.
 
-    Without ``fetched_at`` a download counts as fetched when its file was last modified.
+    Without ``fetched_at`` each file is a download, fetched when it was last modified.
     """
-    rows = _read_csv(spark, path, schema, multiline)
-    fetched_at = _column_or(rows, "fetched_at", F.col("_metadata.file_modification_time"))
-    return _numbered(rows.withColumn("fetched_at", fetched_at.cast("timestamp")), "line_id")
+    rows = _read_csv(spark, path, schema, SCHEMAS["recent_observations"], multiline, station_per_file)
+    if "fetched_at" not in rows.columns:
+        rows = rows.withColumns({"fetched_at": F.col("_modified_at"), "file_id": F.xxhash64("_path")})
+    return _numbered(rows.withColumn("fetched_at", F.col("fetched_at").cast("timestamp")), "line_id")
 
 
 def read_weather_files(spark: SparkSession, path: str) -> DataFrame:
     """A folder of CSV downloads, whose headers may all differ, as ``weather_files``.
 
-    A file's station comes from a ``station_id=N`` folder in its path, or else from its name. Rewriting a file gives
-    it a new ``file_id``.
+    A file's station comes from a ``station_id=N`` folder in its path, and is 0 without one. Rewriting a file gives it
+    a new ``file_id``.
     """
     named_station = F.regexp_extract("path", r"/station_id=(-?\d+)/", 1).try_cast("bigint")
     return _whole_files(spark, path).select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.coalesce(named_station, _file_key()).alias("station_id"),
+        F.coalesce(named_station, F.lit(0)).alias("station_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("fetched_at"),
-        F.col("content").cast("string"),
+        "content",
     )
 
 
-def read_request_files(spark: SparkSession, path: str, model_id: str, streamed: bool = False) -> DataFrame:
-    """A folder of text files as ``request_files``, all to be answered by one model.
-
-    If ``streamed``, each file is delivered once, when its path first appears. Spark passes over files of zero bytes.
-    """
-    return _whole_files(spark, path, streamed).select(
-        F.xxhash64("path", "modificationTime").alias("version_id"),
+def read_request_files(spark: SparkSession, path: str, model_id: str) -> DataFrame:
+    """The text files now in a folder as ``request_files`` for one model. A rewrite gets a new ``version_id``."""
+    return _whole_files(spark, path).select(
+        F.xxhash64("path", "modificationTime", "content").alias("version_id"),
         F.col("path").alias("file_path"),
         F.lit(model_id).alias("model_id"),
         F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string"),
+        "content",
     )
 
 
@@ -119,35 +128,77 @@ def typed_requests(spark: SparkSession, windows: Sequence[str], model_id: str) -
     )
 
 
-def _whole_files(spark: SparkSession, path: str, streamed: bool = False) -> DataFrame:
-    reader = (spark.readStream if streamed else spark.read).format("binaryFile").schema(_WHOLE_FILE)
-    return reader.option("recursiveFileLookup", "true").load(path)
+def _whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's ``path``, ``modificationTime`` and ``content``. Spark lists empty files but scans none of them."""
+    scan = spark.read.load(path, "binaryFile", _WHOLE_FILE, recursiveFileLookup=True, ignoreMissingFiles=True)
 
+    def place(uri: str) -> Column:
+        return F.regexp_replace(uri, r"^\w+:/+", "").alias("place")
 
-def _file_key() -> Column:
-    """A station id for files that name none. It is the same for files of one name in different folders."""
-    return F.xxhash64("_metadata.file_name")
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    skipped = listed.select("uri", place("uri")).join(scan.select(place("_metadata.file_path")), "place", "left_anti")
+    files = scan.select("path", "modificationTime", F.col("content").cast("string"))
+    if statuses := [file_status(spark, row.uri) for row in skipped.collect()]:
+        empty = spark.createDataFrame(statuses, "path string, millis bigint")
+        return files.union(empty.select("path", F.timestamp_millis("millis"), F.lit("")))
+    return files
 
 
-def _read_csv(spark: SparkSession, path: str, schema: StructType | str | None, multiline: bool) -> DataFrame:
-    options = {**_CSV_OPTIONS, "multiLine": multiline}
+def _read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None, usual: str, multiline: bool, station_per_file: bool
+) -> DataFrame:
+    """The rows of all files by column name, with their file's ``_path`` and ``_modified_at``."""
+    headers = materialize(_headers(spark, path), "headers")
+    places = headers.select(F.posexplode("_names")).groupBy("col").agg(F.max("pos").alias("pos"))
+    places = dict(places.orderBy("pos", "col").collect())
     if schema is None:
-        # These stay as written, because inference would let lenient forms such as 2024-1-5 and 21.5f pass.
-        as_text = {name: StructField(name, StringType()) for name in ("datetime", "temp")}
-        inferred = spark.read.csv(path, inferSchema=True, **options).schema
-        schema = StructType([as_text.get(field.name, field) for field in inferred])
-    rows = spark.read.csv(path, schema=schema, **options)
-    station = _column_or(rows, "station_id", F.lit(0) if Folder(spark, path).is_file() else _file_key())
-    temp = parse_number("temp") if dict(rows.dtypes)["temp"] == "string" else F.col("temp").cast("double")
-    typed = {"station_id": station.cast("bigint"), "datetime": F.col("datetime").cast("string"), "temp": temp}
-    return rows.withColumns(typed)
+        known = _types(usual)
+        types = {name: known.get(name, StringType()) for name in (*places, *_REQUIRED_COLUMNS) if name}
+    else:
+        types = _types(schema)
+
+    fields = [f"_field_{place}" for place in range(max(places.values(), default=0) + 1)]
+    lines = spark.read.csv(path, ", ".join(f"{name} string" for name in fields), escape='"', multiLine=multiline)
+    from_folders = lines.columns[len(fields) :]
+    lines = lines.select(
+        *from_folders,
+        F.array(*fields).alias("_fields"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_modification_time").alias("_modified_at"),
+        F.monotonically_increasing_id().alias("_line"),
+    )
+    positions = F.array(*(F.array_position("_names", name).cast("int") - 1 for name in types)).alias("_positions")
+    missing = F.raise_error(F.format_string("No header names datetime and temp in %s", "_path"))
+    texts = {name: F.get("_fields", F.coalesce("_positions", missing)[index]) for index, name in enumerate(types)}
+    rows = lines.join(headers.select("_path", positions), "_path", "left")
+    rows = rows.where(~F.array(*map(texts.get, _REQUIRED_COLUMNS)).eqNullSafe(F.lit(list(_REQUIRED_COLUMNS))))
+
+    typed = {name: texts[name].try_cast(kind) for name, kind in types.items() if name not in from_folders}
+    rows = rows.withColumns(typed | {"datetime": texts["datetime"], "temp": parse_number(texts["temp"])})
+    unnamed = F.xxhash64(F.substring_index("_path", "/", -1)) if station_per_file else F.lit(0)
+    station = _column_or(rows, "station_id", unnamed).cast("bigint")
+    return rows.withColumn("station_id", station).drop("_fields", "_positions")
+
+
+def _headers(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's ``_path`` and column ``_names``. Only the first block of a large file is read."""
+    lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
+    names = F.transform(csv_fields(F.ltrim("value", F.lit("\ufeff"))), unquote).alias("_names")
+    named = lines.where(F.col("value").contains("datetime")).select(F.col("_metadata.file_path").alias("_path"), names)
+    complete = named.where(F.size(F.array_except(F.lit(list(_REQUIRED_COLUMNS)), "_names")) == 0)
+    return complete.groupBy("_path").agg(F.min("_names").alias("_names"))
+
+
+def _types(schema: StructType | str) -> dict[str, DataType]:
+    return {field.name: field.dataType for field in (StructType.fromDDL(schema) if isinstance(schema, str) else schema)}
 
 
 def _numbered(rows: DataFrame, name: str) -> DataFrame:
     # Writing the rows once fixes their numbers and spares later steps from parsing the text again.
-    numbers = _column_or(rows, name, F.monotonically_increasing_id())
-    return materialize(rows.withColumn(name, numbers.cast("bigint")), "csv")
+    numbers = _column_or(rows, name, F.col("_line"))
+    return materialize(rows.withColumn(name, numbers.cast("bigint")).drop("_path", "_modified_at", "_line"), "csv")
 
 
 def _column_or(rows: DataFrame, name: str, default: Column) -> Column:
-    return F.col(name) if name in rows.columns else default
+    """A column, with the ``default`` for the files or lines that lack it."""
+    return F.coalesce(name, default) if name in rows.columns else default

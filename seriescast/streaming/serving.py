@@ -2,33 +2,59 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from seriescast.functions.scaling import Bounds
-from seriescast.jobs.serving import rejections, responses
+from seriescast.jobs.serving import publish_messages, rejections, responses
 from seriescast.operators import requests
 from seriescast.operators.requests import SCHEDULED_BOUNDS, SERVICE_BOUNDS
+from seriescast.sources.scratch import cached, scratch_path
 from seriescast.sources.tables import Layout, Table
-from seriescast.streaming.runner import cached, first_arrivals, start
+from seriescast.streaming.runner import first_arrivals, start, ticks
 
 SCHEDULE = "2 minutes"
 
+#: A stream of ``request_files``, or a function that lists a folder's present ones. Spark's own file stream would
+#: deliver a path only once, however often it is rewritten.
+FileVersions = DataFrame | Callable[[], DataFrame]
+
 
 def forecast_from_files(
-    files: DataFrame,
+    files: FileVersions,
     models: DataFrame,
     output: str,
     every: str | None = SCHEDULE,
     bounds: Bounds | None = SCHEDULED_BOUNDS,
 ) -> StreamingQuery:
     """Append the answer to every new version of a request file to ``results``."""
-    results = Table(files.sparkSession, f"{output}/results")
+    return _answer_versions(files, models, output, every, bounds, lambda answers: None)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        results.append(requests.answer_files(batch, models, bounds), batch_id)
 
-    return start(files, output, handle, every)
+def follow_files(
+    files: FileVersions,
+    models: DataFrame,
+    output: str,
+    every: str | None = SCHEDULE,
+    bounds: Bounds | None = SCHEDULED_BOUNDS,
+) -> StreamingQuery:
+    """Keep each request file's current sentence in the text ``messages``, as files are rewritten in place.
+
+    A version that fails goes to ``failed`` and leaves the earlier sentence standing. ``files`` holds each path's
+    latest and latest answered version, and ``results`` the answers to all versions.
+    """
+    standing = Table(models.sparkSession, f"{output}/files", Layout(keys=["file_path"]))
+    failed = Table(models.sparkSession, f"{output}/failed", Layout(keys=["version_id"]))
+
+    def publish(answers: DataFrame) -> None:
+        known = standing.read(answers.select("file_path").distinct()) if standing.exists() else None
+        standing.upsert(requests.standing_answers(known, answers))
+        failed.upsert(rejections(answers))
+        publish_messages(standing.read().select("file_path", "answered.message"), output)
+
+    return _answer_versions(files, models, output, every, bounds, publish)
 
 
 def serve_requests(
@@ -43,9 +69,37 @@ def serve_requests(
     spark = pending.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # The batch is computed even if every write is skipped as a replay, because only that commits its state.
         with cached(batch) as new, cached(requests.answer(new, models, bounds)) as answers:
             Table(spark, f"{output}/answers").append(answers, batch_id)
             Table(spark, f"{output}/responses", Layout(format="json")).append(responses(answers), batch_id)
             Table(spark, f"{output}/rejected").append(rejections(answers), batch_id)
 
     return start(first_arrivals(pending, "request_id", "received_at", max_delay), output, handle, every)
+
+
+def _answer_versions(
+    files: FileVersions,
+    models: DataFrame,
+    output: str,
+    every: str | None,
+    bounds: Bounds | None,
+    publish: Callable[[DataFrame], None],
+) -> StreamingQuery:
+    """Answer new versions and ``publish`` them, perhaps twice after a stop. Only ``results`` marks them as done."""
+    spark = models.sparkSession
+    results = Table(spark, f"{output}/results")
+
+    def handle(versions: DataFrame, batch_id: int | None) -> None:
+        with cached(requests.answer_files(versions, models, bounds)) as answers:
+            publish(answers)
+            results.append(answers, batch_id)
+
+    def look(tick: DataFrame, batch_id: int) -> None:
+        with cached(results.without_stored(files(), "version_id")) as versions:
+            if not (versions.isEmpty() and results.exists()):
+                handle(versions, None)
+
+    if isinstance(files, DataFrame):
+        return start(files, output, handle, every)
+    return start(ticks(spark), scratch_path(spark, "ticks"), look, every)

@@ -4,7 +4,8 @@ import csv
 
 import pytest
 
-from seriescast.operators.csv_files import parsed_lines
+from seriescast.operators.csv_files import as_downloads, parsed_lines
+from seriescast.operators.samples import samples
 from seriescast.operators.series import download_series, station_series
 from seriescast.sources import readers
 from seriescast.sources.schemas import SCHEMAS
@@ -24,10 +25,11 @@ def test_a_csv_export_gives_the_series_of_the_table(spark, odd_dir, tmp_path, sc
     assert_same_rows(station_series(from_csv).rows, station_series(readers.load(spark, odd_dir, "observations")).rows)
 
 
-def test_files_without_keys_are_stations_in_line_order(spark, tmp_path):
+def test_files_without_keys_can_be_stations_in_line_order(spark, tmp_path):
     (tmp_path / "north.csv").write_text("temp,datetime\n3,2024-01-02\n2,2024-01-01\n1,2024-01-01\n9,2024-1-3\n")
     (tmp_path / "south.csv").write_text("temp,datetime\n30,2024-01-01\n")
-    series = station_series(readers.read_history_csv(spark, str(tmp_path))).with_position().rows.orderBy("pos")
+    observations = readers.read_history_csv(spark, str(tmp_path), station_per_file=True)
+    series = station_series(observations).with_position().rows.orderBy("pos")
     temps = [[row["temp"] for row in rows] for rows in bf.grouped(rows_of(series), "station_id").values()]
     assert sorted(temps) == [[2, 1, 3], [30]]
 
@@ -55,10 +57,25 @@ def test_a_folder_names_the_station_of_its_files(spark, tmp_path):
     assert readers.read_weather_files(spark, str(tmp_path)).first().station_id == 7
 
 
-def test_columns_are_never_matched_by_position(spark, tmp_path):
-    (tmp_path / "swapped.csv").write_text("temp,datetime\n20,2024-01-01\n")
-    with pytest.raises(Exception, match="swapped.csv"):
-        readers.read_history_csv(spark, str(tmp_path), "datetime string, temp double")
+@pytest.mark.parametrize("schema", [None, "datetime string, temp double"], ids=["inferred", "declared"])
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, schema):
+    (tmp_path / "plain.csv").write_text("datetime,temp\n2024-01-01,20\n")
+    (tmp_path / "swapped.csv").write_text('\ufefftemp,"a,b.c","datetime"\r\n21,"x\ny",2024-01-02\r\n', encoding="utf-8")
+    rows = readers.read_history_csv(spark, str(tmp_path), schema).select("station_id", "datetime", "temp")
+    assert sorted(rows.collect()) == [(0, "2024-01-01", 20), (0, "2024-01-02", 21)]
+
+
+def test_a_file_without_the_needed_columns_is_reported(spark, tmp_path):
+    (tmp_path / "other.csv").write_text("day,degrees\n2024-01-01,20\n")
+    with pytest.raises(Exception, match="other.csv"):
+        readers.read_history_csv(spark, str(tmp_path))
+
+
+def test_files_fetched_at_the_same_time_stay_apart(frame):
+    content = "datetime,temp\n" + "".join(f"2024-01-0{day},{day}\n" for day in range(1, 9))
+    files = frame("weather_files", [{"file_id": file_id, "station_id": 1, "content": content} for file_id in (1, 2)])
+    found = samples(download_series(as_downloads(parsed_lines(files))), 7).rows
+    assert [row.x for row in found.collect()] == [list(range(1, 8))] * 2
 
 
 def test_a_folder_of_downloads_parses_like_the_table(spark, odd_dir, tmp_path):

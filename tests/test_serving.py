@@ -84,6 +84,16 @@ def test_every_streamed_version_is_answered(spark, data_dir):
     assert_same_rows(map(without_checked_message, results), file_answers(data_dir, bf.table(data_dir, "request_files")))
 
 
+def test_followed_files_keep_their_latest_good_answer(spark, data_dir):
+    expected = []
+    for versions in bf.grouped(bf.table(data_dir, "request_files"), "file_path").values():
+        answers = file_answers(data_dir, sorted(versions, key=lambda row: (row["modified_at"], row["version_id"])))
+        good = next((row for row in reversed(answers) if not row["error"]), {})
+        standing = {"answered_version_id": good.get("version_id"), "predicted": good.get("predicted")}
+        expected.append(answers[-1] | standing)
+    assert_same_rows(map(without_checked_message, rows_of(streams.follow_request_files(spark, data_dir))), expected)
+
+
 def test_gap_between_fixed_bounds_and_saved_scalers(spark, data_dir):
     expected = []
     for model_id, rows in bf.grouped(bf.table(data_dir, "forecast_requests"), "model_id").items():
@@ -120,15 +130,12 @@ def test_downloads_are_scored_with_frozen_models(spark, data_dir):
 
 
 def test_csv_downloads_are_loaded_and_scored(spark, data_dir):
-    fetched = {file["file_id"]: file["fetched_at"] for file in bf.table(data_dir, "weather_files")}
-    lines = [
-        row | {"datetime": str(row["obs_date"]), "at": fetched[row["file_id"]], "id": (row["file_id"], row["line_no"])}
-        for row in bf.run_sql(data_dir, INGEST_WEATHER_FILES).to_pylist()
-    ]
+    loaded = bf.run_sql(data_dir, INGEST_WEATHER_FILES).to_pylist()
+    lines = [row | {"datetime": str(row["obs_date"])} for row in loaded]
     expected = [
         bf.pick(sample, "file_id", "line_no", "station_id", "obs_date", "actual")
         | {"model_id": model["model_id"], "predicted": bf.forecast(model, sample["x"])}
-        for (station, _), rows in bf.series(lines, "id", "station_id", "at").items()
+        for (station, _), rows in bf.series(lines, "line_no", "station_id", "file_id").items()
         if (model := bf.current_models(data_dir).get(station))
         for sample in bf.samples(rows, model["n_lags"])
     ]
@@ -167,6 +174,21 @@ def test_recursive_week_forecast(spark, data_dir):
     assert_same_rows(serving.recursive_week_forecast(spark, data_dir), week_forecasts(data_dir))
 
 
+def test_dates_are_forecast_from_what_was_known_when_they_were_asked_for(spark, data_dir):
+    stations, models, expected = bf.stations(data_dir), bf.current_models(data_dir), []
+    asked = (row | {"as_of_date": row["issued_at"].date()} for row in bf.table(data_dir, "issued_forecasts"))
+    for (station, as_of), questions in bf.grouped(asked, "station_id", "as_of_date").items():
+        known, model = [row for row in stations.get(station, []) if row["obs_date"] <= as_of], models.get(station)
+        window, last = model and bf.last_window(known, model["n_lags"]), known[-1]["obs_date"] if known else None
+        week = bf.week_ahead(model, window) if window else []
+        ahead = {last + timedelta(days): temp for days, temp in enumerate(week, start=1)}
+        for target, (question, *_) in bf.grouped(questions, "target_date").items():
+            error = None if target in ahead else "out_of_range" if window else "no_window" if model else "no_model"
+            found = {"last_date": last, "model_id": model and model["model_id"], "predicted": ahead.get(target)}
+            expected.append(bf.pick(question, "station_id", "as_of_date", "target_date") | found | {"error": error})
+    assert_same_rows(serving.forecast_for_dates(spark, data_dir), expected)
+
+
 def test_series_is_continued_by_the_week_ahead(spark, data_dir):
     measured = [
         bf.pick(row, "station_id", "obs_date", "obs_id")

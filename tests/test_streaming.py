@@ -1,12 +1,16 @@
 """However a stream is cut into batches, and wherever it is stopped, it ends with the result of one batch."""
 
+import os
+import time
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from seriescast.sources.readers import load_all, load_stream, read_request_files, read_stream, read_table
 from seriescast.streaming import monitoring, serving, weather
+from tests import brute_force as bf
 from tests import odd_tables
 from tests.comparing import assert_same_rows
 from tests.stopping import stop_before_commit
@@ -14,6 +18,7 @@ from tests.stopping import stop_before_commit
 # Each job, its input tables with the streamed one first, and its output tables in the order in which it writes them.
 JOBS = [
     (serving.forecast_from_files, ["request_files", "saved_models"], ["results"]),
+    (serving.follow_files, ["request_files", "saved_models"], ["failed", "results"]),
     (serving.serve_requests, ["forecast_requests", "saved_models"], ["answers", "responses", "rejected"]),
     (monitoring.client_metrics, ["request_log"], ["client_metrics"]),
     (monitoring.metric_windows, ["request_log"], ["windows"]),
@@ -25,8 +30,12 @@ JOBS = [
 ]
 
 
+def backdate(path, days: int) -> None:
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
 @pytest.mark.parametrize(("job", "inputs", "results"), JOBS, ids=[job.__name__ for job, _, _ in JOBS])
-def test_batches_and_restarts_do_not_matter(spark, odd_dir, tmp_path, job, inputs, results):
+def test_batches_restarts_and_file_dates_do_not_matter(spark, odd_dir, tmp_path, job, inputs, results):
     (streamed, *static), inbox, output = inputs, tmp_path / "inbox", tmp_path / "output"
     rows, static = odd_tables.build()[streamed], load_all(spark, odd_dir, *static)
 
@@ -43,12 +52,14 @@ def test_batches_and_restarts_do_not_matter(spark, odd_dir, tmp_path, job, input
     for marker in ("1", ".1.crc"):
         (output / "checkpoint" / "commits" / marker).unlink()
     odd_tables.write_table(inbox / "2.parquet", streamed, rows[2::3])
+    backdate(inbox / "2.parquet", days=30)
     drain()
 
     job(load_stream(spark, odd_dir, streamed), *static, str(tmp_path / "once"), every=None).awaitTermination()
     for name in results:
+        kind = "json" if name == "responses" else "parquet"
         # The last digit of a number may depend on its batch, so its text is compared by way of the number.
-        in_parts, at_once = (read_table(spark, f"{tmp_path}/{run}/{name}") for run in ("output", "once"))
+        in_parts, at_once = (read_table(spark, f"{tmp_path}/{run}/{name}", kind) for run in ("output", "once"))
         assert_same_rows(*(table.drop("message", "predicted_temperature") for table in (in_parts, at_once)))
         assert not at_once.isEmpty()
 
@@ -66,7 +77,7 @@ def test_a_very_late_call_counts_unless_the_state_is_bounded(spark, tmp_path, ou
     assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == (2 if max_delay else 5)
 
 
-@pytest.mark.parametrize(("job", "inputs", "results"), JOBS[1:3], ids=[job.__name__ for job, _, _ in JOBS[1:3]])
+@pytest.mark.parametrize(("job", "inputs", "results"), JOBS[2:4], ids=[job.__name__ for job, _, _ in JOBS[2:4]])
 def test_a_generous_delay_changes_nothing(spark, odd_dir, tmp_path, job, inputs, results):
     rows, static = odd_tables.build()[inputs[0]], load_all(spark, odd_dir, *inputs[1:])
     for part in range(2):
@@ -77,22 +88,54 @@ def test_a_generous_delay_changes_nothing(spark, odd_dir, tmp_path, job, inputs,
     assert_same_rows(*(read_table(spark, f"{tmp_path}/{name}/{results[0]}") for name in ("unbounded", "bounded")))
 
 
-def test_text_files_are_answered_on_a_schedule(spark, odd_dir, tmp_path, output):
-    (tmp_path / "inbox").mkdir()
-    files = read_request_files(spark, str(tmp_path / "inbox"), "shared", streamed=True)
+def test_text_files_are_answered_on_a_schedule_and_again_when_rewritten(spark, odd_dir, tmp_path, output):
+    (inbox := tmp_path / "inbox").mkdir()
+    files = partial(read_request_files, spark, str(inbox), "shared")
     query = serving.forecast_from_files(files, *load_all(spark, odd_dir, "saved_models"), output, every="1 second")
+
+    def answered() -> int:
+        is_there = os.path.isdir(f"{output}/results") and os.listdir(f"{output}/results")
+        return read_table(spark, f"{output}/results").where("message IS NOT NULL").count() if is_there else 0
+
     try:
-        for count, day in [(2, "monday"), (4, "tuesday")]:
-            (tmp_path / day).mkdir()
-            for name in ("week.txt", "week [2].txt"):
-                (tmp_path / day / name).write_text("20,21,22\n")
-            (tmp_path / day).rename(tmp_path / "inbox" / day)
-            query.processAllAvailable()
-            assert read_table(spark, f"{output}/results").where("message IS NOT NULL").count() == count
+        for count, name in enumerate(["week.txt", "week [2].txt", "week.txt"], start=1):
+            (tmp_path / name).write_text(f"20,21,2{count}\n")
+            (tmp_path / name).replace(inbox / name)
+            deadline = time.monotonic() + 120
+            while answered() < count and time.monotonic() < deadline:
+                query.awaitTermination(0.5)
+            assert answered() == count
     finally:
         query.stop()
 
 
+def test_followed_files_keep_one_current_message_each(spark, odd_dir, tmp_path, output):
+    (inbox := tmp_path / "inbox").mkdir()
+    files = partial(read_request_files, spark, str(inbox), "shared")
+    (models,) = load_all(spark, odd_dir, "saved_models")
+
+    def follow(**contents: str) -> dict[str, float]:
+        for name, content in contents.items():
+            (inbox / f"{name} é%").write_text(content)
+        if "old" in contents:
+            backdate(inbox / "old é%", days=400)
+        serving.follow_files(files, models, output, every=None).awaitTermination()
+        lines = [row.value.split("\t") for row in spark.read.text(f"{output}/messages").collect()]
+        assert len(dict(lines)) == len(lines)
+        return {path.rpartition("/")[2].removesuffix(" é%"): float(text.split()[3]) for path, text in lines}
+
+    def expected(**windows: list[float]):
+        model = bf.usable_models(odd_dir)["shared"]
+        return pytest.approx({name: bf.forecast_with_bounds(model, x, 18.4, 32.2) for name, x in windows.items()})
+
+    assert follow(north="20,21", south="25", empty="") == expected(north=[20, 21], south=[25])
+    with pytest.raises(StreamingQueryException, match="Stopped"), stop_before_commit("messages"):
+        follow(north="22,23", south="")
+    assert follow(old="19") == follow() == expected(north=[22, 23], south=[25], old=[19])
+    assert [row.error for row in read_table(spark, f"{output}/failed").collect()] == ["bad_input"] * 2
+    assert read_table(spark, f"{output}/results").count() == 6
+
+
 def test_a_table_that_is_a_folder_streams_too(spark, tmp_path, output):
     rows, data_dir = odd_tables.build()["run_metrics"], tmp_path / "data"
     for part in range(2):
