@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriescast.llm import arrays
+from seriescast.llm.linking import with_representatives
 from seriescast.llm.words import BASES, Words, sequence_hashes
 from seriescast.operators.grouped import ship_to_workers
+from seriescast.sources.scratch import materialize
 
 #: Perfect difference sets, the smallest covers there are, by period.
 DIFFERENCE_COVERS = {
@@ -52,13 +54,28 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     passages = _Passages(window)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    copies = materialize(_later_copies(texts), "copies")
+
+    def marked(keys: DataFrame) -> DataFrame:
+        # Both uses are the same on the side of the texts, so that one shuffle of them serves both.
+        joined = texts.join(keys.hint("shuffle_hash"), "doc_id", "left").join(copies, "doc_id", "left")
+        is_copy = F.array_contains("copied", F.xxhash64("text")).eqNullSafe(True)
+        return joined.withColumn("is_copy", is_copy).drop("copied")
 
     anchors = texts.mapInArrow(passages.anchors, "doc_id bigint, salt int, key bigint")
-    # Both joins are the same on the side of the texts, so that one shuffle of them serves both.
-    anchored = texts.join(_repeated_keys(anchors, with_first=True), "doc_id", "left")
-    anchored = anchored.withColumn("text", F.when(F.col("keys").isNotNull(), F.col("text")))
+    anchored = marked(materialize(_repeated_keys(anchors, with_first=True), "anchors", wide=True))
+    anchored = anchored.withColumn("text", F.when(F.col("keys").isNotNull() & ~F.col("is_copy"), F.col("text")))
     extensions = anchored.mapInArrow(passages.extensions, "doc_id bigint, salt int, key bigint, proof bigint")
-    return texts.join(_repeated_keys(extensions, with_first=False), "doc_id", "left").mapInArrow(passages.cut, _RESULT)
+    return marked(_repeated_keys(extensions, with_first=False)).mapInArrow(passages.cut, _RESULT)
+
+
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """The hashes of the texts that each id has ``copied`` whole from a smaller one. Their anchors need no extending."""
+    fingerprint = F.array(F.xxhash64("text"), F.xxhash64(F.lit(1), "text")).alias("fingerprint")
+    rows = materialize(texts.dropna().select(F.col("doc_id").alias("id"), fingerprint), "fingerprints")
+    classed = with_representatives(rows.withColumn("hash", F.col("fingerprint")[0]))
+    later = classed.where(F.col("id") > F.col("representative"))
+    return later.groupBy(F.col("id").alias("doc_id")).agg(F.collect_set("hash").alias("copied"))
 
 
 def _repeated_keys(hashes: DataFrame, with_first: bool) -> DataFrame:
@@ -107,7 +124,8 @@ class _Passages:
         for batch in arrays.text_slices(batches):
             words = Words(batch["text"])
             rows, starts = _runs_of(words, self.window)
-            starts = starts[_are_listed(rows, sequence_hashes(words.hashes(), starts, self.window), batch["keys"])]
+            repeated = _are_listed(rows, sequence_hashes(words.hashes(), starts, self.window), batch["keys"])
+            starts = starts[repeated | batch["is_copy"].to_numpy(zero_copy_only=False)[rows]]
             yield _without(batch, words, _covered(starts, starts + self.window, len(words.starts)))
 
     def _anchors_of(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
