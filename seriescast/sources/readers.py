@@ -170,14 +170,15 @@ def _read_csv(
     positions = F.array(*(F.array_position("_names", name).cast("int") - 1 for name in types)).alias("_positions")
     missing = F.raise_error(F.format_string("No header names datetime and temp in %s", "_path"))
     texts = {name: F.get("_fields", F.coalesce("_positions", missing)[index]) for index, name in enumerate(types)}
-    rows = lines.join(headers.select("_path", positions), "_path", "left")
+    names_station = (F.array_contains("_names", "station_id") & F.lit("station_id" in types)).alias("_names_station")
+    rows = lines.join(headers.select("_path", positions, names_station), "_path", "left")
     rows = rows.where(~F.array(*map(texts.get, _REQUIRED_COLUMNS)).eqNullSafe(F.lit(list(_REQUIRED_COLUMNS))))
 
     typed = {name: texts[name].try_cast(kind) for name, kind in types.items() if name not in from_folders}
     rows = rows.withColumns(typed | {"datetime": texts["datetime"], "temp": parse_number(texts["temp"])})
     unnamed = F.xxhash64(F.substring_index("_path", "/", -1)) if station_per_file else F.lit(0)
-    station = _column_or(rows, "station_id", unnamed).cast("bigint")
-    return rows.withColumn("station_id", station).drop("_fields", "_positions")
+    station = _column_or(rows, "station_id", F.when(~F.col("_names_station"), unnamed)).cast("bigint")
+    return rows.withColumn("station_id", station).drop("_fields", "_positions", "_names_station")
 
 
 def _headers(spark: SparkSession, path: str) -> DataFrame:

@@ -61,8 +61,8 @@ class Table:
         ``matching`` lists values of the columns that the buckets depend on. Only their buckets are read.
         """
         if matching is None:
-            return self._scan().drop(BUCKET)
-        return self._in_buckets_of(matching).drop(BUCKET).join(matching, matching.columns, "left_semi")
+            return self._scan()
+        return self._scan(self._buckets_of(matching)).join(matching, matching.columns, "left_semi")
 
     def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the whole content."""
@@ -90,8 +90,8 @@ class Table:
             return self.replace(rows)
         precedence = Window.partitionBy(*self.layout.keys).orderBy(*map(F.desc, [*self.layout.newest_by, "_is_new"]))
         with cached(rows.withColumn("_is_new", F.lit(True))) as new:
-            if not new.isEmpty():
-                both = self._in_buckets_of(new).drop(BUCKET).unionByName(new, allowMissingColumns=True)
+            if buckets := self._buckets_of(new):
+                both = self._scan(buckets).unionByName(new, allowMissingColumns=True)
                 merged = both.withColumn("_rank", F.row_number().over(precedence)).where(F.col("_rank") == 1)
                 self._stage(merged.select(*rows.columns)).move_to(self._staging / "buckets")
         return self._swap_in(own=True)
@@ -100,9 +100,11 @@ class Table:
         """Those of ``rows`` whose ``key`` the table does not hold yet."""
         return rows.join(self.read().select(key).distinct(), key, "left_anti") if self.exists() else rows
 
-    def _scan(self) -> DataFrame:
-        rows = self.spark.read.load(self.path, self.layout.format, self._schema, **self.layout.options).drop(BATCH)
-        return rows.select(*self._schema.names) if self._schema and self.layout.partition_by else rows
+    def _scan(self, buckets: list[str] | None = None) -> DataFrame:
+        rows = self.spark.read.load(self.path, self.layout.format, self._schema, **self.layout.options)
+        if buckets is not None:
+            rows = rows.where(F.col(BUCKET).isin(buckets))
+        return rows.select(*self._schema.names) if self._schema else rows.drop(BATCH, BUCKET)
 
     def _bucket(self) -> Column:
         """A row's bucket, such as ``3of16``. The names keep the number of buckets that the table was made with."""
@@ -111,9 +113,8 @@ class Table:
         hashed = F.xxhash64(F.expr(self.layout.bucket_by)) if self.layout.bucket_by else F.xxhash64(*self.layout.keys)
         return F.concat_ws("of", F.pmod(hashed, F.lit(count)), F.lit(count))
 
-    def _in_buckets_of(self, rows: DataFrame) -> DataFrame:
-        buckets = [row[0] for row in rows.select(self._bucket()).distinct().collect()]
-        return self._scan().where(F.col(BUCKET).isin(buckets))
+    def _buckets_of(self, rows: DataFrame) -> list[str]:
+        return [row[0] for row in rows.select(self._bucket()).distinct().collect()]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.layout.format).options(**self.layout.options)

@@ -65,6 +65,12 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, schema):
     assert sorted(rows.collect()) == [(0, "2024-01-01", 20), (0, "2024-01-02", 21)]
 
 
+def test_a_line_with_a_garbled_station_joins_no_other(spark, tmp_path):
+    (tmp_path / "keyed.csv").write_text("station_id,datetime,temp\n0,2024-01-01,20\nx,2024-01-01,21\n")
+    rows = readers.read_history_csv(spark, str(tmp_path)).orderBy("temp")
+    assert [row.station_id for row in rows.collect()] == [0, None]
+
+
 def test_a_file_without_the_needed_columns_is_reported(spark, tmp_path):
     (tmp_path / "other.csv").write_text("day,degrees\n2024-01-01,20\n")
     with pytest.raises(Exception, match="other.csv"):
