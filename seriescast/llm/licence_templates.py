@@ -81,7 +81,7 @@ TEMPLATES = {
 
 #: Made-up sentences that use the words of licences and state none.
 NEAR_MISSES = (
-    "The driver lost a license under the new traffic law.",
+    "The motorist lost a license under the new traffic law.",
     "She studied at MIT and released her first album there.",
     "The Apache helicopter was released from service, and version 2 of the report is public.",
     "The general public has rights, and all seats are reserved.",

@@ -32,7 +32,7 @@ _LEAST_CANDIDATES = 20
 
 @dataclass(frozen=True)
 class Pivots:
-    """Reference points, of which the ``depth`` nearest describe a vector."""
+    """Fixed points, of which the ``depth`` nearest describe a vector."""
 
     points: np.ndarray
     depth: int
