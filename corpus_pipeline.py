@@ -6,6 +6,8 @@ Each stage takes the documents that its predecessor kept, and the folder of inpu
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from seriescast.llm.line_dedup import remove_repeated_lines
 from seriescast.llm.mixing import apply_mix, document_sizes, plan_mix
 from seriescast.llm.queries import weights_in_turn
 from seriescast.llm.toxicity import ToxicityModel
+from seriescast.session import build_session
 from seriescast.sources.readers import load
 from seriescast.sources.scratch import materialize
 
@@ -76,3 +79,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args(arguments)
+    run(SparkSession.getActiveSession() or build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
