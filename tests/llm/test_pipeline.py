@@ -58,6 +58,7 @@ def test_stage_by_stage_with_odd_rows_and_clashing_columns(spark, tmp_path, text
     assert sorted(map(tuple, decoded)) == sorted((row.doc_id, row.text) for row in after["mixing"])
 
 
-def test_an_empty_corpus(spark, tmp_path):
-    result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, []))
+def test_an_empty_corpus_from_the_command_line(spark, tmp_path, output):
+    corpus_pipeline.main([write_tables(spark, tmp_path, []), output])
+    result = spark.read.parquet(output)
     assert result.columns == ["doc_id", "lang", "source", "token_ids", "n_tokens"] and result.count() == 0
