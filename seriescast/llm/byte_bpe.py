@@ -143,18 +143,20 @@ class _Replay:
         latest = _NONE
         while self.due:
             rank = heapq.heappop(self.due)
-            if rank < latest and not one_per_word:
-                # No trained vocabulary lets a merge make a pair of lower rank. With one that does, the order of
-                # the merges within a word matters.
-                return _Replay(self.vocabulary, self.words).run(one_per_word=True)
-            latest, posted = rank, np.concatenate(self.index.pop(rank))
+            posted = np.concatenate(self.index.pop(rank))
             at = np.sort(posted[self.ranks[posted] == rank])
-            if len(at) and one_per_word:
+            if one_per_word:
                 leftmost = arrays.changes(np.searchsorted(self.gaps, at))
                 self._post(at[~leftmost])
-                self._merge(at[leftmost], rank)
-            elif len(at):
-                self._merge(self._disjoint(at[arrays.changes(at)]), rank)
+                at = at[leftmost]
+            else:
+                at = self._disjoint(at[arrays.changes(at)])
+                if rank < latest or self._would_be_overtaken(at, rank):
+                    # No trained vocabulary lets a merge make a pair of lower rank. With one that does, the order of
+                    # the merges within a word matters.
+                    return _Replay(self.vocabulary, self.words).run(one_per_word=True)
+            self._merge(at, rank)
+            latest = rank
         alive = self.symbols != _NONE
         return arrays.to_lists(self.symbols[alive], np.cumsum(alive, dtype=np.int32)[self.gaps])
 
@@ -167,6 +169,12 @@ class _Replay:
         run_starts = np.maximum.accumulate(np.where(np.append(False, overlaps), 0, numbers))
         return at[(numbers - run_starts) % 2 == 0]
 
+    def _would_be_overtaken(self, at: np.ndarray, rank: int) -> bool:
+        """Whether the first of two adjoining pairs, once merged, would sooner take a symbol of the second."""
+        seconds = at[1:][self.after[self.after[at[:-1]]] == at[1:]]
+        between = self.vocabulary.rank_of(np.full(len(seconds), rank), self.symbols[seconds])
+        return bool(((between != _NONE) & (between < rank)).any())
+
     def _merge(self, at: np.ndarray, rank: int) -> None:
         absorbed = self.after[at]
         following = self.after[absorbed]

@@ -7,7 +7,7 @@ import struct
 import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from seriescast.llm import queries
@@ -16,6 +16,8 @@ from seriescast.sources.readers import load
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 SPACES = " \t\n\r\x0b\x0c\x1c\x1f\x85\xa0    　​﻿"
+# The two regular-expression engines may know different versions of Unicode, and so differ on its newest characters.
+ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
 
 
 def library_encoder(vocabulary):
@@ -33,7 +35,7 @@ def expected_ids(vocabulary):
     return library_encoder(vocabulary)
 
 
-@given(st.lists(st.text(SPACES + "   'aastlld19.-é日🙂") | st.text(st.characters(max_codepoint=0x7FF)), min_size=1))
+@given(st.lists(st.text(SPACES + "   'aastlld19.-é日🙂") | st.text(ASSIGNED), min_size=1))
 @settings(deadline=None, max_examples=300)
 def test_any_text_gets_the_ids_of_the_library(vocabulary, expected_ids, texts):
     assert vocabulary.encode_batch(pa.array(texts, pa.string())).to_pylist() == list(map(expected_ids, texts))
@@ -43,6 +45,7 @@ def test_any_text_gets_the_ids_of_the_library(vocabulary, expected_ids, texts):
     st.lists(st.text("ab", min_size=2, max_size=4), unique=True, max_size=14),
     st.lists(st.text("ab", max_size=14), min_size=1),
 )
+@example(["bab", "ba"], ["baba"])
 @settings(deadline=None, max_examples=300)
 def test_ranks_in_any_order_are_applied_as_the_library_does(tokens, texts):
     ranks = {bytes([byte]): byte for byte in range(256)} | {t.encode(): 300 + 2 * n for n, t in enumerate(tokens)}
