@@ -7,6 +7,8 @@ The layers, each built on the ones before it:
 - ``operators``: transformations from DataFrames to DataFrames.
 - ``jobs`` and ``streaming``: entry points that take inputs and an output folder.
 - ``plans``: named queries over a folder of input tables.
+
+Apart from these, the optional ``llm`` prepares text corpora. It builds on the layers above, and none of them on it.
 """
 
 __version__ = "0.1.0"
