@@ -2,7 +2,7 @@
 
 A table hashes a vector to the signs of its products with a few random planes, and two vectors at a small angle
 probably agree in all of them. Vectors that meet in a bucket of any table are compared exactly. Buckets are counted on
-ids alone, so a vector travels only to those in which it has company.
+ids alone, so a vector travels only to those in which it has company, and crowded ones are merged into ``heaps``.
 """
 
 from __future__ import annotations
@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.llm import arrays
-from seriescast.llm.linking import link_within_groups, with_components, with_representatives
+from seriescast.llm.heaps import NO_TABLE, find_heaps, groups_with_heaps
+from seriescast.llm.linking import link_cliques, link_within_groups, with_components, with_representatives
 from seriescast.llm.vectors import as_matrix, read_vectors
 from seriescast.operators.grouped import ship_to_workers
+from seriescast.operators.skew import salted_join
 from seriescast.sources.scratch import materialize
 
 _BUCKETS_PER_VECTOR = 8
@@ -63,7 +65,7 @@ def embedding_components(
 
     No pair below the threshold is linked. One just at it is missed with probability ``miss_rate`` at any table size,
     and closer ones far more rarely. With ``within``, only rows that are equal and not null in that column are
-    compared. A bucket is compared in blocks of about ``block_rows``, which does not affect the result.
+    compared. A task compares blocks of about ``block_rows`` vectors, and a bucket with more counts as crowded.
 
     Each ``vec_id`` gives ``n_links`` (the other vectors that it is linked with, copies included), ``component_id``
     (the least id that links lead to) and ``kept`` (whether that is its own). Vectors that are null, empty or zero or
@@ -86,13 +88,23 @@ def embedding_components(
     schema = points.withColumn("buckets", F.lit(None).cast("array<bigint>")).schema
     points = materialize(points.mapInArrow(partial(_with_buckets, tables), schema), "hashed-vectors")
 
-    members = points.select("id", F.posexplode("buckets").alias("table", "group"))
-    members = members.withColumns({"mask": F.lit(0).cast("bigint"), "load": F.lit(1 / block_rows)})
-    linked = with_components(rows, link_within_groups(members, points, partial(_comparison, threshold)))
+    members = _with_company(points)
+    heaps = find_heaps(members.where(F.col("count") > block_rows), points, threshold)
+    groups = groups_with_heaps(members, heaps).withColumn("load", F.lit(1 / block_rows))
+    compared = link_within_groups(groups, points.drop("copies"), partial(_comparison, threshold))
+    linked = with_components(rows, compared.union(link_cliques(heaps.where("in_core"), "heap", "scope")))
     kept = F.col("id") == F.col("component_id")
     return linked.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept.alias("kept"))
 
 
+def _with_company(hashed: DataFrame) -> DataFrame:
+    """A row for each member of each bucket (``group``) that has several, with their ``count`` and their ``leader``."""
+    entries = hashed.select("id", "copies", F.posexplode("buckets").alias("table", "group"))
+    counted = entries.groupBy("group").agg(F.count("*").alias("count"), F.min("id").alias("leader"))
+    shared = materialize(counted.where(F.col("count") > 1), "shared-buckets")
+    return materialize(salted_join(entries, shared, ["group"], ["id"], demand=shared), "bucket-members")
+
+
 def _directions(batch: pa.RecordBatch) -> np.ndarray:
     """The vectors scaled by powers of two, which is exact and keeps their squares in range."""
     vectors = as_matrix(batch["vector"])
@@ -109,14 +121,17 @@ def _with_buckets(tables: SignTables, batches: Iterator[pa.RecordBatch]) -> Iter
 
 
 def _comparison(threshold: float, batch: pa.RecordBatch) -> Callable[[slice, slice], np.ndarray]:
-    vectors, scopes, tables = _directions(batch), batch["scope"].to_numpy(), batch["table"].to_numpy()
+    scopes, tables, heaps = (batch[name].to_numpy() for name in ("scope", "table", "heap"))
+    vectors = _directions(batch)
     norms = np.linalg.norm(vectors, axis=1)
     buckets = arrays.from_lists(batch["buckets"])[0].reshape(batch.num_rows, -1)
 
     def linked(left: slice, right: slice) -> np.ndarray:
         close = vectors[left] @ vectors[right].T / (norms[left, None] * norms[right]) >= threshold
         close &= scopes[left, None] == scopes[right]
-        # A pair counts in the first table in which it meets, so that it counts once.
+        # A pair counts once: in its heap, or else in the first table in which it meets.
+        if tables[left.start] != NO_TABLE:
+            close &= heaps[left, None] != heaps[right]
         for table in range(tables[left.start]):
             if not close.any():
                 break

@@ -37,7 +37,8 @@ def link_within_groups(members: DataFrame, points: DataFrame, comparison: Compar
     """Compare the members of each group, giving ``id``, ``n_links`` and ``other`` for each tile where one has links.
 
     ``members`` has ``group``, ``id``, ``load`` (the share of a block that it fills) and ``mask``: two members whose
-    masks share a bit are not compared. ``points`` has ``id``, ``copies`` and what the ``comparison`` reads.
+    masks share a bit are not compared. ``points`` has ``id``, and one of the two has ``copies`` and each further
+    column that the ``comparison`` reads.
     """
 
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,6 +65,13 @@ def link_within_groups(members: DataFrame, points: DataFrame, comparison: Compar
     return arranged.mapInArrow(compare_tiles, "id bigint, n_links bigint, other bigint")
 
 
+def link_cliques(members: DataFrame, *keys: str) -> DataFrame:
+    """What ``link_within_groups`` would give for groups whose members are all known to be linked."""
+    cliques = members.groupBy(*keys).agg(F.min("id").alias("other"), F.sum("copies").alias("total"))
+    joined = salted_join(members, cliques, keys, ["id"])
+    return joined.select("id", (F.col("total") - F.col("copies")).alias("n_links"), "other")
+
+
 def with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``n_links`` and ``component_id`` to the result of ``with_representatives``, from links between those."""
     links = materialize(links, "links")

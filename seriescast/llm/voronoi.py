@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.llm import arrays
-from seriescast.llm.linking import link_within_groups
+from seriescast.llm.linking import link_cliques, link_within_groups
 from seriescast.llm.shingles import ShingleSets
 from seriescast.operators.grouped import ship_to_workers
 from seriescast.operators.skew import salted_join
@@ -58,10 +58,7 @@ class VoronoiJoin:
         leaves = self._leaves(materialize(members.withColumn("mask", F.lit(0).cast("bigint")), "regions"), sets)
 
         # Sets within half the radius of one pivot are all linked, so a tight group of any size needs no comparison.
-        core = leaves.where("in_core")
-        cliques = core.groupBy("region").agg(F.min("id").alias("other"), F.sum("copies").alias("total"))
-        implied = salted_join(core, cliques, ["region"], ["id"])
-        implied = implied.select("id", (F.col("total") - F.col("copies")).alias("n_links"), "other")
+        implied = link_cliques(leaves.where("in_core"), "region")
 
         mask = F.when(F.col("in_core"), 1 << _CORE_BIT).otherwise(F.col("mask"))
         groups = leaves.select(F.col("region").alias("group"), "id", "load", mask.alias("mask"))

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seriescast.llm import queries
+from seriescast.llm import embedding_dedup, queries
 from seriescast.llm.embedding_dedup import SignTables, embedding_components
+from seriescast.llm.linking import link_within_groups
 from seriescast.llm.permutation_index import PermutationIndex, Pivots
 from seriescast.sources.readers import load
 from tests.llm.corpora import by_id, components_of, embeddings, with_clashing_columns
@@ -101,6 +102,26 @@ def test_links_of_chains_heaps_copies_and_odd_vectors(spark, configure):
     assert by_id(embedding_components(table, within="label", block_rows=40), "vec_id") == linked_by_cosine(rows)
 
 
+def test_heaps_that_touch_are_linked_exactly_with_few_comparisons(spark, monkeypatch):
+    compared = []
+
+    def counting(members, *others):
+        sizes = members.groupBy("group").agg(F.count("*").alias("all"), F.sum("mask").alias("masked"))
+        compared.append(sum(row.all**2 - row.masked**2 for row in sizes.collect()))
+        return link_within_groups(members, *others)
+
+    monkeypatch.setattr(embedding_dedup, "link_within_groups", counting)
+    chance, axes = np.random.default_rng(5), np.eye(WIDTH)
+    tight = (axes[0] + 0.008 * chance.standard_normal((1_200, WIDTH))) * chance.choice([1e-30, 1, 1e30], (1_200, 1))
+    halo = axes[0] + 0.033 * chance.standard_normal((30, WIDTH))
+    beside = axes[0] + 0.2 * axes[1] + 0.008 * chance.standard_normal((60, WIDTH))
+    vectors = chance.permutation(np.vstack([tight, halo, beside, tight[:40], chance.standard_normal((100, WIDTH))]))
+    rows = [(vec_id, vector, int(vec_id % 10 == 0)) for vec_id, vector in enumerate(vectors.tolist())]
+    found = embedding_components(embeddings(spark, rows), within="label", block_rows=50)
+    assert by_id(found, "vec_id") == linked_by_cosine(rows)
+    assert compared[0] < len(tight) ** 2 / 4
+
+
 def test_without_a_scope_all_rows_are_compared_and_short_vectors_are_filled(spark):
     table = embeddings(spark, [(1, [1.0, 0.01], 0), (2, [3.0], None), (3, [-1.0, 0.0], 0)])
     assert sorted(embedding_components(table).collect()) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
