@@ -63,13 +63,14 @@ class Fold:
 class OrderedSeries:
     """Rows grouped into series by ``keys`` and ordered within each by ``order``, which must not tie.
 
-    A series with a null key gives the right rows but is never cut.
+    Null is a key like any other, except in ``join``. ``cuts_null`` says that a series with such a key is long.
     """
 
     frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     borders: DataFrame | None = None
+    cuts_null: bool = False
 
     @classmethod
     def of(
@@ -97,7 +98,8 @@ class OrderedSeries:
         borders = _sample_borders(rows, keys, order, block_rows)
         borders = materialize(borders.where(F.col("count") >= limit) if keys else borders, "borders")
         blocked = _assign_blocks(rows, keys, order, borders)
-        return cls(blocked.distinct() if distinct else blocked, keys, order, borders)
+        cuts_null = any(not borders.where(F.isnull(key)).isEmpty() for key in keys)
+        return cls(blocked.distinct() if distinct else blocked, keys, order, borders, cuts_null)
 
     @classmethod
     def short(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedSeries:
@@ -171,7 +173,7 @@ class OrderedSeries:
         corrected = {name: fold.combine(F.col("_outside")[name], F.col(name)) for name, fold in running.items()}
         corrected |= {name: F.coalesce(F.col("_outside")[name], F.col(name)) for name in totals}
         summary = partials.select(*self._parts, outside.alias("_outside"))
-        frame = self.frame.withColumns(local).join(summary, self._parts, "left")
+        frame = self._with_summary(self.frame.withColumns(local), summary)
         return replace(self, frame=frame.withColumns(corrected).drop("_outside"))
 
     def _with_neighbours(self, column: str, count: int, name: str, way: Callable[[str], Column]) -> OrderedSeries:
@@ -190,7 +192,7 @@ class OrderedSeries:
         reaching = F.concat(F.slice("_handed_on", row, count), F.slice(name, count + 2 - row, count))
         corrected = F.when((row <= count) & F.col("_handed_on").isNotNull(), reaching).otherwise(F.col(name))
         frame = self.frame.withColumns({name: local, "_row": F.row_number().over(within)})
-        frame = frame.join(self._handed_on(column, count, way), self._parts, "left")
+        frame = self._with_summary(frame, self._handed_on(column, count, way))
         return replace(self, frame=frame.withColumn(name, corrected).drop("_row", "_handed_on"))
 
     def _handed_on(self, column: str, count: int, way: Callable[[str], Column]) -> DataFrame:
@@ -204,6 +206,10 @@ class OrderedSeries:
         padded = F.concat(F.array_repeat(F.lit(None), count), earlier)
         return tails.select(*self._parts, F.slice(padded, -count, count).alias("_handed_on"))
 
+    def _with_summary(self, frame: DataFrame, summary: DataFrame) -> DataFrame:
+        # Only a plain join can use the shuffle that the windows have made.
+        return _look_up(frame, summary, self._parts) if self.cuts_null else frame.join(summary, self._parts, "left")
+
     def _across_blocks(self, way: Callable[[str], Column]) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(way(_BLOCK))
 
@@ -257,10 +263,18 @@ def _sample_borders(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return borders.agg(F.sort_array(F.collect_list("_at")).alias("_borders"), estimate.alias("count"))
 
 
+def _look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join on ``keys`` in which null equals null."""
+    renamed = {key: f"_sought_{place}" for place, key in enumerate(keys)}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    joined = rows.join(lookup.withColumnsRenamed(renamed), matches, "left").drop(*renamed.values())
+    return joined.select(*keys, *(name for name in joined.columns if name not in keys))
+
+
 def _with_borders(rows: DataFrame, keys: Sequence[str], borders: DataFrame) -> DataFrame:
     if not keys:
         return rows.withColumns({"_borders": borders.select("_borders").scalar(), _IS_CUT: F.lit(True)})
-    joined = rows.join(F.broadcast(borders.drop("count")), list(keys), "left")
+    joined = _look_up(rows, F.broadcast(borders.drop("count")), keys)
     return joined.withColumn(_IS_CUT, F.col("_borders").isNotNull())
 
 

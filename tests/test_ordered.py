@@ -2,6 +2,7 @@
 
 from itertools import accumulate
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -39,12 +40,15 @@ def test_windows_equal_list_operations(spark, configure, readings, limit, keyed)
     assert_same_rows(series.rows, expected)
 
 
-def test_a_hot_series_is_cut_evenly_even_if_all_its_times_tie(spark, configure):
+@pytest.mark.parametrize("hot", [-1, None])
+def test_a_hot_series_is_cut_evenly_even_if_all_its_times_tie(spark, configure, hot):
     configure(LONG_SERIES_ROWS.key, 8_000)
-    rows = spark.range(90_000).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 500).otherwise(-1).alias("key"))
+    rows = spark.range(90_000).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 500).otherwise(hot).alias("key"))
     series = OrderedSeries.of(rows.withColumn("time", F.lit(0)), ["key"], ["time", "id"])
     assert series.frame.groupBy("key", "_block").count().agg(F.max("count")).first()[0] < 2_000
-    assert [row.key for row in series.long_series().collect()] == [-1]
+    assert [row.key for row in series.long_series().collect()] == [hot]
+    numbered = series.with_position().rows.where(F.col("key").eqNullSafe(hot))
+    assert numbered.where(F.col("pos") * 3 == F.col("id")).count() == 30_000
 
 
 def test_short_series_are_not_cut(spark):
