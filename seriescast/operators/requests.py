@@ -7,19 +7,16 @@ from pyspark.sql import functions as F
 
 from seriescast.functions.messages import forecast_sentence
 from seriescast.functions.parsing import first_line, parse_numbers
-from seriescast.functions.scaling import Bounds, fixed_scaler, in_time_order, scale_window, unscale
+from seriescast.functions.scaling import Bounds
 from seriescast.functions.values import all_present
-from seriescast.operators.model_store import usable, with_fixed_bounds, with_verdict, without_scaling
+from seriescast.operators.model_store import usable, with_fixed_bounds, with_verdict
 from seriescast.operators.ordered import newest
-from seriescast.operators.scoring import score
-from seriescast.operators.skew import salted_join
+from seriescast.operators.scoring import score, score_under_bounds
 
 # The temperatures that the request service and the scheduled job map to 0 and 1, whatever a model was trained on.
 SERVICE_BOUNDS = (18.4, 30.6)
 SCHEDULED_BOUNDS = (18.4, 32.2)
 
-_SAVED = "saved"
-
 
 def validate(requests: DataFrame) -> DataFrame:
     """Add the parsed window ``x``, or else the ``error`` and the position of the first token that is no number."""
@@ -67,15 +64,11 @@ def bounds_gap(requests: DataFrame, models: DataFrame, named_bounds: dict[str, B
     """Per model and pair of fixed bounds, how far forecasts move from those made with the model's own scaler."""
     demand = requests.groupBy("model_id").count()
     windows = validate(requests.select("request_id", "model_id", "text_input").distinct()).dropna(subset="x")
-    variants = salted_join(windows, _scaler_variants(models, named_bounds), ["model_id"], ["request_id"], demand=demand)
-    fitting, x = variants.where(F.size("x") == F.col("n_lags")), scale_window("x", F.col("scaler")).alias("x")
-    scaled = fitting.select("model_id", "request_id", "bounds", F.element_at("scaler", -1).alias("label"), x)
-    scored = score(scaled, without_scaling(usable(models)), ["request_id", "bounds"], demand)
-
-    forecasts = F.map_from_entries(F.collect_list(F.struct("bounds", unscale(F.col("output"), F.col("label")))))
-    per_request = scored.dropna(subset="output").groupBy("model_id", "request_id").agg(forecasts.alias("forecasts"))
-    gaps = per_request.select("*", F.explode("forecasts").alias("bounds", "fixed")).where(F.col("bounds") != _SAVED)
-    gap = F.col("fixed") - F.col("forecasts")[_SAVED]
+    asked, bounds = windows.select("model_id", "request_id", "x"), list(named_bounds.values())
+    scored = score_under_bounds(asked, usable(models), ["request_id"], bounds, demand)
+    named = F.map_from_arrays(F.lit(list(named_bounds)), "fixed")
+    gaps = scored.select("model_id", "saved", F.explode(named).alias("bounds", "fixed"))
+    gap = F.col("fixed") - F.col("saved")
     return gaps.groupBy("model_id", "bounds").agg(
         F.count("*").alias("n_requests"),
         F.avg(gap).alias("mean_gap"),
@@ -98,13 +91,6 @@ def model_usage(requests: DataFrame, models: DataFrame) -> DataFrame:
     return stored.join(demand, "model_id", "full").fillna({"state": "unknown", "n_requests": 0, "n_clients": 0})
 
 
-def _scaler_variants(models: DataFrame, named_bounds: dict[str, Bounds]) -> DataFrame:
-    """Each usable model's own scaler and a fixed one per pair of bounds, named in ``bounds``."""
-    fixed = [fixed_scaler("n_lags", *bounds) for bounds in named_bounds.values()]
-    scalers = F.map_from_arrays(F.lit([_SAVED, *named_bounds]), F.array(in_time_order("scaler"), *fixed))
-    return usable(models).select("model_id", "n_lags", F.explode(scalers).alias("bounds", "scaler"))
-
-
 def _answer(
     requests: DataFrame, models: DataFrame, bounds: Bounds | None, identity: str, demand: DataFrame
 ) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StructType
 
-from seriescast.functions.scaling import ENTRY_FIELDS, in_time_order
-from seriescast.operators.grouped import flat_values, key_hash, map_groups, ship_to_workers
+from seriescast.functions.scaling import ENTRY_FIELDS, Bounds, in_time_order
+from seriescast.operators.grouped import GroupFunction, flat_values, key_hash, map_groups, ship_to_workers
 from seriescast.operators.lstm import Network
 from seriescast.operators.model_store import flat_weights
 from seriescast.operators.skew import SALT, Salting
@@ -59,6 +59,28 @@ def score_paths(
     """Like ``score_ahead``, but with a row's predictions as one array ``path``, which is empty if it has none."""
     schema = StructType([field for field in rows.schema if field.name != "x"])
     schema.add("has_model", BooleanType()).add("output", DoubleType()).add("path", ArrayType(DoubleType()))
+    return _map_by_model(rows, models, identity, demand, partial(_score_group, horizon), schema)
+
+
+def score_under_bounds(
+    rows: DataFrame, models: DataFrame, identity: Sequence[str], bounds: Sequence[Bounds], demand: DataFrame | None
+) -> DataFrame:
+    """Forecast from each window with its model's own scaler (``saved``) and with each pair of ``bounds`` (``fixed``).
+
+    Only windows of exactly a usable model's ``n_lags`` give a row, and ``model_id`` is all that it keeps of them.
+    """
+    schema = StructType([rows.schema["model_id"]]).add("saved", DoubleType()).add("fixed", ArrayType(DoubleType()))
+    return _map_by_model(rows, models, identity, demand, partial(_score_group_under_bounds, bounds), schema)
+
+
+def _map_by_model(
+    rows: DataFrame,
+    models: DataFrame,
+    identity: Sequence[str],
+    demand: DataFrame | None,
+    function: GroupFunction,
+    schema: StructType,
+) -> DataFrame:
     heads = models.withColumn("scaler", in_time_order("scaler")).select(
         "model_id",
         "hidden_size",
@@ -75,12 +97,12 @@ def score_paths(
         heads = heads.withColumn(SALT, F.lit(0))
     else:
         rows, heads = salting.scatter(rows, identity), salting.replicate(heads, heavy=True)
-    function, task = partial(_score_group, horizon), key_hash(["model_id"]) + F.col(SALT)
+    task = key_hash(["model_id"]) + F.col(SALT)
     return map_groups(rows, heads, ["model_id", SALT], identity, function, schema, task, n_tasks)
 
 
 def _score_group(horizon: int, model: dict | None, chunks: Iterator[pa.Table]) -> Iterator[dict]:
-    network = model and Network(model["hidden_size"], model["num_layers"], np.float64).load(model["weights"])
+    network = model and _network(model)
     for chunk in chunks:
         values, lengths = flat_values(chunk["x"])
         fits = _fits(model, lengths)
@@ -97,6 +119,28 @@ def _score_group(horizon: int, model: dict | None, chunks: Iterator[pa.Table]) -
         }
 
 
+def _score_group_under_bounds(
+    bounds: Sequence[Bounds], model: dict | None, chunks: Iterator[pa.Table]
+) -> Iterator[dict]:
+    if model is None:
+        return
+    network, ones = _network(model), np.ones_like(model["lo"])
+    scalers = [model, *(dict(zip(ENTRY_FIELDS, np.outer([*pair, 0, 1], ones))) for pair in bounds)]
+    for chunk in chunks:
+        values, lengths = flat_values(chunk["x"])
+        fits = lengths == len(ones) - 1
+        if fits.any():
+            windows = values[fits.repeat(lengths)], lengths[fits]
+            with np.errstate(all="ignore"):
+                forecasts = np.hstack([_forecast(network, scaler, *windows, 1)[1] for scaler in scalers])
+            fixed = pa.ListArray.from_arrays(len(bounds) * np.arange(len(forecasts) + 1), forecasts[:, 1:].ravel())
+            yield {"model_id": chunk["model_id"].filter(fits), "saved": forecasts[:, 0], "fixed": fixed}
+
+
+def _network(model: dict) -> Network:
+    return Network(model["hidden_size"], model["num_layers"], np.float64).load(model["weights"])
+
+
 def _fits(model: dict | None, lengths: np.ndarray) -> np.ndarray:
     if model is None:
         return np.zeros(len(lengths), bool)
