@@ -27,6 +27,7 @@ from seriescast.sources.scratch import materialize
 
 _BUCKETS_PER_VECTOR = 8
 _ROWS_AT_ONCE = 1_024
+_HASHED = "id bigint, copies bigint, buckets array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -47,8 +48,9 @@ class SignTables:
     def buckets(self, vectors: np.ndarray, scopes: np.ndarray) -> np.ndarray:
         """Each vector's bucket in each table. Tables and scopes have buckets of their own."""
         planes = np.random.default_rng(self.seed).standard_normal((vectors.shape[1], self.n_tables * self.n_bits))
-        signs = (vectors @ planes > 0).reshape(len(vectors), self.n_tables, self.n_bits)
-        codes = signs @ (np.uint64(1) << np.arange(self.n_bits, dtype=np.uint64))
+        bits = np.uint64(1) << np.arange(self.n_bits, dtype=np.uint64)
+        signs = (some @ planes > 0 for some in np.array_split(vectors, 1 + len(vectors) // _ROWS_AT_ONCE))
+        codes = np.concatenate([some.reshape(-1, self.n_tables, self.n_bits) @ bits for some in signs])
         tables = arrays.scramble(scopes.view(np.uint64)[:, None] + np.arange(self.n_tables, dtype=np.uint64))
         return (tables + codes).view(np.int64)
 
@@ -84,14 +86,13 @@ def embedding_components(
     distinct = rows.where(F.col("id") == F.col("representative")).select("id", "copies")
 
     tables = SignTables.sized_for(distinct.count(), threshold, miss_rate, seed)
-    points = vectors.where(comparable).join(distinct, "id")
-    schema = points.withColumn("buckets", F.lit(None).cast("array<bigint>")).schema
-    points = materialize(points.mapInArrow(partial(_with_buckets, tables), schema), "hashed-vectors")
-
-    members = _with_company(points)
+    points = vectors.where(comparable)
+    # A vector's buckets outweigh it, so they are computed again wherever they are needed, not stored or sent along.
+    hashed = points.join(distinct, "id").mapInArrow(partial(_hashed, tables), _HASHED)
+    members = _with_company(hashed)
     heaps = find_heaps(members.where(F.col("count") > block_rows), points, threshold)
     groups = groups_with_heaps(members, heaps).withColumn("load", F.lit(1 / block_rows))
-    compared = link_within_groups(groups, points.drop("copies"), partial(_comparison, threshold))
+    compared = link_within_groups(groups, points, partial(_comparison, tables, threshold))
     linked = with_components(rows, compared.union(link_cliques(heaps.where("in_core"), "heap", "scope")))
     kept = F.col("id") == F.col("component_id")
     return linked.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept.alias("kept"))
@@ -111,28 +112,25 @@ def _directions(batch: pa.RecordBatch) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _with_buckets(tables: SignTables, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hashed(tables: SignTables, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
-            some = batch.slice(start, _ROWS_AT_ONCE)
-            buckets = tables.buckets(_directions(some), some["scope"].to_numpy())
-            offsets = tables.n_tables * np.arange(some.num_rows + 1)
-            yield some.append_column("buckets", arrays.to_lists(buckets.ravel(), offsets))
+        buckets = tables.buckets(_directions(batch), batch["scope"].to_numpy())
+        lists = arrays.to_lists(buckets.ravel(), tables.n_tables * np.arange(batch.num_rows + 1))
+        yield batch.select(["id", "copies"]).append_column("buckets", lists)
 
 
-def _comparison(threshold: float, batch: pa.RecordBatch) -> Callable[[slice, slice], np.ndarray]:
-    scopes, tables, heaps = (batch[name].to_numpy() for name in ("scope", "table", "heap"))
+def _comparison(tables: SignTables, threshold: float, batch: pa.RecordBatch) -> Callable[[slice, slice], np.ndarray]:
+    scopes, met_in, heaps = (batch[name].to_numpy() for name in ("scope", "table", "heap"))
     vectors = _directions(batch)
-    norms = np.linalg.norm(vectors, axis=1)
-    buckets = arrays.from_lists(batch["buckets"])[0].reshape(batch.num_rows, -1)
+    norms, buckets = np.linalg.norm(vectors, axis=1), tables.buckets(vectors, scopes)
 
     def linked(left: slice, right: slice) -> np.ndarray:
         close = vectors[left] @ vectors[right].T / (norms[left, None] * norms[right]) >= threshold
         close &= scopes[left, None] == scopes[right]
         # A pair counts once: in its heap, or else in the first table in which it meets.
-        if tables[left.start] != NO_TABLE:
+        if met_in[left.start] != NO_TABLE:
             close &= heaps[left, None] != heaps[right]
-        for table in range(tables[left.start]):
+        for table in range(met_in[left.start]):
             if not close.any():
                 break
             close &= buckets[left, table, None] != buckets[right, table]
