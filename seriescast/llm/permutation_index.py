@@ -13,8 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from seriescast.llm import arrays
 from seriescast.llm.frames import bounded_sample
@@ -24,10 +25,13 @@ from seriescast.session import task_count
 from seriescast.sources.scratch import materialize
 
 _ROWS_AT_ONCE = 2_048
+_QUERIES_AT_ONCE = 1_024
+_SHARDS_PER_STACK = 8
 # The footrule cannot order near copies of a query, so all vectors below this share of its range are measured.
 _CLOSE_FOOTRULE = 0.25
 # However small a shard, this many vectors are measured for each neighbour wanted.
 _LEAST_CANDIDATES = 20
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -109,32 +113,38 @@ class PermutationIndex:
         k: int = 10,
         rerank_share: float = 0.1,
         shard_rows: int = 8_192,
-        block_rows: int = 1_024,
+        block_rows: int = 32_768,
     ) -> DataFrame:
         """The ``k`` nearest vectors found for each query, other than the one with the query's own id.
 
         ``queries`` are read as in ``build``. The result has ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``,
         the Euclidean distance in double precision; ties go to the smaller id. Without vectors it is empty.
 
-        Blocks of about ``block_rows`` queries meet shards of about ``shard_rows`` entries. The best ``rerank_share``
-        of a shard by footrule are measured, so 1 makes the search exact.
+        Of each shard of about ``shard_rows`` entries, the best ``rerank_share`` by footrule are measured, so 1 makes
+        the search exact. A task holds a block of about ``block_rows`` queries and a stack of up to eight shards. The
+        index is shuffled once per block and the queries once per stack; neither size affects the result.
         """
-        pivots, asked = self.pivots, _described(queries, self.pivots)
+        pivots, asked, n_tasks = self.pivots, _described(queries, self.pivots), task_count(queries.sparkSession)
         n_shards = max(math.ceil(self.entries.count() / shard_rows), 1)
         n_blocks = max(math.ceil(asked.count() / block_rows), 1)
 
-        def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-            placed = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int"))
+        n_stacks = max(math.ceil(n_shards / _SHARDS_PER_STACK), min(n_shards, math.ceil(n_tasks / n_blocks)))
+
+        def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
+            placed = rows.withColumn(own, (F.col("part") % n_own).cast("int"))
             copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-            return copied.repartition(task_count(rows.sparkSession), "shard", "block").groupBy("shard", "block")
+            return copied.repartition(n_tasks, "stack", "block").groupBy("stack", "block")
+
+        def in_parts(rows: DataFrame, n_parts: int) -> DataFrame:
+            return rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(n_parts)))
 
-        def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-            return _nearest(pivots, block, shard, k, rerank_share)
+        def search_stack(block: pa.Table, stack: pa.Table) -> pa.Table:
+            return _nearest_in_stack(pivots, block, stack, k, rerank_share)
 
-        meetings = dealt(asked, "block", n_blocks, "shard", n_shards).cogroup(
-            dealt(self.entries, "shard", n_shards, "block", n_blocks)
+        meetings = dealt(in_parts(asked, n_blocks), "block", n_blocks, "stack", n_stacks).cogroup(
+            dealt(in_parts(self.entries, n_shards), "stack", n_stacks, "block", n_blocks)
         )
-        found = meetings.applyInArrow(search_shard, "query_id bigint, vec_id bigint, score double")
+        found = meetings.applyInArrow(search_stack, from_arrow_schema(_FOUND))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -146,22 +156,33 @@ def _described(embeddings: DataFrame, pivots: Pivots) -> DataFrame:
     return materialize(vectors.mapInArrow(pivots.with_orders, schema), "permutations")
 
 
+def _nearest_in_stack(pivots: Pivots, block: pa.Table, stack: pa.Table, k: int, rerank_share: float) -> pa.Table:
+    """The ``k`` best of what the shards, which ``part`` tells apart, find for each query."""
+    stack, found = stack.sort_by("part"), [_FOUND.empty_table()]
+    shards = [stack[rows] for rows in arrays.runs(stack["part"].to_numpy())]
+    for start in range(0, block.num_rows if shards else 0, _QUERIES_AT_ONCE):
+        some = block.slice(start, _QUERIES_AT_ONCE)
+        offers = pa.concat_tables(_nearest(pivots, some, shard, k, rerank_share) for shard in shards)
+        offers = offers.sort_by([(name, "ascending") for name in ("query_id", "score", "vec_id")])
+        query_ids = offers["query_id"].to_numpy()
+        found.append(offers.filter(np.arange(len(query_ids)) - np.searchsorted(query_ids, query_ids) < k))
+    return pa.concat_tables(found)
+
+
 def _nearest(pivots: Pivots, block: pa.Table, shard: pa.Table, k: int, rerank_share: float) -> pa.Table:
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if block.num_rows and shard.num_rows:
-        both = pa.concat_tables([side.select(["id", "vector", "order"]) for side in (block, shard)])
-        query_ids, ids = np.split(both["id"].to_numpy(), [block.num_rows])
-        queries, vectors = np.split(as_matrix(both["vector"].combine_chunks()), [block.num_rows])
-        orders = arrays.from_lists(both["order"].combine_chunks())[0].reshape(both.num_rows, pivots.depth)
-        last = min(max(math.ceil(rerank_share * len(ids)), _LEAST_CANDIDATES * k), len(ids)) - 1
-        close = _CLOSE_FOOTRULE * pivots.depth * (pivots.depth + 1)
-        for query_id, query, footrules in zip(query_ids, queries, pivots.footrules(*np.split(orders, [len(queries)]))):
-            cut = max(np.partition(footrules, last)[last], close)
-            candidates = np.flatnonzero((footrules <= cut) & (ids != query_id))
-            scores = np.sqrt(np.square(vectors[candidates] - query).sum(axis=1))
-            best = np.lexsort([ids[candidates], scores])[:k]
-            found.append((np.full(len(best), query_id), ids[candidates[best]], scores[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
+    both = pa.concat_tables([side.select(["id", "vector", "order"]) for side in (block, shard)])
+    query_ids, ids = np.split(both["id"].to_numpy(), [block.num_rows])
+    queries, vectors = np.split(as_matrix(both["vector"].combine_chunks()), [block.num_rows])
+    orders = arrays.from_lists(both["order"].combine_chunks())[0].reshape(both.num_rows, pivots.depth)
+    last = min(max(math.ceil(rerank_share * len(ids)), _LEAST_CANDIDATES * k), len(ids)) - 1
+    close, found = _CLOSE_FOOTRULE * pivots.depth * (pivots.depth + 1), []
+    for query_id, query, footrules in zip(query_ids, queries, pivots.footrules(*np.split(orders, [len(queries)]))):
+        cut = max(np.partition(footrules, last)[last], close)
+        candidates = np.flatnonzero((footrules <= cut) & (ids != query_id))
+        scores = np.sqrt(np.square(vectors[candidates] - query).sum(axis=1))
+        best = np.lexsort([ids[candidates], scores])[:k]
+        found.append((np.full(len(best), query_id), ids[candidates[best]], scores[best]))
+    return pa.table(list(map(np.concatenate, zip(*found))), schema=_FOUND)
 
 
 ship_to_workers(__name__)

@@ -59,6 +59,14 @@ def test_ties_odd_vectors_repeated_rows_and_several_blocks(spark):
     assert sorted(map(tuple, found)) == nearest(range(151), [*vectors, [1, 0, 0]], range(151))
 
 
+def test_an_approximate_search_does_not_depend_on_blocks_and_stacks(spark):
+    vectors = np.random.default_rng(6).standard_normal((1_500, 8)).tolist()
+    table = embeddings(spark, [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors)])
+    index = PermutationIndex.build(table, n_pivots=32, depth=8)
+    whole, in_blocks = (index.search(table, k=2, shard_rows=150, block_rows=size).collect() for size in (2_000, 300))
+    assert len(whole) == 2 * len(vectors) and sorted(whole) == sorted(in_blocks)
+
+
 @pytest.mark.parametrize("vectors", [[], UNUSABLE, [[1.0]], [[1.0], [1.0], [4.0]]])
 def test_searching_fewer_vectors_than_wanted(spark, vectors):
     table = embeddings(spark, [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors)])
