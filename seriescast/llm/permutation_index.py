@@ -127,7 +127,6 @@ class PermutationIndex:
         pivots, asked, n_tasks = self.pivots, _described(queries, self.pivots), task_count(queries.sparkSession)
         n_shards = max(math.ceil(self.entries.count() / shard_rows), 1)
         n_blocks = max(math.ceil(asked.count() / block_rows), 1)
-
         n_stacks = max(math.ceil(n_shards / _SHARDS_PER_STACK), min(n_shards, math.ceil(n_tasks / n_blocks)))
 
         def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
