@@ -1,7 +1,7 @@
 """Dividing a corpus into neighbourhoods between which no Jaccard link can run.
 
 Unrelated documents are all at a distance of nearly 1 from each other and from any pivot, so the triangle inequality
-cannot keep them apart. These two steps do. They only count, never compare two documents, and lose no link.
+cannot keep them apart. These two steps do. They only count, never intersect two sets, and lose no link.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from seriescast.sources.scratch import materialize
 
 # A document should offer this many times the couples that it takes to show that it stands alone.
 _SPARE_COUPLES = 1.15
+# Up to this many sets with a rare shingle in common are weighed in pairs. It affects the plan, never the links.
+_FEW_SETS = 64
 
 
 def own_couples(texts: DataFrame, n_words: int, threshold: Fraction) -> DataFrame:
@@ -58,25 +60,60 @@ def own_couples(texts: DataFrame, n_words: int, threshold: Fraction) -> DataFram
 
 
 def neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``id`` and ``component`` of those ``sets`` of ``shingles`` that may have a link.
+    """The ``id`` and ``component`` of those ``sets`` (``id``, ``size``, ``shingles``) that may have a link.
 
     With all shingles ordered rarest first, two linked sets share one that is followed in each by enough others to
-    reach the threshold (the prefix principle; Chaudhuri et al., 2006). Sets that share such a shingle are connected.
+    reach the threshold (the prefix principle; Chaudhuri et al., 2006). In a large corpus unrelated sets share such
+    shingles by chance, often enough to chain nearly all of them together. So where few sets share one, two of them are
+    connected only if their counts allow a link. Where many do, all are connected, and no pairs are formed.
     Boilerplate comes last in that order, so it connects only the documents that consist of little else.
     """
-    postings = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    counted = postings.groupBy("shingle").agg(F.count("*").alias("count"), F.min("id").alias("origin"))
-    shared = materialize(counted.where(F.col("count") > 1), "shared-shingles")
+    rarest = materialize(_rarest_kinds(sets, threshold), "prefixes")
+    prefixes = rarest.where(F.col("rest") * threshold.denominator >= F.col("size") * threshold.numerator)
+    leaders = prefixes.groupBy("kind").agg(F.min("id").alias("other"), F.count("*").alias("count"))
+    led = salted_join(prefixes.select("id", "kind"), leaders.where(F.col("count") > 1), ["kind"], ["id"])
+    led, is_crowded = materialize(led, "leaders"), F.col("count") > _FEW_SETS
 
-    # Shingles of the same count and origin are ranked together, which leaves a few rows per set.
-    rarity = ["frequency", "origin"]
+    few = led.where(~is_crowded).select("kind", "id")
+    pairs = few.join(few.toDF("kind", "other"), "kind").where(F.col("id") > F.col("other")).drop("kind").distinct()
+    crowds = led.where(is_crowded).select("id", "other")
+    return connected_components(crowds.union(_possible_links(pairs, rarest, threshold)))
+
+
+def _rarest_kinds(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's ``count`` of shared shingles per ``kind``, with the ``rest`` that are of this kind or a commoner one.
+
+    Shingles of the same frequency, first set and last set are of one kind, which leaves a few rows per set. The rows
+    go on well beyond the prefix, so that a few shingles in common do not make two sets look alike.
+    """
+    postings = sets.select("id", "size", F.explode("shingles").alias("shingle"))
+    extent = [F.count("*").alias("count"), F.min("id").alias("first"), F.max("id").alias("last")]
+    shared = materialize(postings.groupBy("shingle").agg(*extent).where(F.col("count") > 1), "shared-shingles")
+
+    rarity = ["frequency", "first", "last"]
     rated = salted_join(postings, shared.withColumnRenamed("count", "frequency"), ["shingle"], ["id"], demand=shared)
     commonest_first = Window.partitionBy("id").orderBy(*map(F.desc, rarity))
     held = rated.groupBy("id", "size", *rarity).count().withColumn("rest", F.sum("count").over(commonest_first))
-    enough = F.col("rest") * threshold.denominator >= F.col("size").cast("bigint") * threshold.numerator
-    prefixes = materialize(held.where(enough).select("id", *rarity), "prefixes")
-    leaders = prefixes.groupBy(*rarity).agg(F.min("id").alias("other"))
-    return connected_components(salted_join(prefixes, leaders, rarity, ["id"]))
+    rarest = held.where(F.col("rest") >= F.floor(F.col("size") * float(threshold**2)))
+    return rarest.select("id", "size", F.concat_ws(" ", *rarity).alias("kind"), "count", "rest")
+
+
+def _possible_links(pairs: DataFrame, rarest: DataFrame, threshold: Fraction) -> DataFrame:
+    """Those ``pairs`` of ``id`` and ``other`` whose counts of the ``rarest`` kinds do not rule out a link.
+
+    Of each kind, two sets share the lesser count at most. Beyond the list that ends first, they may share all.
+    """
+    counts = F.map_from_entries(F.collect_list(F.struct("kind", "count"))).alias("counts")
+    profiles = rarest.groupBy("id", "size").agg(counts, F.min(F.col("rest") - F.col("count")).alias("unlisted"))
+    profiles = profiles.select("id", F.struct("size", "counts", "unlisted"))
+    both = pairs.join(profiles.toDF("id", "left"), "id").join(profiles.toDF("other", "right"), "other")
+
+    left, right, zero = F.col("left"), F.col("right"), F.lit(0).cast("bigint")
+    lesser = F.map_zip_with(left["counts"], right["counts"], lambda _, a, b: F.least(F.nvl(a, zero), F.nvl(b, zero)))
+    listed = F.aggregate(F.map_values(lesser), zero, lambda total, count: total + count)
+    common = F.least(listed + F.greatest(left["unlisted"], right["unlisted"]), left["size"], right["size"])
+    union = left["size"] + right["size"] - common
+    return both.where(common * threshold.denominator >= union * threshold.numerator).select("id", "other")
 
 
 ship_to_workers(__name__)

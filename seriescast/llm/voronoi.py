@@ -65,12 +65,15 @@ class VoronoiJoin:
         return implied.union(link_within_groups(groups, sets.drop("size"), _Space(self.threshold).comparison))
 
     def _leaves(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """Split every region, and then again every cell that exceeds a block and has shrunk."""
+        """Split every region, and then again every cell that has shrunk and is home to more than a block.
+
+        Guests do not count: they may be in every cell, and splitting for their sake would multiply them at each level.
+        """
         leaves, regions = [], _measured(members)
         for level in range(_CORE_BIT):
             members = materialize(self._split(members, regions, sets, level), "regions")
             shrunk = F.col("total_load") < _LEAST_SHRINKING * F.col("parent_load")
-            regions = _measured(members, "parent_load").where(shrunk & (F.col("total_load") > 1)).drop("parent_load")
+            regions = _measured(members, "parent_load").where(shrunk & (F.col("home_load") > 1)).drop("parent_load")
             if level == _CORE_BIT - 1 or regions.isEmpty():
                 break
             marked = salted_join(members, regions, ["region"], ["id"], "left")
@@ -159,7 +162,8 @@ class _Space:
 
 
 def _measured(members: DataFrame, *carried: str) -> DataFrame:
-    return members.groupBy("region", *carried).agg(F.count("*").alias("count"), F.sum("load").alias("total_load"))
+    loads = [F.sum("load").alias("total_load"), F.sum(F.when(F.col("mask") == 0, F.col("load"))).alias("home_load")]
+    return members.groupBy("region", *carried).agg(F.count("*").alias("count"), *loads)
 
 
 ship_to_workers(__name__)
