@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from seriescast.operators.lstm import Network, adam_step
+from seriescast.operators.lstm import Network, Stack, adam_step
 from tests import brute_force as bf
 from tests import odd_tables
 
@@ -80,3 +80,14 @@ def test_the_first_adam_step_moves_every_weight_by_the_rate():
     values = np.ones_like(gradient)
     adam_step(values, np.zeros((2, len(values))), gradient.copy(), step=1, rate=0.01)
     np.testing.assert_allclose(values, 1 - 0.01 * np.sign(gradient), atol=1e-9)
+
+
+@pytest.mark.parametrize(("hidden_size", "num_layers", "count"), [(1, 1, 1), (3, 3, 7), (8, 2, 64), (16, 2, 64)])
+def test_stacked_networks_get_exactly_their_own_gradients(hidden_size, num_layers, count):
+    draw = np.random.default_rng(4)
+    networks = [Network(hidden_size, num_layers, np.float32).randomize(draw) for _ in range(5)]
+    batches = draw.random((len(networks), count, 8), np.float32)
+    together = Stack(networks[0], len(networks)).losses_and_gradients(networks, batches)
+    for network, batch, (loss, gradient) in zip(networks, batches, together, strict=True):
+        own_loss, own_gradient = network.loss_and_gradient(batch[:, :-1], batch[:, -1])
+        assert loss == own_loss and (gradient == own_gradient).all()
