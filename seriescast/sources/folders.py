@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -49,6 +49,12 @@ class Folder:
         self._files.delete(self._path, True)
 
 
+def input_files(scan: DataFrame) -> list[str]:
+    """``scan.inputFiles()``, fetched in one call rather than one for each file. A URI holds no line break."""
+    joined = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles())
+    return joined.split("\n") if joined else []
+
+
 def file_status(spark: SparkSession, uri: str) -> tuple[str, int]:
     """A file's plain path, and when it was modified in milliseconds since 1970."""
     path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
 from seriescast.functions.parsing import csv_fields, parse_number, unquote
-from seriescast.sources.folders import file_status
+from seriescast.session import task_count
+from seriescast.sources.folders import file_status, input_files
 from seriescast.sources.schemas import SCHEMAS
 from seriescast.sources.scratch import materialize
 from seriescast.sources.tables import BATCH, BUCKET
 
 _WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_FILES_PER_TASK = 2_000
 _REQUIRED_COLUMNS = ("datetime", "temp")
 # By default Spark's file stream passes over files that are a week older than the newest.
 _STREAM_OPTIONS = {"maxFileAge": "365000d", "recursiveFileLookup": True}
@@ -135,9 +137,13 @@ def _whole_files(spark: SparkSession, path: str) -> DataFrame:
     def place(uri: str) -> Column:
         return F.regexp_replace(uri, r"^\w+:/+", "").alias("place")
 
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    skipped = listed.select("uri", place("uri")).join(scan.select(place("_metadata.file_path")), "place", "left_anti")
-    files = scan.select("path", "modificationTime", F.col("content").cast("string"))
+    uris = input_files(scan)
+    # Spark gives a task a few dozen files however small they are, and starting such a task costs more than they do.
+    n_tasks = max(task_count(spark), len(uris) // _FILES_PER_TASK)
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+    scanned = scan.select(place("_metadata.file_path")).coalesce(n_tasks)
+    skipped = listed.select("uri", place("uri")).join(scanned, "place", "left_anti")
+    files = scan.select("path", "modificationTime", F.col("content").cast("string")).coalesce(n_tasks)
     if statuses := [file_status(spark, row.uri) for row in skipped.collect()]:
         empty = spark.createDataFrame(statuses, "path string, millis bigint")
         return files.union(empty.select("path", F.timestamp_millis("millis"), F.lit("")))

@@ -7,6 +7,7 @@ import pytest
 from seriescast.operators.csv_files import as_downloads, parsed_lines
 from seriescast.operators.samples import samples
 from seriescast.operators.series import download_series, station_series
+from seriescast.session import task_count
 from seriescast.sources import readers
 from seriescast.sources.schemas import SCHEMAS
 from tests import brute_force as bf
@@ -98,3 +99,13 @@ def test_misplaced_quotes_spoil_only_their_own_line(frame):
     content = f'datetime,temp,note\n2024-01-01,"20,x\n2024-01-02,21,{long_field}\n"2024"-01-03,2"2,\n2024-01-04,23,'
     lines = rows_of(parsed_lines(frame("weather_files", [{"file_id": 1, "content": content}])).orderBy("line_no"))
     assert [row["temp"] for row in lines] == [None, 21, None, 23]
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    contents = {f"request {number}%.txt": str(number) * (number % 50) for number in range(400)}
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    files = readers.read_request_files(spark, str(tmp_path), "model")
+    assert files.rdd.getNumPartitions() <= 2 * task_count(spark)
+    found = [(row.file_path.rpartition("/")[2], row.content) for row in files.collect()]
+    assert sorted(found) == sorted(contents.items())
