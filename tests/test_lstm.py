@@ -91,3 +91,12 @@ def test_stacked_networks_get_exactly_their_own_gradients(hidden_size, num_layer
     for network, batch, (loss, gradient) in zip(networks, batches, together, strict=True):
         own_loss, own_gradient = network.loss_and_gradient(batch[:, :-1], batch[:, -1])
         assert loss == own_loss and (gradient == own_gradient).all()
+
+
+@pytest.mark.filterwarnings("error")
+def test_many_windows_are_scored_without_the_slow_tanh(monkeypatch):
+    network, _ = random_network(16, 2)
+    windows = np.vstack([np.random.default_rng(5).normal(size=(99, 3)), [1e300, -1e300, 0.0]])
+    one_by_one = [network.outputs(window[None])[0] for window in windows]
+    monkeypatch.delattr(np, "tanh")
+    assert network.outputs(windows) == pytest.approx(one_by_one, abs=1e-13)
