@@ -1,5 +1,7 @@
 """The network's arithmetic, against worked examples and an independent implementation."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -100,3 +102,19 @@ def test_many_windows_are_scored_without_the_slow_tanh(monkeypatch):
     one_by_one = [network.outputs(window[None])[0] for window in windows]
     monkeypatch.delattr(np, "tanh")
     assert network.outputs(windows) == pytest.approx(one_by_one, abs=1e-13)
+
+
+@pytest.mark.parametrize(("count", "length"), [(32, 5), (64, 7)])
+def test_a_training_step_allocates_no_copy_of_weights_or_activations(count, length):
+    draw = np.random.default_rng(6)
+    network = Network(128, 2, np.float32).randomize(draw)
+    windows, labels = draw.random((count, length), np.float32), draw.random(count, np.float32)
+    first = network.loss_and_gradient(windows, labels)[1].copy()
+    tracemalloc.start()
+    try:
+        _, again = network.loss_and_gradient(windows, labels)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * network.hidden_size * windows.nbytes
+    assert (again == first).all()
