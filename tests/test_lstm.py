@@ -118,3 +118,18 @@ def test_a_training_step_allocates_no_copy_of_weights_or_activations(count, leng
         tracemalloc.stop()
     assert peak < 2 * network.hidden_size * windows.nbytes
     assert (again == first).all()
+
+
+@pytest.mark.parametrize("hidden_size", [1, 8, 16, 32])
+def test_stacked_batches_of_any_sizes_get_exactly_their_own_numbers(hidden_size):
+    draw = np.random.default_rng(7)
+    batches = [draw.random((count, 8), np.float32) for count in (64, 64, 1, 37, 37, 5, 2, 300)]
+    networks = [Network(hidden_size, 2, np.float32).randomize(draw) for _ in batches]
+    stack = Stack(networks[0], len(networks) + 1)
+    gradients = stack.losses_and_gradients(networks, batches)
+    outputs = stack.outputs(networks, [batch[:, :-1] for batch in batches])
+    for network, batch, (loss, gradient), output in zip(networks, batches, gradients, outputs, strict=True):
+        alone = Network(hidden_size, 2, np.float32).load(network.stored())
+        own_loss, own_gradient = alone.loss_and_gradient(batch[:, :-1], batch[:, -1])
+        assert loss == own_loss and (gradient == own_gradient).all()
+        assert (output == alone.outputs(batch[:, :-1])).all()
