@@ -133,3 +133,52 @@ def test_stacked_batches_of_any_sizes_get_exactly_their_own_numbers(hidden_size)
         own_loss, own_gradient = alone.loss_and_gradient(batch[:, :-1], batch[:, -1])
         assert loss == own_loss and (gradient == own_gradient).all()
         assert (output == alone.outputs(batch[:, :-1])).all()
+
+
+def report_extension(monkeypatch, name: str) -> None:
+    """Have NumPy describe a made-up processor."""
+    monkeypatch.setattr(np, "show_config", lambda mode: {"SIMD Extensions": {"found": [name]}})
+
+
+def product_shapes(monkeypatch, count: int, length: int) -> list[tuple[int, int, int, int]]:
+    """For each call of ``matmul`` in a gradient of 128 units: its number of products, their rows, terms and columns."""
+    shapes, matmul = [], np.matmul
+
+    def recording(left, right, out):
+        shapes.append((out[..., 0, 0].size, *left.shape[-2:], right.shape[-1]))
+        return matmul(left, right, out)
+
+    monkeypatch.setattr(np, "matmul", recording)
+    Network(128, 2, np.float32).loss_and_gradient(np.ones((count, length)), np.ones(count))
+    return shapes
+
+
+@pytest.mark.parametrize("extension", ["AVX512_SKX", "X86_V4"])
+def test_with_avx512_a_gradient_takes_small_products_and_none_with_the_zero_state(monkeypatch, extension):
+    report_extension(monkeypatch, extension)
+    shapes = np.array(product_shapes(monkeypatch, count=64, length=7))
+    assert shapes[:, 1:].prod(axis=1).max() <= 100**3
+    # Seven steps feed the upper layer and six carry each state on. Each is used forward, back and for the weights.
+    assert shapes.prod(axis=1).sum() // (512 * 128 * 64) <= 3 * (7 + 6 + 6) + 2
+
+
+def test_without_avx512_products_stay_whole(monkeypatch):
+    report_extension(monkeypatch, "AVX2")
+    assert {count for count, *_ in product_shapes(monkeypatch, count=64, length=7)} == {1}
+
+
+@pytest.mark.parametrize("extension", ["AVX2", "AVX512_SKX"])
+@pytest.mark.parametrize(("hidden_size", "count", "length"), [(64, 64, 7), (128, 19, 7), (128, 1, 2), (64, 5, 1)])
+def test_gradient_of_a_wide_network_is_exact_on_any_processor(monkeypatch, extension, hidden_size, count, length):
+    report_extension(monkeypatch, extension)
+    network, weights = random_network(hidden_size, 2)
+    draw, slopes = np.random.default_rng(8), Network(hidden_size, 2, np.float64)
+    windows, labels = draw.random((count, length)), draw.random(count)
+    # An update uses up the gradient's buffer, so the next batch must fill all of it again.
+    network.loss_and_gradient(1 - windows, labels)[1].fill(np.nan)
+    _, slopes.values[:] = network.loss_and_gradient(windows, labels)
+    for moved in weights:
+        direction = {name: draw.normal(size=len(tensor)) * (name == moved) for name, tensor in weights.items()}
+        direction[moved] /= np.linalg.norm(direction[moved])
+        slope = bf.loss(weights | {moved: weights[moved] + 1e-30j * direction[moved]}, windows, labels).imag * 1e30
+        assert slopes.stored() @ end_to_end(direction) == pytest.approx(slope, abs=1e-12)
